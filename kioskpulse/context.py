@@ -29,7 +29,7 @@ SESSION_DEFAULTS = {
 def build_session(master: str = "local[*]", app_name: str = "kioskpulse", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    settings = {**SESSION_DEFAULTS, "spark.ui.enabled": "false", **conf}
+    settings = {**SESSION_DEFAULTS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kioskpulse.functions import drop_error_keys as _drop_error_keys
 from kioskpulse.functions import parse_timestamp
 from kioskpulse.operators import sessions as ops
+from kioskpulse.plans import sql_parts as sql
 from kioskpulse.sources.landed import DateLike, Landed
 
 
@@ -103,3 +104,71 @@ def session_table(
 ) -> DataFrame:
     """The 21-column session table of days D1 to D2."""
     return build_session_table(Landed(spark, root), d1, d2, null_bytes)
+
+
+# -- reference SQL (DuckDB) stating what each job returns ---------------------------
+
+SCAN_SESSIONS_SQL = "SELECT * FROM session_docs"
+
+FILTER_DATE_RANGE_SQL = "WITH " + sql.landed("2024-06-17", "2024-06-30") + "\nSELECT * FROM sess"
+
+FILTER_PAID_RESULTS_SQL = "WITH " + sql.landed() + "\nSELECT * FROM paid"
+
+PARSE_TIMESTAMPS_SQL = (
+    "SELECT _id, run_id, progress['startTime'] AS start_text, "
+    + sql.parse_ts("progress['startTime']")
+    + " AS start_time FROM session_docs"
+)
+
+FLATTEN_PROGRESS_SQL = (
+    "WITH " + sql.landed() + "," + sql.flat("sess")
+    + "\nSELECT _id, app_start_time, start_time, end_time, duration FROM flat"
+)
+
+FLATTEN_OPTIONS_SQL = (
+    "WITH " + sql.landed() + "," + sql.flat("sess")
+    + "\nSELECT _id, lang, filter_fn, copies, use_retry, retry_attempts FROM flat"
+)
+
+FLATTEN_PAYMENT_SQL = (
+    "WITH " + sql.landed()
+    + "\nSELECT _id, payment.paid AS paid, payment.amount AS transaction_amount, payment.orderId AS order_id, "
+    "coalesce(payment.discount, 0)::BIGINT AS discount, payment.expiryTime AS expiry_time FROM sess"
+)
+
+UPLOADED_URLS_SQL = (
+    "WITH " + sql.landed()
+    + "\nSELECT _id, coalesce(result.uploadedImageUrls, []::VARCHAR[]) AS urls, "
+    + sql.json_list("result.uploadedImageUrls")
+    + " AS uploaded_images, len(coalesce(result.uploadedImageUrls, []::VARCHAR[]))::INTEGER AS url_count FROM sess"
+)
+
+DROP_ERROR_KEYS_SQL = (
+    "WITH " + sql.landed()
+    + """,
+k AS (SELECT _id, progress AS p0,
+             map_from_entries(list_filter(map_entries(progress), lambda e: NOT contains(e.key, 'error'))) AS p1
+      FROM sess)
+SELECT _id, p1 AS progress, (CASE WHEN p0 IS NULL THEN 0 ELSE cardinality(p0) - cardinality(p1) END)::INTEGER AS removed
+FROM k"""
+)
+
+SESSION_KEY_SQL = (
+    "WITH " + sql.landed() + "\nSELECT page_id, asset_id, public_id, substring(public_id, 1, 6) AS session_key FROM assets"
+)
+
+FILL_ASSET_NULLS_SQL = (
+    "WITH " + sql.landed()
+    + "\nSELECT page_id, asset_id, coalesce(public_id, 'unknown') AS public_id, k AS session_key, "
+    "coalesce(bytes, 0)::BIGINT AS bytes, pixels FROM (SELECT *, substring(public_id, 1, 6) AS k FROM assets)"
+)
+
+ASSET_ROLLUP_SQL = "WITH " + sql.landed() + "," + sql.rollup() + "\nSELECT * FROM rollup"
+
+JOIN_SESSIONS_ASSETS_SQL = (
+    "WITH " + sql.landed() + "," + sql.rollup()
+    + "\nSELECT p._id, p.id, r.total_images, r.total_bytes, r.avg_bytes, r.total_pixels, r.avg_pixels "
+    "FROM paid p LEFT JOIN rollup r ON p.id = r.session_id"
+)
+
+SESSION_TABLE_SQL = sql.session_table_sql()

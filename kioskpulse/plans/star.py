@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kioskpulse import schemas
 from kioskpulse.context import work_dir
 from kioskpulse.operators import matching, star
+from kioskpulse.plans import sql_parts as sql
 from kioskpulse.plans.sessions import paid_sessions
 from kioskpulse.sources.landed import DateLike, Landed, as_date
 
@@ -125,3 +126,114 @@ def star_schema_refresh(
     star.fact_sessions(nested).write.mode("overwrite").parquet(f"{out}/fact_sessions")
     star.dim_sessions(nested).write.mode("overwrite").parquet(f"{out}/dim_sessions")
     return star.combined_summary(star.sales_summary(nested), star.behavior_summary(nested), star.operations_summary(nested))
+
+
+# -- reference SQL (DuckDB) stating what each job returns ---------------------------
+
+_STRUCT = (
+    "struct_pack(asset_id := asset_id, public_id := public_id, resource_type := resource_type, "
+    "secure_url := secure_url, bytes := bytes, width := width, height := height, "
+    "aspect_ratio := aspect_ratio, pixels := pixels, created_at := created_at)"
+)
+
+JOIN_ASSETS_CONTAINS_SQL = (
+    "WITH " + sql.matches_ctes()
+    + "\nSELECT _id, id, page_id, position, asset_id, public_id, bytes, pixels FROM pairs"
+)
+
+SEMI_JOIN_ASSETS_SQL = (
+    "WITH " + sql.landed()
+    + "\nSELECT page_id, position, " + sql.ASSET_FIELD_LIST
+    + " FROM assets a WHERE EXISTS (SELECT 1 FROM paid p WHERE contains(a.public_id, p.id))"
+)
+
+# Per paid session row (numbered, so repeated identical rows stay apart): its matches.
+_PER_ROW = (
+    "WITH "
+    + sql.landed()
+    + """,
+paid_n AS (SELECT *, row_number() OVER () AS rn FROM paid),
+pairs AS (
+  SELECT p.rn, p._id, p.id, a.page_id, a.position, a.asset_id, a.public_id, a.resource_type, a.secure_url,
+         a.bytes, a.width, a.height, a.aspect_ratio, a.pixels, a.created_at
+  FROM paid_n p LEFT JOIN assets a ON contains(a.public_id, p.id)),
+per_row AS (
+  SELECT rn, _id, id, count(page_id) AS n,
+         coalesce(sum(bytes), 0)::DOUBLE AS tb, avg(bytes)::DOUBLE AS ab,
+         coalesce(sum(pixels), 0)::DOUBLE AS tp, avg(pixels)::DOUBLE AS ap,
+         list_sort(coalesce(list(@S) FILTER (WHERE page_id IS NOT NULL), []), 'ASC', 'NULLS FIRST') AS imgs
+  FROM pairs GROUP BY rn, _id, id)""".replace("@S", _STRUCT)
+)
+
+MATCHED_ASSET_STATS_SQL = (
+    _PER_ROW
+    + """
+SELECT _id, CASE WHEN n = 0 THEN 0 ELSE tb END::DOUBLE AS total_bytes,
+       CASE WHEN n = 0 THEN 0 ELSE ab END::DOUBLE AS avg_bytes,
+       CASE WHEN n = 0 THEN 0 ELSE tp END::DOUBLE AS total_pixels,
+       CASE WHEN n = 0 THEN 0 ELSE ap END::DOUBLE AS avg_pixels
+FROM per_row"""
+)
+
+COLLECT_MATCHED_ASSETS_SQL = _PER_ROW + "\nSELECT _id, id, imgs AS uploaded_images, n::INTEGER AS n_assets FROM per_row"
+
+_NESTED_CTES = (
+    _PER_ROW
+    + ","
+    + sql.flat("paid_n", missing_retry="NULL", carry="rn")
+    + """,
+nested AS (
+  SELECT f._id AS id, f.id AS session_id, f.app_start_time, f.start_time, f.end_time, f.duration, f.lang, f.copies,
+         f.filter_fn, f.transaction_amount, f.order_id, f.discount, f.expiry_time, f.use_retry, f.retry_attempts,
+         r.imgs AS uploaded_images,
+         CASE WHEN r.n = 0 THEN 0 ELSE r.tb END::DOUBLE AS total_bytes,
+         CASE WHEN r.n = 0 THEN 0 ELSE r.ab END::DOUBLE AS avg_bytes,
+         CASE WHEN r.n = 0 THEN 0 ELSE r.tp END::DOUBLE AS total_pixels,
+         CASE WHEN r.n = 0 THEN 0 ELSE r.ap END::DOUBLE AS avg_pixels
+  FROM flat f JOIN per_row r ON f.rn = r.rn)"""
+)
+
+NESTED_SESSION_TABLE_SQL = _NESTED_CTES + "\nSELECT * FROM nested"
+
+FACT_SESSIONS_SQL = _NESTED_CTES + "\nSELECT " + ", ".join(star.FACT_COLUMNS) + " FROM nested"
+
+DIM_SESSIONS_SQL = (
+    _NESTED_CTES
+    + "\nSELECT session_id, "
+    + sql.parse_ts("app_start_time")
+    + " AS app_start_time, start_time, end_time, use_retry, lang, filter_fn, order_id, "
+    + sql.parse_ts("expiry_time")
+    + " AS expiry_time, uploaded_images FROM nested"
+)
+
+SALES_SUMMARY_SQL = (
+    _NESTED_CTES
+    + """
+SELECT CAST(start_time AS DATE) AS date, coalesce(sum(transaction_amount), 0)::BIGINT AS transaction_amount,
+       coalesce(sum(discount), 0)::BIGINT AS total_discount, count(transaction_amount)::BIGINT AS total_transactions
+FROM nested WHERE start_time IS NOT NULL GROUP BY 1"""
+)
+
+BEHAVIOR_SUMMARY_SQL = (
+    _NESTED_CTES
+    + """
+SELECT CAST(start_time AS DATE) AS date, coalesce(sum(duration), 0)::DOUBLE AS total_duration,
+       avg(duration)::DOUBLE AS avg_duration, coalesce(sum(copies), 0)::BIGINT AS total_copies,
+       avg(copies)::DOUBLE AS avg_copies
+FROM nested WHERE start_time IS NOT NULL GROUP BY 1"""
+)
+
+OPERATIONS_SUMMARY_SQL = (
+    _NESTED_CTES
+    + """
+SELECT CAST(start_time AS DATE) AS date, coalesce(sum(total_bytes), 0)::DOUBLE AS total_bytes,
+       avg(avg_bytes)::DOUBLE AS avg_bytes, coalesce(sum(total_pixels), 0)::DOUBLE AS total_pixels,
+       avg(avg_pixels)::DOUBLE AS avg_pixels
+FROM nested WHERE start_time IS NOT NULL GROUP BY 1"""
+)
+
+COMBINED_SUMMARY_SQL = _NESTED_CTES + "\n" + sql.daily_summary_over("nested")
+
+STAR_SCHEMA_REFRESH_SQL = (
+    COMBINED_SUMMARY_SQL.replace(sql.landed(), sql.landed("2024-06-17", "2024-06-30"), 1)
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kioskpulse.functions import format_amount as _format_amount
 from kioskpulse.operators import metrics
+from kioskpulse.plans import sql_parts as sql
 from kioskpulse.plans.sessions import build_session_table
 from kioskpulse.sources.landed import DateLike, Landed
 
@@ -40,3 +41,25 @@ def format_amount(spark: SparkSession, root: str, d1: DateLike = None, d2: DateL
         _format_amount("avg_transaction_amount").alias("avg_grouped"),
         _format_amount("avg_transaction_amount", grouping=False, null_text="").alias("avg_plain"),
     )
+
+
+# -- reference SQL (DuckDB) stating what each job returns ---------------------------
+
+DAILY_SUMMARY_SQL = "WITH " + sql.session_table_ctes() + ",\nd AS (" + sql.daily_summary_over("st") + ")\nSELECT * FROM d"
+
+_METRICS_CTES = "WITH " + sql.session_table_ctes(null_bytes="zero") + ",\nm AS (" + sql.daily_metrics_over("st") + ")"
+
+DAILY_METRICS_SQL = _METRICS_CTES + "\nSELECT * FROM m"
+
+CALENDAR_FEATURES_SQL = _METRICS_CTES + "\nSELECT date, " + sql.CALENDAR_SQL + " FROM m"
+
+ROLLING_AVERAGES_SQL = _METRICS_CTES + "\nSELECT date, " + sql.ROLLING_SQL + " FROM m"
+
+FORMAT_AMOUNT_SQL = (
+    _METRICS_CTES
+    + """
+SELECT date, format('{:,.2f}', daily_revenue::DOUBLE) AS revenue_grouped,
+       CASE WHEN avg_transaction_amount IS NULL THEN 'N/A' ELSE format('{:,.2f}', avg_transaction_amount) END AS avg_grouped,
+       CASE WHEN avg_transaction_amount IS NULL THEN '' ELSE format('{:.2f}', avg_transaction_amount) END AS avg_plain
+FROM m"""
+)

@@ -103,14 +103,16 @@ class Landed:
     def sessions(self, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
         """Session rows of days D1 to D2, each day taken from its current run only."""
         current = self._runs_join_side(self.current_runs(d1, d2))
-        return self.scan_sessions(d1, d2).join(current, ["run_id", "dt"], "left_semi")
+        docs = self.scan_sessions(d1, d2)
+        return docs.join(current, ["run_id", "dt"], "left_semi").select(*docs.columns)
 
     # -- assets -----------------------------------------------------------------
 
     def current_pages(self, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
         """All asset pages (good and bad) of the current runs of days D1 to D2."""
         current = self._runs_join_side(self.current_runs(d1, d2))
-        return self.asset_pages().where(day_range("dt", d1, d2)).join(current, ["run_id", "dt"], "left_semi")
+        pages = self.asset_pages().where(day_range("dt", d1, d2))
+        return pages.join(current, ["run_id", "dt"], "left_semi").select(*pages.columns)
 
     def assets(
         self,
