@@ -21,6 +21,7 @@ from kioskpulse import schemas
 from kioskpulse.context import cut_lineage, work_dir
 from kioskpulse.operators import metrics, quality, reports
 from kioskpulse.operators import sessions as ops
+from kioskpulse.plans import sql_parts as sql
 from kioskpulse.plans.sessions import build_session_table
 from kioskpulse.sources import snapshots, warehouse
 from kioskpulse.sources.landed import DateLike, Landed, as_date, day_range
@@ -152,10 +153,15 @@ def session_table_upsert(spark: SparkSession, root: str, out: str | None = None)
 
 
 def _finished_run_rows(landed: Landed) -> DataFrame:
+    """Paid rows of every finished run, shaped as in the session table.
+
+    Measures come from every current asset record, so a row merged from an
+    early run still picks up images uploaded after its day.
+    """
     docs = landed.session_docs().join(landed.finished_runs().select("run_id"), "run_id", "left_semi")
     paid = ops.filter_paid_results(docs)
     assets = landed.assets(fields=ops.ROLLUP_FIELDS)
-    return ops.session_table(paid, assets, "skip", ["dt"], carry=["fetched_at"])
+    return ops.session_table(paid, assets, "skip", carry=["fetched_at"])
 
 
 # -- backfill ------------------------------------------------------------------
@@ -220,3 +226,67 @@ def daily_backfill_restart(
 ) -> DataFrame:
     """Backfill the daily load over D1 to D2 (default: every landed day)."""
     return run_backfill(spark, root, out or work_dir(spark, "backfill"), d1, d2)
+
+
+# -- reference SQL (DuckDB) stating what each job returns ---------------------------
+
+
+def _day_table(day: str) -> str:
+    return f"(SELECT *, DATE '{day}' AS dt FROM ({sql.session_table_sql(day, day)}))"
+
+
+DAILY_SESSION_ETL_SQL = sql.session_table_sql("2024-06-12", "2024-06-12")
+
+JSONL_ROUNDTRIP_SQL = DAILY_SESSION_ETL_SQL
+
+DAILY_REPORT_SQL = (
+    "WITH "
+    + sql.session_table_ctes("2024-06-12", "2024-06-12")
+    + ",\nd AS ("
+    + sql.daily_summary_over("st")
+    + ")\nSELECT strftime(min(date) OVER (), '%Y-%m-%d') AS report_date, strftime(date, '%Y-%m-%d') AS date, "
+    + ", ".join(
+        f"coalesce(CAST({f.name} AS VARCHAR), '') AS {f.name}"
+        if f.dataType.simpleString() == "bigint"
+        else f"CASE WHEN {f.name} IS NULL THEN '' ELSE format('{{:.2f}}', {f.name}) END AS {f.name}"
+        for f in schemas.DAILY_SUMMARY.fields[1:]
+    )
+    + " FROM d"
+)
+
+RAW_SNAPSHOT_ROUNDTRIP_SQL = "SELECT * FROM session_docs WHERE dt BETWEEN DATE '2024-06-10' AND DATE '2024-06-16'"
+
+SESSION_TABLE_APPEND_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM {_day_table(d)}" for d in ["2024-06-12", "2024-06-13", "2024-06-12"]
+)
+
+SESSION_TABLE_REPLACE_DAY_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM {_day_table(d)}" for d in ["2024-06-12", "2024-06-13"]
+)
+
+_PER_DAY_CTES = (
+    sql.landed()
+    + ","
+    + sql.flat()
+    + ","
+    + sql.rollup(group="dt")
+    + f""",
+st AS (SELECT {sql.SESSION_COLUMNS_SQL}, f.dt FROM flat f LEFT JOIN rollup r ON f.id = r.session_id AND f.dt = r.dt)"""
+)
+
+DAILY_BACKFILL_RESTART_SQL = "WITH " + _PER_DAY_CTES + "\nSELECT * FROM st"
+
+SESSION_TABLE_UPSERT_SQL = (
+    "WITH "
+    + sql.landed()
+    + """,
+fin AS (SELECT s.* FROM session_docs s WHERE run_id IN (SELECT run_id FROM extract_runs WHERE finished_at IS NOT NULL)),
+paid_all AS (SELECT * FROM fin WHERE page = 'Result' AND coalesce(payment.paid, false)),"""
+    + sql.flat("paid_all")
+    + ","
+    + sql.rollup()
+    + f""",
+st AS (SELECT {sql.SESSION_COLUMNS_SQL}, f.fetched_at FROM flat f LEFT JOIN rollup r ON f.id = r.session_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rk FROM st)
+SELECT * EXCLUDE (rk, fetched_at) FROM ranked WHERE rk = 1"""
+)

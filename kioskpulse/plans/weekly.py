@@ -23,6 +23,7 @@ from kioskpulse.context import cut_lineage, work_dir
 from kioskpulse.operators import forecast as fc
 from kioskpulse.operators import metrics, reports
 from kioskpulse.operators import sessions as ops
+from kioskpulse.plans import sql_parts as sql
 from kioskpulse.plans.star import as_of_date, history_days
 from kioskpulse.sources import snapshots
 from kioskpulse.sources.landed import DateLike, Landed
@@ -255,3 +256,58 @@ def weekly_forecast_backfill(
         list(pool.map(one_week, weeks))
     schema = T.StructType([T.StructField("as_of", T.DateType()), *schemas.FORECAST.fields])
     return spark.read.schema(schema).parquet(f"{out}/forecast").select(*schema.fieldNames())
+
+
+# -- reference SQL (DuckDB) stating what each job returns ---------------------------
+
+WEEKLY_DAILY_METRICS_SQL = sql.weekly_metrics_sql("2024-06-17", "2024-06-30")
+
+JSON_ARRAY_ROUNDTRIP_SQL = WEEKLY_DAILY_METRICS_SQL
+
+LAST_N_DAYS_SQL = f"SELECT * FROM ({WEEKLY_DAILY_METRICS_SQL}) ORDER BY date DESC LIMIT 7"
+
+LAST_WEEK_KPIS_SQL = (
+    f"WITH last AS ({LAST_N_DAYS_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {i + 1}::INTEGER AS position, '{c}' AS metric, sum({c})::DOUBLE AS total, "
+        f"avg({c})::DOUBLE AS daily_average FROM last"
+        for i, c in enumerate(metrics.KPI_COLUMNS)
+    )
+)
+
+WEEKLY_KPI_REPORT_SQL = (
+    f"WITH k AS ({LAST_WEEK_KPIS_SQL}),\n"
+    "u AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{c}', '{name}', '{pre}', '{suf}')" for c, (name, pre, suf) in reports.KPI_LABELS.items())
+    + ") AS t(metric, label, pre, suf))\n"
+    "SELECT k.position, u.label AS metric, "
+    "CASE WHEN k.total IS NULL THEN 'N/A' ELSE u.pre || format('{:,.2f}', k.total) || u.suf END AS total, "
+    "CASE WHEN k.daily_average IS NULL THEN 'N/A' ELSE u.pre || format('{:,.2f}', k.daily_average) || u.suf END "
+    "AS daily_average FROM k JOIN u USING (metric)"
+)
+
+FEATURE_MATRIX_SQL = (
+    f"SELECT date, {', '.join(f'{c}::DOUBLE AS {c}' for c in [*schemas.FEATURES, *schemas.TARGETS])} "
+    f"FROM ({WEEKLY_DAILY_METRICS_SQL})"
+)
+
+IMPUTE_MEAN_SQL = (
+    f"SELECT date, {', '.join(f'coalesce({c}, avg({c}) OVER ()) AS {c}' for c in [*schemas.FEATURES, *schemas.TARGETS])} "
+    f"FROM ({FEATURE_MATRIX_SQL})"
+)
+
+FUTURE_FEATURES_CARRY_LAST_SQL = (
+    f"WITH last AS (SELECT * FROM ({WEEKLY_DAILY_METRICS_SQL}) ORDER BY date DESC LIMIT 1),\n"
+    "days AS (SELECT (DATE '2024-07-01' + CAST(range AS INTEGER)) AS date FROM range(7))\n"
+    "SELECT days.date, (isodow(days.date) - 1)::INTEGER AS day_of_week, month(days.date)::INTEGER AS month, "
+    "day(days.date)::INTEGER AS day, (CASE WHEN isodow(days.date) >= 6 THEN 1 ELSE 0 END)::INTEGER AS is_weekend, "
+    + ", ".join(f"last.{c}" for c in schemas.ROLLING_COLUMNS)
+    + " FROM days LEFT JOIN last ON TRUE"
+)
+
+WEEKLY_METRICS_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{w.isoformat()}' AS as_of, * FROM ("
+    + sql.weekly_metrics_sql((w - _dt.timedelta(days=14)).isoformat(), (w - _dt.timedelta(days=1)).isoformat())
+    + ")"
+    for w in mondays("2024-05-20", "2024-07-01")
+)
