@@ -20,6 +20,29 @@ def _sum0(c: str, typ: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0).cast(typ))
 
 
+# Durations carry microsecond precision. Summing them as exact decimals makes
+# totals and means independent of how rows are split across tasks, so a rerun
+# on a different partitioning reports the very same numbers.
+DURATION_DECIMAL = "decimal(38,6)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a microsecond-precision column, exact and order-independent, as a double (null if none)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast(DURATION_DECIMAL)).cast("double")
+
+
+def exact_total(c: str | Column) -> Column:
+    """:func:`exact_sum`, with 0 over no values."""
+    return F.coalesce(exact_sum(c), F.lit(0.0))
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean from the exact sum and the count of non-null values."""
+    col = F.col(c) if isinstance(c, str) else c
+    return exact_sum(col) / F.count(col)
+
+
 def dated(session_rows: DataFrame) -> DataFrame:
     """Rows with a valid start time, with their UTC ``date``."""
     return session_rows.where(F.col("start_time").isNotNull()).withColumn("date", utc_date("start_time"))
@@ -39,8 +62,8 @@ def daily_summary(session_rows: DataFrame, group_cols: list[str] | None = None)
             _sum0("transaction_amount", "bigint").alias("transaction_amount"),
             _sum0("discount", "bigint").alias("total_discount"),
             F.count("transaction_amount").alias("total_transactions"),
-            _sum0("duration", "double").alias("total_duration"),
-            F.avg("duration").alias("avg_duration"),
+            exact_total("duration").alias("total_duration"),
+            exact_mean("duration").alias("avg_duration"),
             _sum0("copies", "bigint").alias("total_copies"),
             F.avg("copies").alias("avg_copies"),
             _sum0("total_bytes", "double").alias("total_bytes"),
@@ -62,9 +85,9 @@ def daily_metrics(session_rows: DataFrame, group_cols: list[str] | None = None)
             _sum0("transaction_amount", "bigint").alias("daily_revenue"),
             F.count("transaction_amount").alias("total_transactions"),
             F.avg("transaction_amount").alias("avg_transaction_amount"),
-            _sum0("duration", "double").alias("total_duration"),
+            exact_total("duration").alias("total_duration"),
             F.count("duration").alias("total_sessions"),
-            F.avg("duration").alias("avg_duration"),
+            exact_mean("duration").alias("avg_duration"),
             _sum0("copies", "bigint").alias("total_copies"),
             F.avg("copies").alias("avg_copies"),
             _sum0("total_images", "double").alias("daily_images"),
@@ -102,7 +125,14 @@ def rolling_columns(partition_by: list[str] | None = None, n: int = 7) -> list[C
     (per ``partition_by`` group), so each window partition is small.
     """
     w = Window.partitionBy(*(partition_by or [])).orderBy("date").rowsBetween(-(n - 1), 0)
-    return [F.avg(c).over(w).alias(f"{c}_7day_avg") for c in schemas.ROLLING_SOURCES]
+    cols = []
+    for c in schemas.ROLLING_SOURCES:
+        if c == "total_duration":
+            mean = F.sum(F.col(c).cast(DURATION_DECIMAL)).over(w).cast("double") / F.count(c).over(w)
+        else:
+            mean = F.avg(c).over(w)
+        cols.append(mean.alias(f"{c}_7day_avg"))
+    return cols
 
 
 def rolling_averages(metrics: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -132,11 +162,13 @@ def last_week_kpis(last_days: DataFrame, columns: list[str] | None = None) -> Da
     """Total and daily average of each KPI column over the given rows, one row per KPI.
 
     Columns absent from the input are skipped, keeping the order of the rest.
+    The KPI columns are whole numbers or microsecond-precision durations, so
+    their sums are taken exactly.
     """
     present = [c for c in (columns or KPI_COLUMNS) if c in last_days.columns]
     aggs = []
     for c in present:
-        aggs += [F.sum(F.col(c).cast("double")).alias(f"t_{c}"), F.avg(F.col(c).cast("double")).alias(f"a_{c}")]
+        aggs += [exact_sum(c).alias(f"t_{c}"), exact_mean(c).alias(f"a_{c}")]
     if not aggs:
         return last_days.sparkSession.createDataFrame([], "position int, metric string, total double, daily_average double")
     totals = last_days.agg(*aggs)

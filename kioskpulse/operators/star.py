@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kioskpulse import schemas
 from kioskpulse.functions import parse_timestamp
 from kioskpulse.operators import matching
-from kioskpulse.operators.metrics import daily_summary, dated
+from kioskpulse.operators.metrics import daily_summary, dated, exact_mean, exact_total
 from kioskpulse.operators.sessions import options_columns, payment_columns, progress_columns
 
 __all__ = ["options_columns", "payment_columns", "progress_columns"]
@@ -83,8 +83,8 @@ def behavior_summary(nested: DataFrame) -> DataFrame:
         dated(nested)
         .groupBy("date")
         .agg(
-            F.coalesce(F.sum("duration"), F.lit(0.0)).alias("total_duration"),
-            F.avg("duration").alias("avg_duration"),
+            exact_total("duration").alias("total_duration"),
+            exact_mean("duration").alias("avg_duration"),
             F.coalesce(F.sum("copies"), F.lit(0).cast("bigint")).alias("total_copies"),
             F.avg("copies").alias("avg_copies"),
         )

@@ -130,7 +130,8 @@ SUMMARY_SELECT = """
          coalesce(sum(transaction_amount), 0)::BIGINT AS transaction_amount,
          coalesce(sum(discount), 0)::BIGINT AS total_discount,
          count(transaction_amount)::BIGINT AS total_transactions,
-         coalesce(sum(duration), 0)::DOUBLE AS total_duration, avg(duration)::DOUBLE AS avg_duration,
+         coalesce(sum(duration::DECIMAL(38,6))::DOUBLE, 0) AS total_duration,
+         (sum(duration::DECIMAL(38,6))::DOUBLE / count(duration)) AS avg_duration,
          coalesce(sum(copies), 0)::BIGINT AS total_copies, avg(copies)::DOUBLE AS avg_copies,
          coalesce(sum(total_bytes), 0)::DOUBLE AS total_bytes, avg(avg_bytes)::DOUBLE AS avg_bytes,
          coalesce(sum(total_pixels), 0)::DOUBLE AS total_pixels, avg(avg_pixels)::DOUBLE AS avg_pixels"""
@@ -145,8 +146,8 @@ METRICS_SELECT = """
          coalesce(sum(transaction_amount), 0)::BIGINT AS daily_revenue,
          count(transaction_amount)::BIGINT AS total_transactions,
          avg(transaction_amount)::DOUBLE AS avg_transaction_amount,
-         coalesce(sum(duration), 0)::DOUBLE AS total_duration, count(duration)::BIGINT AS total_sessions,
-         avg(duration)::DOUBLE AS avg_duration,
+         coalesce(sum(duration::DECIMAL(38,6))::DOUBLE, 0) AS total_duration, count(duration)::BIGINT AS total_sessions,
+         (sum(duration::DECIMAL(38,6))::DOUBLE / count(duration)) AS avg_duration,
          coalesce(sum(copies), 0)::BIGINT AS total_copies, avg(copies)::DOUBLE AS avg_copies,
          coalesce(sum(total_images), 0)::DOUBLE AS daily_images, avg(total_images)::DOUBLE AS avg_images_per_session,
          coalesce(sum(total_bytes), 0)::DOUBLE AS daily_bytes, avg(total_bytes)::DOUBLE AS avg_bytes_per_session,
@@ -163,8 +164,11 @@ CALENDAR_SQL = (
     "(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END)::INTEGER AS is_weekend"
 )
 
+_W = "OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
 ROLLING_SQL = ", ".join(
-    f"avg({c}) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)::DOUBLE AS {c}_7day_avg"
+    f"(sum({c}::DECIMAL(38,6)) {_W})::DOUBLE / count({c}) {_W} AS {c}_7day_avg"
+    if c == "total_duration"
+    else f"avg({c}) {_W}::DOUBLE AS {c}_7day_avg"
     for c in ["daily_revenue", "total_transactions", "total_duration", "daily_images"]
 )
 

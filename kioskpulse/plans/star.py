@@ -217,8 +217,9 @@ FROM nested WHERE start_time IS NOT NULL GROUP BY 1"""
 BEHAVIOR_SUMMARY_SQL = (
     _NESTED_CTES
     + """
-SELECT CAST(start_time AS DATE) AS date, coalesce(sum(duration), 0)::DOUBLE AS total_duration,
-       avg(duration)::DOUBLE AS avg_duration, coalesce(sum(copies), 0)::BIGINT AS total_copies,
+SELECT CAST(start_time AS DATE) AS date, coalesce(sum(duration::DECIMAL(38,6))::DOUBLE, 0) AS total_duration,
+       (sum(duration::DECIMAL(38,6))::DOUBLE / count(duration)) AS avg_duration,
+       coalesce(sum(copies), 0)::BIGINT AS total_copies,
        avg(copies)::DOUBLE AS avg_copies
 FROM nested WHERE start_time IS NOT NULL GROUP BY 1"""
 )

@@ -269,8 +269,8 @@ LAST_N_DAYS_SQL = f"SELECT * FROM ({WEEKLY_DAILY_METRICS_SQL}) ORDER BY date DES
 LAST_WEEK_KPIS_SQL = (
     f"WITH last AS ({LAST_N_DAYS_SQL})\n"
     + "\nUNION ALL\n".join(
-        f"SELECT {i + 1}::INTEGER AS position, '{c}' AS metric, sum({c})::DOUBLE AS total, "
-        f"avg({c})::DOUBLE AS daily_average FROM last"
+        f"SELECT {i + 1}::INTEGER AS position, '{c}' AS metric, sum({c}::DECIMAL(38,6))::DOUBLE AS total, "
+        f"sum({c}::DECIMAL(38,6))::DOUBLE / count({c}) AS daily_average FROM last"
         for i, c in enumerate(metrics.KPI_COLUMNS)
     )
 )
