@@ -149,25 +149,21 @@ def join_sessions_assets(paid: DataFrame, rollup: DataFrame, group_cols: list[st
     return paid.join(right, [*(group_cols or []), "id"], "left")
 
 
-def session_table(
+def shape_sessions(
     paid: DataFrame,
-    assets: DataFrame,
-    null_bytes: str = "skip",
+    rollup: DataFrame,
     group_cols: list[str] | None = None,
     carry: list[str] | None = None,
 ) -> DataFrame:
-    """The 21-column session table of paid, completed session rows.
+    """Session-table rows of ``paid`` with the measures of a per-key ``rollup``.
 
-    ``paid`` holds session documents already filtered by
-    :func:`filter_paid_results`; ``assets`` holds asset records. Sessions
-    without matching assets, or with a null measure, get 0. ``group_cols``
-    present on both inputs restrict matching to equal values (one day, one
-    week) and are kept in front of the output columns; ``carry`` names input
-    columns passed through behind them.
+    ``group_cols`` present on both inputs restrict matching to equal values
+    (one day, one week) and are kept in front of the output columns;
+    ``carry`` names input columns passed through behind them.
     """
-    extra = list(carry or [])
     groups = list(group_cols or [])
-    joined = join_sessions_assets(paid, asset_rollup(assets, null_bytes, groups), groups)
+    extra = list(carry or [])
+    joined = join_sessions_assets(paid, rollup, groups)
     measures = [F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in MEASURES]
     urls = uploaded_urls()
     out = joined.select(
@@ -182,3 +178,21 @@ def session_table(
         *extra,
     )
     return out.select(*groups, *schemas.SESSION_COLUMNS, *extra)
+
+
+def session_table(
+    paid: DataFrame,
+    assets: DataFrame,
+    null_bytes: str = "skip",
+    group_cols: list[str] | None = None,
+    carry: list[str] | None = None,
+) -> DataFrame:
+    """The 21-column session table of paid, completed session rows.
+
+    ``paid`` holds session documents already filtered by
+    :func:`filter_paid_results`; ``assets`` holds asset records. Sessions
+    without matching assets, or with a null measure, get 0. See
+    :func:`shape_sessions` for ``group_cols`` and ``carry``.
+    """
+    groups = list(group_cols or [])
+    return shape_sessions(paid, asset_rollup(assets, null_bytes, groups), groups, carry)

@@ -10,7 +10,7 @@ day's *current* run: the latest-started run of that day that finished.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,6 @@ from kioskpulse import schemas
 
 DateLike = _dt.date | str | None
 
-# Size above which a table of extract runs is joined with a shuffle instead of
-# being broadcast. Runs grow by one or two per calendar day, not with data.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def as_date(d: DateLike) -> _dt.date | None:
     if d is None or isinstance(d, _dt.date):
         return d
@@ -62,10 +57,20 @@ class Landed:
 
     spark: SparkSession
     root: str
-    _runs_small: bool | None = field(default=None, repr=False)
+    paths: dict[str, str] | None = None
+    recursive: bool = False
 
     def _read(self, name: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        """Read one table; ``paths`` may point a table at any folder of Parquet files.
+
+        With ``recursive`` every file below the folder is read (sub-folders
+        are not treated as partitions).
+        """
+        path = (self.paths or {}).get(name) or f"{self.root.rstrip('/')}/{name}.parquet"
+        reader = self.spark.read.schema(schema)
+        if self.recursive and name != "extract_runs":
+            reader = reader.option("recursiveFileLookup", "true")
+        return reader.parquet(path)
 
     def session_docs(self) -> DataFrame:
         return self._read("session_docs", schemas.SESSION_DOCS)
@@ -79,10 +84,15 @@ class Landed:
     # -- runs ---------------------------------------------------------------
 
     def _runs_join_side(self, runs: DataFrame) -> DataFrame:
-        """Broadcast the run table when its size check passes, else shuffle-join it."""
-        if self._runs_small is None:
-            self._runs_small = self.extract_runs().count() <= BROADCAST_ROW_LIMIT
-        return F.broadcast(runs) if self._runs_small else runs
+        """The current-run side of a join, left to the planner's size check.
+
+        It holds one row per landing day, so Spark's estimate (from the
+        extract_runs files) stays under ``spark.sql.autoBroadcastJoinThreshold``
+        and the join is planned as a broadcast hash join; should the table
+        ever outgrow that threshold, the planner falls back to a shuffle join
+        instead of broadcasting an oversized table.
+        """
+        return runs
 
     def current_runs(self, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
         """One row per run day in range: the latest-started finished run (``run_id``, ``dt``)."""
