@@ -23,25 +23,15 @@ def _col(c: Column | str) -> Column:
 def parse_timestamp(text: Column | str) -> Column:
     """Parse kiosk time text into a timestamp; anything else becomes null.
 
-    The text is first checked against the full date-time shape (so a bare
-    clock time is never read as today), then rewritten with an explicit
-    offset and parsed, which also nulls impossible dates such as 30 February.
+    One anchored regular expression checks the full date-time shape (so a
+    bare clock time is never read as today). The text is then given the `T`
+    separator and, when it has no zone, a `Z`, and parsed with an explicit
+    zone pattern, which also nulls impossible dates such as 30 February.
     """
     s = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TIMESTAMP_PATTERN, i)
-
-    zone = part(4)
-    canonical = F.concat(
-        part(1),
-        F.lit("T"),
-        part(2),
-        F.lit("."),
-        F.rpad(part(3), 6, "0"),
-        F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(s.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    normalised = F.concat(F.overlay(s, F.lit("T"), 11, 1), F.when(has_zone, F.lit("")).otherwise(F.lit("Z")))
+    return F.when(s.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
 
 
 def duration_seconds(start: Column | str, end: Column | str) -> Column:

@@ -3,14 +3,15 @@
 The training table has one row per day of history, so it is tiny; it is put
 in a single sorted partition before fitting, which makes the forests
 repeatable for a given seed. One forest is fitted per target, all inside one
-``Pipeline`` that shares a single feature vector.
+``PipelineModel`` behind a single feature vector.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -80,15 +81,16 @@ def train_forecasters(
 
     A target with no non-null value gets no forest; its forecast is null.
     """
-    ordered = train.repartition(1).sortWithinPartitions("date").cache()
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    ordered = assembler.transform(train.repartition(1).sortWithinPartitions("date")).cache()
     rows = ordered.count()
     ranges = target_ranges(ordered, targets)
     fitted = [t for t in targets if ranges[t][0] is not None]
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")]
-    stages += [forest(t, rows) for t in fitted]
-    model = Pipeline(stages=stages).fit(ordered)
+    # The forests are independent: fit them concurrently (each fit is a chain of small jobs).
+    with ThreadPoolExecutor(max_workers=max(1, len(fitted))) as pool:
+        forests = list(pool.map(lambda t: forest(t, rows).fit(ordered), fitted))
     ordered.unpersist()
-    return model
+    return PipelineModel(stages=[assembler, *forests])
 
 
 def model_targets(model: PipelineModel) -> list[str]:
