@@ -96,6 +96,11 @@ def latest_copies(sessions: DataFrame, key: str = "_id", order: str = "fetched_a
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+def preview_rows(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in an explicit order (a top-n, so only ``n`` rows per task move)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def profile_nulls(df: DataFrame) -> DataFrame:
     """Per column: position, SQL type name, null count and row count, from one aggregate pass."""
     fields = df.schema.fields

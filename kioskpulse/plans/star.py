@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kioskpulse import schemas
 from kioskpulse.context import work_dir
 from kioskpulse.operators import matching, star
+from kioskpulse.operators import sessions as ops
 from kioskpulse.plans import sql_parts as sql
 from kioskpulse.plans.sessions import paid_sessions
 from kioskpulse.sources.landed import DateLike, Landed, as_date
@@ -70,7 +71,7 @@ def _nested_for_summaries(spark: SparkSession, root: str, d1: DateLike, d2: Date
     # The summaries read no asset list, so matching skips building it.
     landed = Landed(spark, root)
     paid = paid_sessions(landed, d1, d2)
-    flat = paid.select("_id", "id", *star.progress_columns(), *star.payment_columns(), F.col("options.copies").alias("copies"))
+    flat = paid.select("_id", "id", *ops.progress_columns(), *ops.payment_columns(), F.col("options.copies").alias("copies"))
     per_code = matching.code_matches(paid.select("id"), landed.assets(d1, d2, fields=STAT_FIELDS), with_list=False)
     return matching.attach_matches(flat, per_code, with_list=False)
 

@@ -141,3 +141,27 @@ def test_avg_bytes_are_unweighted_means(spark):
     s = metrics.daily_summary(rows).first()
     m = metrics.daily_metrics(rows).first()
     assert s["avg_bytes"] == 100.0 and m["avg_bytes_per_session"] == 200.0
+
+
+def test_preview_rows_is_an_ordered_top_n(spark, landed):
+    from kioskpulse.operators.quality import preview_rows
+
+    rows = preview_rows(sessions.session_table(spark, landed), ["id"], 2).collect()
+    assert [r["id"] for r in rows] == ["d1", "d1"]
+
+
+def test_a_hot_code_holding_a_third_of_all_rows(spark):
+    # Made-up landed day: one session code carries a third of the sessions and
+    # of the assets; results must stay whole and exact.
+    docs = [session(f"h{i}", "hot001", amount=1000) for i in range(300)]
+    docs += [session(f"c{i}", f"c{i:05d}", amount=10) for i in range(600)]
+    records = [record(f"hot001_{i:02d}_x", 1) for i in range(200)] + [record(f"c{i:05d}_01_y", 2) for i in range(400)]
+    pages = [page(p + 1, records[p * 50:(p + 1) * 50], next_cursor=None) for p in range(12)]
+    folder = land(spark, docs, pages, [run(1, "2024-06-12")])
+    table = sessions.session_table(spark, folder)
+    hot = table.where(F.col("session_id") == "hot001").agg(F.count("*"), F.min("total_images"), F.max("total_images"))
+    assert tuple(hot.first()) == (300, 200.0, 200.0)
+    stats = star.matched_asset_stats(spark, folder).agg(F.sum("total_bytes")).first()[0]
+    assert stats == 300 * 200 * 1 + 400 * 2
+    pairs = star.join_assets_contains(spark, folder).count()
+    assert pairs == 300 * 200 + 400 + 200
