@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. UTC makes displayed timestamps match the stored
@@ -68,4 +69,9 @@ def cut_lineage(df):
     on the shared file system, so a lost executor does not force a recompute.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so the checkpoint files are written from the cached blocks
+    # instead of computing the plan a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

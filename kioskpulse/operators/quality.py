@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kioskpulse.context import cut_lineage
 from kioskpulse.functions import parse_timestamp
 from kioskpulse.sources.landed import good_page
 
@@ -123,41 +126,97 @@ def profile_nulls(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def exact_quantiles(
+    df: DataFrame, columns: list[str], probabilities: list[float]
+) -> dict[str, list[float | None]]:
+    """Exact quantiles, interpolated linearly at position p * (n - 1), without one-task merges.
+
+    The non-null values of all columns are sorted together by (column,
+    value, row tag) with a range-partitioned sort; the tag makes every key
+    distinct, so even a single value held by most rows is spread over many
+    tasks. The sorted values are materialised once, counted per sort
+    partition to locate each wanted rank, and only the values at those
+    ranks (two per quantile and column) are fetched.
+    """
+    if not columns:
+        return {}
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])
+    )
+    values = df.select(cells.alias("x")).select("x.c", "x.v").where(F.col("v").isNotNull())
+    tagged = values.withColumn("tag", F.monotonically_increasing_id())
+    ordered = tagged.orderBy("c", "v", "tag").select(
+        "c", "v", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
+    )
+    ordered = cut_lineage(ordered)
+    counts = ordered.groupBy("part", "c").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).collect()
+    segments: dict[int, list[tuple[int, int, int]]] = {}
+    for r in sorted(counts, key=lambda r: r["part"]):
+        segments.setdefault(r["c"], []).append((r["part"], r["n"], r["first"]))
+
+    def row_at(c: int, rank: int) -> int:
+        before = 0
+        for _, n, first in segments[c]:
+            if rank < before + n:
+                return first + (rank - before)
+            before += n
+        raise IndexError(rank)
+
+    wanted: dict[tuple[int, int], int] = {}
+    for c in segments:
+        total = sum(n for _, n, _ in segments[c])
+        for p in probabilities:
+            pos = p * (total - 1)
+            for rank in {math.floor(pos), math.ceil(pos)}:
+                wanted[(c, rank)] = row_at(c, rank)
+    picks = df.sparkSession.createDataFrame([(c, row) for (c, _), row in wanted.items()], "c int, row bigint")
+    found = {(r["c"], r["row"]): r["v"] for r in ordered.join(F.broadcast(picks), ["c", "row"], "left_semi").collect()}
+    out: dict[str, list[float | None]] = {}
+    for i, name in enumerate(columns):
+        if i not in segments:
+            out[name] = [None] * len(probabilities)
+            continue
+        total = sum(n for _, n, _ in segments[i])
+        qs = []
+        for p in probabilities:
+            pos = p * (total - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            v_lo, v_hi = found[(i, wanted[(i, lo)])], found[(i, wanted[(i, hi)])]
+            qs.append(v_lo + (pos - lo) * (v_hi - v_lo))
+        out[name] = qs
+    return out
+
+
 def profile_describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles per column.
 
-    One global aggregate computes every column's statistics together.
+    Counts, means, deviations and extremes come from one aggregate pass;
+    the quartiles from :func:`exact_quantiles`.
     """
     cols = columns or NUMERIC_PROFILE_COLUMNS
+    # Both passes read the same values: compute them once.
+    df = cut_lineage(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = F.col(c)
         aggs += [
             F.count(x).alias(f"c{i}"),
             F.avg(x).alias(f"m{i}"),
             F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
-    stats = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"c{i}").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("q25"),
-                F.col(f"q{i}")[1].alias("q50"),
-                F.col(f"q{i}")[2].alias("q75"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, c in enumerate(cols)
-        ]
+    stats = df.agg(*aggs).first()
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    rows = [
+        (c, stats[f"c{i}"], stats[f"m{i}"], stats[f"s{i}"], stats[f"lo{i}"], *quartiles[c], stats[f"hi{i}"])
+        for i, c in enumerate(cols)
+    ]
+    schema = (
+        "column string, count bigint, mean double, std double, min double, q25 double, q50 double, "
+        "q75 double, max double"
     )
-    return stats.select(F.inline(rows))
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def profile_quantiles_approx(df: DataFrame, columns: list[str] | None = None, accuracy: int = 10_000) -> DataFrame:
