@@ -24,27 +24,40 @@ def code_lengths(sessions: DataFrame) -> list[int]:
     return sorted(r["n"] for r in rows if r["n"] and r["n"] > 0)
 
 
-def substrings_of_length(text: Column, n: int) -> Column:
-    """All substrings of ``text`` with ``n`` characters; empty when it is shorter."""
-    starts = F.sequence(F.lit(1), F.length(text) - F.lit(n - 1))
-    return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, n))).otherwise(
-        F.array().cast("array<string>")
-    )
-
-
 def asset_candidates(assets: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row per asset record and distinct candidate code contained in its public id."""
+    """One row per asset record and candidate code: each substring of its public id of a code length.
+
+    Start positions are generated with ``explode(sequence(...))`` and cut
+    with ``substring``, all plain (code-generated) expressions. A code that
+    occurs twice in one public id yields two identical rows.
+    """
     pid = F.col("public_id")
-    if not lengths:
+    parts = []
+    for n in lengths:
+        starts = F.explode(F.sequence(F.lit(1), F.length(pid) - F.lit(n - 1))).alias("_start")
+        rows = assets.where(pid.isNotNull() & (F.length(pid) >= n)).select("*", starts)
+        parts.append(rows.withColumn("code", F.substring(pid, F.col("_start"), n)).drop("_start"))
+    if not parts:
         return assets.withColumn("code", F.lit(None).cast("string")).where(F.lit(False))
-    subs = F.array_distinct(F.flatten(F.array(*[substrings_of_length(pid, n) for n in lengths])))
-    return assets.where(pid.isNotNull()).withColumn("code", F.explode(subs))
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def matched_records(sessions: DataFrame, assets: DataFrame) -> DataFrame:
-    """Asset records paired with each distinct session code they contain (column ``code``)."""
+    """Asset records paired with each distinct session code they contain (column ``code``).
+
+    Candidates are matched as narrow references (code, page id, position):
+    a public id yields one candidate per substring, so shuffling whole
+    records at that stage would multiply the shuffled bytes. The few hits
+    are de-duplicated (a code may occur twice in one id) and joined back to
+    their records on the unique (page id, position) of each record.
+    """
     codes = sessions.where(F.col("id").isNotNull()).select(F.col("id").alias("code")).distinct()
-    return asset_candidates(assets, code_lengths(sessions)).join(codes, "code", "inner")
+    refs = asset_candidates(assets.select("page_id", "position", "public_id"), code_lengths(sessions))
+    hits = refs.select("code", "page_id", "position").join(codes, "code", "left_semi").distinct()
+    return hits.join(assets, ["page_id", "position"], "inner")
 
 
 def join_assets_contains(sessions: DataFrame, assets: DataFrame) -> DataFrame:
