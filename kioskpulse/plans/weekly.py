@@ -311,3 +311,60 @@ WEEKLY_METRICS_BACKFILL_SQL = "\nUNION ALL\n".join(
     + ")"
     for w in mondays("2024-05-20", "2024-07-01")
 )
+
+
+# -- forecast accuracy ----------------------------------------------------------------
+
+
+def forecast_errors(forecasts: DataFrame, actual: DataFrame, targets: list[str] = schemas.TARGETS) -> DataFrame:
+    """Per forecast week and target: days scored, mean absolute error, root mean squared error
+    and mean absolute percentage error (over days whose actual value is not 0).
+
+    ``forecasts`` has ``as_of``, ``date`` and ``predicted_<target>``;
+    ``actual`` has ``date`` and the targets. Both hold one row per day (and
+    week), so the join is small.
+    """
+    joined = forecasts.join(actual.select("date", *targets), "date", "inner")
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(t).alias("target"),
+                    F.col(f"predicted_{t}").alias("predicted"),
+                    F.col(t).cast("double").alias("actual"),
+                )
+                for t in targets
+            ]
+        )
+    )
+    rows = joined.select("as_of", pairs.alias("p")).select("as_of", "p.*").where(
+        F.col("predicted").isNotNull() & F.col("actual").isNotNull()
+    )
+    err = F.col("predicted") - F.col("actual")
+    pct = F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))
+    return rows.groupBy("as_of", "target").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(pct).alias("mape"),
+    )
+
+
+def forecast_accuracy(
+    spark: SparkSession, root: str, first: DateLike = "2024-05-20", last: DateLike = "2024-07-01",
+    out: str | None = None,
+) -> DataFrame:
+    """Held-out accuracy of the weekly forecasters.
+
+    Every Monday from ``first`` to ``last`` is forecast from its own 14-day
+    history only; the forecast days are then scored against the actual daily
+    metrics of those dates, computed from every landed day. Nothing from the
+    scored week is used in training.
+    """
+    forecasts = weekly_forecast_backfill(spark, root, first, last, out)
+    actual = metrics.daily_metrics(ops.session_table(
+        ops.filter_paid_results(Landed(spark, root).sessions()),
+        Landed(spark, root).assets(fields=ops.ROLLUP_FIELDS),
+        "zero",
+    ))
+    return forecast_errors(forecasts, actual).orderBy("as_of", "target")

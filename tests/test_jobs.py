@@ -129,3 +129,30 @@ def test_day_range_reaches_the_scan(spark, small_dir):
     df = sessions.filter_date_range(spark, small_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(dt,2024-06-17)" in text and "LessThanOrEqual(dt,2024-06-30)" in text
+
+
+def test_forecast_errors_match_a_direct_computation(spark):
+    from kioskpulse.plans.weekly import forecast_errors
+
+    # Made-up forecasts and actual values for two weeks and two targets.
+    d = [dt.date(2024, 6, 3) + dt.timedelta(days=i) for i in range(4)]
+    forecasts = spark.createDataFrame(
+        [(d[0], d[0], 10.0, 1.0), (d[0], d[1], 20.0, 2.0), (d[2], d[2], 5.0, None), (d[2], d[3], 0.0, 4.0)],
+        "as_of date, date date, predicted_a double, predicted_b double",
+    )
+    actual = spark.createDataFrame([(d[0], 12, 0.0), (d[1], 18, 4.0), (d[2], 5, 1.0), (d[3], 2, 4.0)],
+                                   "date date, a bigint, b double")
+    got = {(r["as_of"], r["target"]): r for r in forecast_errors(forecasts, actual, ["a", "b"]).collect()}
+    first = got[(d[0], "a")]
+    assert first["days"] == 2 and first["mae"] == 2.0 and first["rmse"] == 2.0
+    assert first["mape"] == pytest.approx((2 / 12 + 2 / 18) / 2)
+    b0 = got[(d[0], "b")]
+    assert b0["mae"] == 1.5 and b0["mape"] == 0.5  # the day with actual 0 is left out of the percentage
+    assert got[(d[2], "b")]["days"] == 1
+
+
+def test_forecast_accuracy_scores_every_week(spark, small_dir):
+    acc = weekly.forecast_accuracy(spark, small_dir, "2024-06-24", "2024-07-01", fresh())
+    rows = acc.collect()
+    assert {r["as_of"] for r in rows} == {dt.date(2024, 6, 24), dt.date(2024, 7, 1)}
+    assert all(0 < r["days"] <= 7 and 0 <= r["mae"] <= r["rmse"] + 1e-9 for r in rows)
