@@ -28,15 +28,17 @@ def asset_candidates(assets: DataFrame, lengths: list[int]) -> DataFrame:
     """One row per asset record and candidate code: each substring of its public id of a code length.
 
     Start positions are generated with ``explode(sequence(...))`` and cut
-    with ``substring``, all plain (code-generated) expressions. A code that
-    occurs twice in one public id yields two identical rows.
+    with ``substring``, all plain (code-generated) expressions. Only the
+    first occurrence of a substring is kept, so each (record, code) pair
+    appears once without a de-duplicating shuffle.
     """
     pid = F.col("public_id")
     parts = []
     for n in lengths:
         starts = F.explode(F.sequence(F.lit(1), F.length(pid) - F.lit(n - 1))).alias("_start")
         rows = assets.where(pid.isNotNull() & (F.length(pid) >= n)).select("*", starts)
-        parts.append(rows.withColumn("code", F.substring(pid, F.col("_start"), n)).drop("_start"))
+        cut = rows.withColumn("code", F.substring(pid, F.col("_start"), n))
+        parts.append(cut.where(F.position(F.col("code"), pid) == F.col("_start")).drop("_start"))
     if not parts:
         return assets.withColumn("code", F.lit(None).cast("string")).where(F.lit(False))
     out = parts[0]
@@ -50,13 +52,13 @@ def matched_records(sessions: DataFrame, assets: DataFrame) -> DataFrame:
 
     Candidates are matched as narrow references (code, page id, position):
     a public id yields one candidate per substring, so shuffling whole
-    records at that stage would multiply the shuffled bytes. The few hits
-    are de-duplicated (a code may occur twice in one id) and joined back to
-    their records on the unique (page id, position) of each record.
+    records at that stage would multiply the shuffled bytes. The hits are
+    joined back to their records on the unique (page id, position) of each
+    record.
     """
     codes = sessions.where(F.col("id").isNotNull()).select(F.col("id").alias("code")).distinct()
     refs = asset_candidates(assets.select("page_id", "position", "public_id"), code_lengths(sessions))
-    hits = refs.select("code", "page_id", "position").join(codes, "code", "left_semi").distinct()
+    hits = refs.select("code", "page_id", "position").join(codes, "code", "left_semi")
     return hits.join(assets, ["page_id", "position"], "inner")
 
 

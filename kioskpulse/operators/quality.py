@@ -126,20 +126,14 @@ def profile_nulls(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def exact_quantiles(
-    df: DataFrame, columns: list[str], probabilities: list[float]
-) -> dict[str, list[float | None]]:
-    """Exact quantiles, interpolated linearly at position p * (n - 1), without one-task merges.
-
-    The non-null values of all columns are sorted together by (column,
-    value, row tag) with a range-partitioned sort; the tag makes every key
-    distinct, so even a single value held by most rows is spread over many
-    tasks. The sorted values are materialised once, counted per sort
-    partition to locate each wanted rank, and only the values at those
-    ranks (two per quantile and column) are fetched.
+def sorted_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The non-null values of ``columns`` as (c, v) rows, globally sorted and materialised.
+
+    Columns are numbered ``c`` in the given order. The sort key (column,
+    value, row tag) is unique, so even a single value held by most rows is
+    spread over many tasks. Each row also carries its sort partition
+    ``part`` and a ``row`` number that grows along the order inside it.
     """
-    if not columns:
-        return {}
     cells = F.explode(
         F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])
     )
@@ -148,70 +142,89 @@ def exact_quantiles(
     ordered = tagged.orderBy("c", "v", "tag").select(
         "c", "v", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
     )
-    ordered = cut_lineage(ordered)
+    return cut_lineage(ordered)
+
+
+def quantiles_of_sorted(ordered: DataFrame, n_columns: int, probabilities: list[float]) -> list[list[float | None]]:
+    """Exact quantiles (linear interpolation at p * (n - 1)) from :func:`sorted_values`.
+
+    Rows are counted per sort partition and column to locate each wanted
+    rank; only the values at those ranks (two per quantile and column) are
+    fetched.
+    """
     counts = ordered.groupBy("part", "c").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).collect()
-    segments: dict[int, list[tuple[int, int, int]]] = {}
+    segments: dict[int, list[tuple[int, int]]] = {}
     for r in sorted(counts, key=lambda r: r["part"]):
-        segments.setdefault(r["c"], []).append((r["part"], r["n"], r["first"]))
+        segments.setdefault(r["c"], []).append((r["n"], r["first"]))
 
     def row_at(c: int, rank: int) -> int:
         before = 0
-        for _, n, first in segments[c]:
+        for n, first in segments[c]:
             if rank < before + n:
                 return first + (rank - before)
             before += n
         raise IndexError(rank)
 
-    wanted: dict[tuple[int, int], int] = {}
-    for c in segments:
-        total = sum(n for _, n, _ in segments[c])
+    def positions(c: int):
+        total = sum(n for n, _ in segments[c])
         for p in probabilities:
             pos = p * (total - 1)
-            for rank in {math.floor(pos), math.ceil(pos)}:
-                wanted[(c, rank)] = row_at(c, rank)
-    picks = df.sparkSession.createDataFrame([(c, row) for (c, _), row in wanted.items()], "c int, row bigint")
+            yield pos, math.floor(pos), math.ceil(pos)
+
+    wanted = {(c, rank): row_at(c, rank) for c in segments for _, lo, hi in positions(c) for rank in (lo, hi)}
+    picks = ordered.sparkSession.createDataFrame([(c, row) for (c, _), row in wanted.items()], "c int, row bigint")
     found = {(r["c"], r["row"]): r["v"] for r in ordered.join(F.broadcast(picks), ["c", "row"], "left_semi").collect()}
-    out: dict[str, list[float | None]] = {}
-    for i, name in enumerate(columns):
-        if i not in segments:
-            out[name] = [None] * len(probabilities)
+    out = []
+    for c in range(n_columns):
+        if c not in segments:
+            out.append([None] * len(probabilities))
             continue
-        total = sum(n for _, n, _ in segments[i])
         qs = []
-        for p in probabilities:
-            pos = p * (total - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            v_lo, v_hi = found[(i, wanted[(i, lo)])], found[(i, wanted[(i, hi)])]
+        for pos, lo, hi in positions(c):
+            v_lo, v_hi = found[(c, wanted[(c, lo)])], found[(c, wanted[(c, hi)])]
             qs.append(v_lo + (pos - lo) * (v_hi - v_lo))
-        out[name] = qs
+        out.append(qs)
     return out
 
 
+def exact_quantiles(
+    df: DataFrame, columns: list[str], probabilities: list[float]
+) -> dict[str, list[float | None]]:
+    """Exact quantiles per column, without gathering any column's values in one task."""
+    if not columns:
+        return {}
+    qs = quantiles_of_sorted(sorted_values(df, columns), len(columns), probabilities)
+    return dict(zip(columns, qs))
+
+
 def profile_describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles per column.
 
-    Counts, means, deviations and extremes come from one aggregate pass;
-    the quartiles from :func:`exact_quantiles`.
+    The values are sorted and materialised once; the statistics are one
+    aggregate over them and the quartiles a lookup of a few ranks.
     """
     cols = columns or NUMERIC_PROFILE_COLUMNS
-    # Both passes read the same values: compute them once.
-    df = cut_lineage(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
-    aggs = []
+    ordered = sorted_values(df, cols)
+    stats = {
+        r["c"]: r
+        for r in ordered.groupBy("c")
+        .agg(
+            F.count("v").alias("count"),
+            F.avg("v").alias("mean"),
+            F.stddev_samp("v").alias("std"),
+            F.min("v").alias("min"),
+            F.max("v").alias("max"),
+        )
+        .collect()
+    }
+    quartiles = quantiles_of_sorted(ordered, len(cols), [0.25, 0.5, 0.75])
+    rows = []
     for i, c in enumerate(cols):
-        x = F.col(c)
-        aggs += [
-            F.count(x).alias(f"c{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    stats = df.agg(*aggs).first()
-    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    rows = [
-        (c, stats[f"c{i}"], stats[f"m{i}"], stats[f"s{i}"], stats[f"lo{i}"], *quartiles[c], stats[f"hi{i}"])
-        for i, c in enumerate(cols)
-    ]
+        st = stats.get(i)
+        if st is None:
+            rows.append((c, 0, None, None, None, None, None, None, None))
+        else:
+            rows.append((c, st["count"], st["mean"], st["std"], st["min"], *quartiles[i], st["max"]))
     schema = (
         "column string, count bigint, mean double, std double, min double, q25 double, q50 double, "
         "q75 double, max double"

@@ -165,3 +165,11 @@ def test_a_hot_code_holding_a_third_of_all_rows(spark):
     assert stats == 300 * 200 * 1 + 400 * 2
     pairs = star.join_assets_contains(spark, folder).count()
     assert pairs == 300 * 200 + 400 + 200
+
+
+def test_a_code_twice_in_one_public_id_pairs_once(spark):
+    # Made-up record whose public id holds the session code twice.
+    folder = land(spark, [session("t1", "zz9zz9")], [page(1, [record("zz9zz9_zz9zz9_a", 7)])], [run(1, "2024-06-12")])
+    pairs = star.join_assets_contains(spark, folder).collect()
+    assert [(p["_id"], p["page_id"], p["position"]) for p in pairs] == [("t1", 1, 0)]
+    assert star.matched_asset_stats(spark, folder).first()["total_bytes"] == 7.0
