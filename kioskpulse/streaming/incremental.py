@@ -283,7 +283,9 @@ class IncrementalJob:
         first, last = min(days), max(days)
         paid = ops.filter_paid_results(landed.sessions(first, last)).where(F.col("dt").isin(sorted(days)))
         codes = paid.select(bucket_of(F.col("id")).alias("bucket"), F.col("id").alias("session_id")).distinct()
-        rollup = _read(spark, self.layout.table("asset_rollup"), ROLLUP).where(F.col("live"))
+        # At most BUCKETS values: listing them lets the rollup read skip the other bucket folders.
+        buckets = sorted(r[0] for r in codes.select("bucket").distinct().collect())
+        rollup = _read(spark, self.layout.table("asset_rollup"), ROLLUP).where(F.col("live") & F.col("bucket").isin(buckets))
         needed = rollup.join(codes, ["bucket", "session_id"], "left_semi").drop("live", "bucket")
         rows = ops.shape_sessions(paid, needed, carry=["dt"])
         tombstones = spark.createDataFrame(
