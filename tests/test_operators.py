@@ -173,3 +173,18 @@ def test_a_code_twice_in_one_public_id_pairs_once(spark):
     pairs = star.join_assets_contains(spark, folder).collect()
     assert [(p["_id"], p["page_id"], p["position"]) for p in pairs] == [("t1", 1, 0)]
     assert star.matched_asset_stats(spark, folder).first()["total_bytes"] == 7.0
+
+
+def test_empty_extracts_give_empty_results_with_full_schemas(spark):
+    folder = land(spark, [], [], [run(1, "2024-06-12")])
+    assert sessions.session_table(spark, folder).count() == 0
+    assert summaries.daily_summary(spark, folder).count() == 0
+    nested = star.nested_session_table(spark, folder)
+    assert nested.count() == 0 and "uploaded_images" in nested.columns
+    assert star.join_assets_contains(spark, folder).count() == 0
+    profile = {r["column"]: r for r in quality.profile_describe(spark, folder).collect()}
+    assert profile["duration"]["count"] == 0 and profile["duration"]["q50"] is None
+    nulls = quality.profile_nulls(spark, folder).collect()
+    assert len(nulls) == 21 and all(r["rows"] == 0 and r["nulls"] == 0 for r in nulls)
+    runs = quality.run_completeness(spark, folder).collect()
+    assert [(r["good_pages"], r["session_rows"], r["complete"]) for r in runs] == [(0, 0, True)]
