@@ -14,6 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,8 +109,14 @@ def fit_week(metrics_rows: DataFrame) -> Forecasters:
 
 
 def save_forecasters(spark: SparkSession, f: Forecasters, path: str) -> None:
-    """Save the fitted pipeline and, beside it, the ordered feature and target lists."""
-    f.model.write().overwrite().save(f"{path}/pipeline")
+    """Save the feature assembler, one folder per forest, and the ordered feature and target lists.
+
+    The forests are independent, so they are written concurrently.
+    """
+    assembler, forests = f.model.stages[0], f.model.stages[1:]
+    assembler.write().overwrite().save(f"{path}/assembler")
+    with ThreadPoolExecutor(max_workers=max(1, len(forests))) as pool:
+        list(pool.map(lambda m: m.write().overwrite().save(f"{path}/forest_{m.getLabelCol()}"), forests))
     targets = list(schemas.TARGETS)
     lists = spark.createDataFrame(
         [(fc.model_features(f.model), targets, [f.ranges[t][0] for t in targets], [f.ranges[t][1] for t in targets])],
@@ -118,10 +126,14 @@ def save_forecasters(spark: SparkSession, f: Forecasters, path: str) -> None:
 
 
 def load_forecasters(spark: SparkSession, path: str) -> tuple[Forecasters, list[str], list[str]]:
-    """Load a saved pipeline with its feature and target lists."""
-    model = PipelineModel.load(f"{path}/pipeline")
+    """Load saved forecasters with their feature and target lists."""
     row = spark.read.schema(MODEL_LISTS).json(f"{path}/lists").first()
     ranges = {t: (row["target_min"][i], row["target_max"][i]) for i, t in enumerate(row["targets"])}
+    fitted = [t for t in row["targets"] if ranges[t][0] is not None]
+    assembler = VectorAssembler.load(f"{path}/assembler")
+    with ThreadPoolExecutor(max_workers=max(1, len(fitted))) as pool:
+        forests = list(pool.map(lambda t: RandomForestRegressionModel.load(f"{path}/forest_{t}"), fitted))
+    model = PipelineModel(stages=[assembler, *forests])
     return Forecasters(model, ranges, 0), list(row["features"]), list(row["targets"])
 
 
