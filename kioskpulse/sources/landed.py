@@ -70,7 +70,8 @@ class Landed:
         reader = self.spark.read.schema(schema)
         if self.recursive and name != "extract_runs":
             reader = reader.option("recursiveFileLookup", "true")
-        return reader.parquet(path)
+        # Folder layouts may add partition columns of their own; keep the declared ones.
+        return reader.parquet(path).select(*schema.fieldNames())
 
     def session_docs(self) -> DataFrame:
         return self._read("session_docs", schemas.SESSION_DOCS)

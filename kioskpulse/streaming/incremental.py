@@ -7,8 +7,9 @@ a run's rows count only once it has finished and then replace those of the
 day's earlier runs. One Structured Streaming query reads both folders, and
 each micro-batch (``foreachBatch``):
 
-1. lands its rows in a bronze store, one folder per batch id, so a batch
-   replayed after a failure overwrites itself instead of doubling;
+1. lands its rows in a bronze store laid out by landing day and batch id
+   (``dt=.../batch=...``), so a batch replayed after a failure overwrites
+   itself instead of doubling, and day filters prune folders;
 2. finds the affected landing days: days with new rows, and days whose
    current run changed since the previous batch;
 3. recomputes per-(landing day, key) partial rollups of those days' current
@@ -185,15 +186,15 @@ class IncrementalJob:
             "asset_pages": self.layout.bronze_pages,
             "extract_runs": self.layout.runs,
         }
-        return Landed(self.spark, self.layout.out, paths=paths, recursive=True)
+        return Landed(self.spark, self.layout.out, paths=paths)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch = batch.persist()
         docs = batch.where(F.col("kind") == "doc").select("doc.*")
         pages = batch.where(F.col("kind") == "page").select("page.*")
-        docs.write.mode("overwrite").parquet(f"{self.layout.bronze_sessions}/batch={batch_id}")
-        pages.write.mode("overwrite").parquet(f"{self.layout.bronze_pages}/batch={batch_id}")
+        for rows, path in [(docs, self.layout.bronze_sessions), (pages, self.layout.bronze_pages)]:
+            _overwrite(rows.withColumn("batch", F.lit(batch_id)), path, "dt", "batch")
         new_days = _days(docs) | _days(pages)
         batch.unpersist()
 
