@@ -59,6 +59,7 @@ def target_ranges(train: DataFrame, targets: list[str] = TARGETS) -> dict[str, t
 
 
 def forest(target: str, rows: int) -> RandomForestRegressor:
+    """A random forest regressor for one target: 100 trees, seed 42, all features at every split, bootstrapped."""
     return RandomForestRegressor(
         featuresCol="features",
         labelCol=target,
@@ -94,14 +95,17 @@ def train_forecasters(
 
 
 def model_targets(model: PipelineModel) -> list[str]:
+    """The targets of the fitted forests, in stage order."""
     return [s.getLabelCol() for s in model.stages if isinstance(s, RandomForestRegressionModel)]
 
 
 def model_features(model: PipelineModel) -> list[str]:
+    """The ordered feature columns the model assembles."""
     return list(model.stages[0].getInputCols())
 
 
 def future_dates(spark: SparkSession, as_of: _dt.date, days: int = 7) -> DataFrame:
+    """The ``days`` consecutive dates starting at ``as_of``."""
     return spark.range(days).select(F.date_add(F.lit(as_of), F.col("id").cast("int")).alias("date"))
 
 
@@ -166,6 +170,7 @@ def importance_rows(model: PipelineModel) -> list[tuple[str, str, int, float]]:
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """Impurity importance of every feature in every forest: (target, feature, position, importance)."""
     return spark.createDataFrame(
         importance_rows(model), "target string, feature string, position int, importance double"
     )

@@ -115,6 +115,7 @@ def calendar_columns(date: str = "date") -> list[Column]:
 
 
 def calendar_features(days: DataFrame) -> DataFrame:
+    """Date and its calendar features."""
     return days.select("date", *calendar_columns())
 
 
@@ -136,6 +137,7 @@ def rolling_columns(partition_by: list[str] | None = None, n: int = 7) -> list[C
 
 
 def rolling_averages(metrics: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Date and the four trailing seven-row means."""
     return metrics.select(*(partition_by or []), "date", *rolling_columns(partition_by))
 
 

@@ -74,18 +74,22 @@ def uploaded_urls() -> Column:
 
 
 def flatten_progress(sessions: DataFrame) -> DataFrame:
+    """Document id with its app start text, parsed start and end times and duration."""
     return sessions.select("_id", *progress_columns())
 
 
 def flatten_options(sessions: DataFrame, missing_retry: bool | None = False) -> DataFrame:
+    """Document id with its kiosk options; ``missing_retry`` stands in for an absent retry mode."""
     return sessions.select("_id", *options_columns(missing_retry))
 
 
 def flatten_payment(sessions: DataFrame) -> DataFrame:
+    """Document id with its payment fields; a missing or null discount is 0."""
     return sessions.select("_id", F.col("payment.paid").alias("paid"), *payment_columns())
 
 
 def with_uploaded_urls(sessions: DataFrame) -> DataFrame:
+    """Document id with its uploaded links as a list, as JSON text and as a count."""
     urls = uploaded_urls()
     return sessions.select(
         "_id",

@@ -45,6 +45,7 @@ def nested_session_table(paid: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def fact_sessions(nested: DataFrame) -> DataFrame:
+    """The measures of each nested session row (session code, times, money, copies, bytes, pixels)."""
     return nested.select(*FACT_COLUMNS)
 
 
@@ -65,6 +66,7 @@ def dim_sessions(nested: DataFrame) -> DataFrame:
 
 
 def sales_summary(nested: DataFrame) -> DataFrame:
+    """Revenue, discounts and transaction count per UTC start date."""
     return (
         dated(nested)
         .groupBy("date")
@@ -77,6 +79,7 @@ def sales_summary(nested: DataFrame) -> DataFrame:
 
 
 def behavior_summary(nested: DataFrame) -> DataFrame:
+    """Session duration and copies, totals and means, per UTC start date."""
     return (
         dated(nested)
         .groupBy("date")
@@ -90,6 +93,7 @@ def behavior_summary(nested: DataFrame) -> DataFrame:
 
 
 def operations_summary(nested: DataFrame) -> DataFrame:
+    """Total bytes and pixels, and means of per-session means, per UTC start date."""
     return (
         dated(nested)
         .groupBy("date")

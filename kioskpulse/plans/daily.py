@@ -32,6 +32,7 @@ QUARANTINE_SCHEMA = "page_id bigint, run_id bigint, status int, reason string, m
 
 @dataclass
 class DailyOutputs:
+    """What one run of the daily job produced, and the folder holding it."""
     sessions: DataFrame
     summary: DataFrame
     report: DataFrame
@@ -177,6 +178,7 @@ def completed_days(spark: SparkSession, progress: str) -> set[_dt.date]:
 
 
 def landed_days(landed: Landed) -> tuple[_dt.date, _dt.date]:
+    """First and last landing day named by the extract runs."""
     row = landed.extract_runs().agg(F.min("run_day").alias("a"), F.max("run_day").alias("b")).first()
     return row["a"], row["b"]
 

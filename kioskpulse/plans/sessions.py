@@ -18,6 +18,7 @@ from kioskpulse.sources.landed import DateLike, Landed
 
 
 def paid_sessions(landed: Landed, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Paid, completed session rows of days D1 to D2, each day from its current run."""
     return ops.filter_paid_results(landed.sessions(d1, d2))
 
 
@@ -46,20 +47,24 @@ def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_progress(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Progress times and duration of every session row of days D1 to D2."""
     return ops.flatten_progress(Landed(spark, root).sessions(d1, d2))
 
 
 def flatten_options(
     spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None, missing_retry: bool | None = False
 ) -> DataFrame:
+    """Kiosk options of every session row of days D1 to D2."""
     return ops.flatten_options(Landed(spark, root).sessions(d1, d2), missing_retry)
 
 
 def flatten_payment(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Payment fields of every session row of days D1 to D2."""
     return ops.flatten_payment(Landed(spark, root).sessions(d1, d2))
 
 
 def uploaded_urls(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Uploaded links of every session row of days D1 to D2, as a list and as JSON text."""
     return ops.with_uploaded_urls(Landed(spark, root).sessions(d1, d2))
 
 
@@ -72,11 +77,13 @@ def drop_error_keys(spark: SparkSession, root: str, d1: DateLike = None, d2: Dat
 
 
 def session_key(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Every asset record of days D1 to D2 with the session key of its public id."""
     assets = ops.keyed_assets(Landed(spark, root).assets(d1, d2, fields=["asset_id", "public_id"]))
     return assets.select("page_id", "asset_id", "public_id", "session_key")
 
 
 def fill_asset_nulls(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Asset records of days D1 to D2 with their key taken first, then null bytes and ids filled."""
     fields = ["asset_id", "public_id", "bytes", "pixels"]
     return ops.fill_asset_nulls(Landed(spark, root).assets(d1, d2, fields=fields))
 
@@ -84,6 +91,7 @@ def fill_asset_nulls(spark: SparkSession, root: str, d1: DateLike = None, d2: Da
 def asset_rollup(
     spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None, null_bytes: str = "skip"
 ) -> DataFrame:
+    """Image count, bytes and pixels per session key over the assets of days D1 to D2."""
     return ops.asset_rollup(Landed(spark, root).assets(d1, d2, fields=ops.ROLLUP_FIELDS), null_bytes)
 
 
@@ -95,6 +103,7 @@ def join_sessions_assets(spark: SparkSession, root: str, d1: DateLike = None, d2
 
 
 def build_session_table(landed: Landed, d1: DateLike = None, d2: DateLike = None, null_bytes: str = "skip") -> DataFrame:
+    """The session table of days D1 to D2 from already opened landed tables."""
     assets = landed.assets(d1, d2, fields=ops.ROLLUP_FIELDS)
     return ops.session_table(paid_sessions(landed, d1, d2), assets, null_bytes)
 

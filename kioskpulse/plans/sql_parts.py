@@ -33,10 +33,12 @@ def json_list(expr: str) -> str:
 
 
 def duration(start: str, end: str) -> str:
+    """SQL for the seconds between two timestamps, with the fraction."""
     return f"((epoch_us({end}) - epoch_us({start})) / 1e6)"
 
 
 def day_filter(col: str, d1: str | None, d2: str | None) -> str:
+    """SQL restricting a date column to D1..D2 (open where an end is missing)."""
     parts = ["TRUE"]
     if d1:
         parts.append(f"{col} >= DATE '{d1}'")
@@ -89,6 +91,7 @@ def flat(source: str = "paid", missing_retry: str = "false", name: str = "flat",
 
 
 def rollup(source: str = "assets", null_bytes: str = "skip", group: str = "", name: str = "rollup") -> str:
+    """CTE ``name``: the per-key asset rollup of ``source``."""
     b = "bytes" if null_bytes == "skip" else "coalesce(bytes, 0)"
     g = f"{group}, " if group else ""
     return f"""
@@ -122,6 +125,7 @@ st AS (SELECT {SESSION_COLUMNS_SQL} FROM flat f LEFT JOIN rollup r ON f.id = r.s
 
 
 def session_table_sql(d1: str | None = None, d2: str | None = None, null_bytes: str = "skip") -> str:
+    """The session table of D1 to D2 as one statement."""
     return "WITH " + session_table_ctes(d1, d2, null_bytes) + "\nSELECT * FROM st"
 
 
@@ -138,6 +142,7 @@ SUMMARY_SELECT = """
 
 
 def daily_summary_over(source: str) -> str:
+    """The daily-summary aggregate over the rows of ``source``."""
     return SUMMARY_SELECT + f"\n  FROM {source} WHERE start_time IS NOT NULL GROUP BY 1"
 
 
@@ -156,6 +161,7 @@ METRICS_SELECT = """
 
 
 def daily_metrics_over(source: str) -> str:
+    """The sixteen daily metrics over the rows of ``source``."""
     return METRICS_SELECT + f"\n  FROM {source} WHERE start_time IS NOT NULL GROUP BY 1"
 
 

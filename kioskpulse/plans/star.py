@@ -52,18 +52,22 @@ def matched_asset_stats(spark: SparkSession, root: str, d1: DateLike = None, d2:
 
 
 def build_nested(landed: Landed, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """The nested session table of days D1 to D2 from already opened landed tables."""
     return star.nested_session_table(paid_sessions(landed, d1, d2), landed.assets(d1, d2))
 
 
 def nested_session_table(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Paid session rows of days D1 to D2 with their substring-matched asset records and statistics."""
     return build_nested(Landed(spark, root), d1, d2)
 
 
 def fact_sessions(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """The fact projection of the nested session table."""
     return star.fact_sessions(build_nested(Landed(spark, root), d1, d2))
 
 
 def dim_sessions(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """The dimension projection of the nested session table, all four times parsed."""
     return star.dim_sessions(build_nested(Landed(spark, root), d1, d2))
 
 
@@ -77,14 +81,17 @@ def _nested_for_summaries(spark: SparkSession, root: str, d1: DateLike, d2: Date
 
 
 def sales_summary(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Revenue, discounts and transactions per day of the nested session table."""
     return star.sales_summary(_nested_for_summaries(spark, root, d1, d2))
 
 
 def behavior_summary(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Duration and copies per day of the nested session table."""
     return star.behavior_summary(_nested_for_summaries(spark, root, d1, d2))
 
 
 def operations_summary(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Bytes and pixels per day of the nested session table."""
     return star.operations_summary(_nested_for_summaries(spark, root, d1, d2))
 
 
@@ -105,6 +112,7 @@ def history_days(as_of: DateLike, days: int = 14) -> tuple[_dt.date, _dt.date]:
 
 
 def as_of_date(as_of: DateLike) -> _dt.date:
+    """``as_of`` as a date; it is required."""
     d = as_date(as_of)
     if d is None:
         raise ValueError("as_of is required")

@@ -12,10 +12,12 @@ from kioskpulse.sources.landed import DateLike, Landed
 
 
 def daily_summary(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """The daily summary of the session table of days D1 to D2 (null bytes skipped)."""
     return metrics.daily_summary(build_session_table(Landed(spark, root), d1, d2, "skip"))
 
 
 def build_daily_metrics(landed: Landed, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """The sixteen daily metrics from already opened landed tables."""
     return metrics.daily_metrics(build_session_table(landed, d1, d2, "zero"))
 
 
@@ -25,10 +27,12 @@ def daily_metrics(spark: SparkSession, root: str, d1: DateLike = None, d2: DateL
 
 
 def calendar_features(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Calendar features of every metrics day."""
     return metrics.calendar_features(build_daily_metrics(Landed(spark, root), d1, d2))
 
 
 def rolling_averages(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
+    """Trailing seven-row means of revenue, transactions, duration and images."""
     return metrics.rolling_averages(build_daily_metrics(Landed(spark, root), d1, d2))
 
 

@@ -66,22 +66,27 @@ def json_array_roundtrip(spark: SparkSession, root: str, as_of: DateLike = "2024
 
 
 def last_n_days(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """The seven latest rows of the weekly metrics of ``as_of``."""
     return metrics.last_n_days(build_weekly_metrics(Landed(spark, root), as_of))
 
 
 def last_week_kpis(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """Totals and daily averages of the five KPIs over the last seven metric days."""
     return metrics.last_week_kpis(metrics.last_n_days(build_weekly_metrics(Landed(spark, root), as_of)))
 
 
 def weekly_kpi_report(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """The five KPIs of last week as labelled report text."""
     return reports.weekly_kpi_report(last_week_kpis(spark, root, as_of))
 
 
 def feature_matrix(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """The eight features and five targets of the weekly metrics, as doubles."""
     return fc.feature_matrix(build_weekly_metrics(Landed(spark, root), as_of))
 
 
 def impute_mean(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """The feature matrix with nulls replaced by column means."""
     return fc.impute_mean(fc.feature_matrix(build_weekly_metrics(Landed(spark, root), as_of)))
 
 
@@ -96,6 +101,7 @@ def future_features_carry_last(spark: SparkSession, root: str, as_of: DateLike =
 
 @dataclass
 class Forecasters:
+    """Fitted forests, the training range of every target and the number of training rows."""
     model: PipelineModel
     ranges: dict[str, tuple[float | None, float | None]]
     training_rows: int
@@ -139,6 +145,7 @@ def load_forecasters(spark: SparkSession, path: str) -> tuple[Forecasters, list[
 
 @dataclass
 class WeeklyOutputs:
+    """What one run of the weekly job produced, and the folder holding it."""
     metrics: DataFrame
     forecast: DataFrame
     importances: DataFrame
@@ -167,14 +174,17 @@ def weekly_forecast(spark: SparkSession, root: str, as_of: DateLike = "2024-07-0
 
 
 def weekly_forecast_report(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """The seven-day forecast as report text."""
     return reports.weekly_forecast_report(weekly_forecast(spark, root, as_of))
 
 
 def feature_importances(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """Impurity importances of the weekly forests."""
     return run_weekly(spark, root, as_of).importances
 
 
 def top_features(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """The three most important features of each weekly forest."""
     return fc.top_features(feature_importances(spark, root, as_of))
 
 
@@ -208,6 +218,7 @@ def model_roundtrip(
 
 
 def mondays(first: DateLike, last: DateLike) -> list[_dt.date]:
+    """The Mondays from ``first`` to ``last``, a week apart."""
     a, b = as_of_date(first), as_of_date(last)
     return [a + _dt.timedelta(days=7 * i) for i in range((b - a).days // 7 + 1)]
 

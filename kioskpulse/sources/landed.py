@@ -20,6 +20,7 @@ from kioskpulse import schemas
 DateLike = _dt.date | str | None
 
 def as_date(d: DateLike) -> _dt.date | None:
+    """A date from a date, ISO text or None."""
     if d is None or isinstance(d, _dt.date):
         return d
     return _dt.date.fromisoformat(d)

@@ -30,6 +30,7 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite", partitio
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON Lines under a declared schema, failing on malformed records."""
     return spark.read.schema(schema).options(**JSON_OPTIONS).option("mode", "FAILFAST").json(path)
 
 

@@ -98,6 +98,7 @@ SUMMARY_PARTIAL = T.StructType(
 
 
 def bucket_of(key: Column) -> Column:
+    """The hash bucket (0 to BUCKETS - 1) of a key."""
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
