@@ -107,9 +107,15 @@ class Forecasters:
     training_rows: int
 
 
-def fit_week(metrics_rows: DataFrame) -> Forecasters:
-    """Impute and fit the five forests on one week's metrics (one row per day)."""
-    train = cut_lineage(fc.impute_mean(fc.feature_matrix(metrics_rows)))
+def fit_week(metrics_rows: DataFrame, materialize: bool = True) -> Forecasters:
+    """Impute and fit the five forests on one week's metrics (one row per day).
+
+    The training rows are read by several jobs, so they are materialised
+    first unless ``metrics_rows`` already reads a materialised table.
+    """
+    train = fc.impute_mean(fc.feature_matrix(metrics_rows))
+    if materialize:
+        train = cut_lineage(train)
     model = fc.train_forecasters(train)
     return Forecasters(model, fc.target_ranges(train), train.count())
 
@@ -268,7 +274,7 @@ def weekly_forecast_backfill(
     all_metrics = cut_lineage(backfill_metrics(Landed(spark, root), weeks))
 
     def one_week(week: _dt.date) -> None:
-        fitted = fit_week(all_metrics.where(F.col("as_of") == F.lit(week)).drop("as_of"))
+        fitted = fit_week(all_metrics.where(F.col("as_of") == F.lit(week)).drop("as_of"), materialize=False)
         save_forecasters(spark, fitted, f"{out}/models/as_of={week.isoformat()}")
         pred = fc.forecast(fitted.model, fc.future_features(spark, week, HORIZON_DAYS), fitted.ranges)
         pred.withColumn("as_of", F.lit(week)).write.mode("overwrite").parquet(
