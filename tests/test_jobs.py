@@ -156,3 +156,30 @@ def test_forecast_accuracy_scores_every_week(spark, small_dir):
     rows = acc.collect()
     assert {r["as_of"] for r in rows} == {dt.date(2024, 6, 24), dt.date(2024, 7, 1)}
     assert all(0 < r["days"] <= 7 and 0 <= r["mae"] <= r["rmse"] + 1e-9 for r in rows)
+
+
+def test_forecast_backfill_laws(spark, small_dir):
+    weeks = [dt.date(2024, 6, 24), dt.date(2024, 7, 1)]
+    pred = weekly.weekly_forecast_backfill(spark, small_dir, weeks[0], weeks[-1], fresh()).collect()
+    history = weekly.backfill_metrics(Landed(spark, small_dir), weeks)
+    for week in weeks:
+        rows = sorted((r for r in pred if r["as_of"] == week), key=lambda r: r["date"])
+        assert [r["date"] for r in rows] == [week + dt.timedelta(days=i) for i in range(7)]
+        train = history.where(F.col("as_of") == week)
+        for t in schemas.TARGETS:
+            lo, hi = train.agg(F.min(t), F.max(t)).first()
+            if lo is None:
+                continue
+            assert all(lo - 1e-6 <= r[f"predicted_{t}"] <= hi + 1e-6 for r in rows)
+
+
+def test_top_features_dominate_the_rest(spark):
+    from kioskpulse.operators import forecast as fc
+
+    # Made-up importances with a tie at the cut-off.
+    imp = spark.createDataFrame(
+        [("a", f"f{i}", i, v) for i, v in enumerate([0.1, 0.3, 0.3, 0.05, 0.25], start=1)],
+        "target string, feature string, position int, importance double",
+    )
+    top = fc.top_features(imp).orderBy("rank").collect()
+    assert [(r["rank"], r["feature"]) for r in top] == [(1, "f2"), (2, "f3"), (3, "f5")]
