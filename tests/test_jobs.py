@@ -183,3 +183,19 @@ def test_top_features_dominate_the_rest(spark):
     )
     top = fc.top_features(imp).orderBy("rank").collect()
     assert [(r["rank"], r["feature"]) for r in top] == [(1, "f2"), (2, "f3"), (3, "f5")]
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
+    from kioskpulse.plans import summaries
+
+    def run():
+        return spark_rows(summaries.daily_summary(spark, small_dir)), spark_rows(daily.daily_report(spark, small_dir))
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(other[0], utc[0], "summary")
+    assert_same_rows(other[1], utc[1], "report")
