@@ -73,7 +73,7 @@ ROLLUP = T.StructType(
 )
 
 SILVER = T.StructType([*schemas.SESSION_TABLE.fields, T.StructField("live", T.BooleanType()),
-                       T.StructField("dt", T.DateType())])
+                       T.StructField("bucket", T.IntegerType()), T.StructField("dt", T.DateType())])
 
 SUMMARY_PARTIAL = T.StructType(
     [
@@ -275,9 +275,11 @@ class IncrementalJob:
 
     def days_with_keys(self, keys: DataFrame) -> set[_dt.date]:
         """Landing days of stored session rows whose key is among ``keys``."""
-        silver = _read(self.spark, self.layout.table("session_table"), SILVER).where(F.col("live"))
-        hits = silver.select("session_id", "dt").join(keys.select("session_id"), "session_id", "left_semi")
-        return _days(hits)
+        buckets = sorted(r[0] for r in keys.select("bucket").distinct().collect())
+        silver = _read(self.spark, self.layout.table("session_table"), SILVER)
+        # Session rows are stored sorted by key bucket, so this filter skips row groups.
+        candidates = silver.where(F.col("live") & F.col("bucket").isin(buckets)).select("session_id", "dt")
+        return _days(candidates.join(keys.select("session_id"), "session_id", "left_semi"))
 
     def update_sessions(self, landed: Landed, days: set[_dt.date]) -> None:
         """Recompute and rewrite the session rows of ``days``."""
@@ -291,9 +293,12 @@ class IncrementalJob:
         needed = rollup.join(codes, ["bucket", "session_id"], "left_semi").drop("live", "bucket")
         rows = ops.shape_sessions(paid, needed, carry=["dt"])
         tombstones = spark.createDataFrame(
-            [tuple([None] * len(schemas.SESSION_COLUMNS)) + (False, d) for d in sorted(days)], SILVER
+            [tuple([None] * len(schemas.SESSION_COLUMNS)) + (False, 0, d) for d in sorted(days)], SILVER
+        )
+        live = rows.select(
+            *schemas.SESSION_COLUMNS, F.lit(True).alias("live"), bucket_of(F.col("session_id")).alias("bucket"), "dt"
         )
-        out = rows.select(*schemas.SESSION_COLUMNS, F.lit(True).alias("live"), "dt").unionByName(tombstones)
+        out = live.unionByName(tombstones).repartition("dt").sortWithinPartitions("bucket")
         _overwrite(out, self.layout.table("session_table"), "dt")
 
     def session_table(self) -> DataFrame:
