@@ -8,7 +8,6 @@ local session with no such setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,11 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/kioskpulse/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/kioskpulse/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df):
