@@ -1,8 +1,8 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
 Both models share one backoff distribution, taken from how many different words
-an expression follows in either class, so a word that is rare in one class is
-not mistaken for evidence. A document's score is the difference of the two
+an expression follows in either class, so an expression that is rare in one
+class is not mistaken for evidence. A document's score is the difference of the two
 log-likelihoods per word, mapped to a probability on labelled documents that
 the models have not counted.
 """
@@ -30,13 +30,10 @@ DISCOUNT = 0.75
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios (toxic over ordinary) of words and word pairs, and the mapping to a probability."""
+    """Log-likelihood ratio (toxic over ordinary) of each word, and the mapping to a probability."""
 
     index: dict[str, int]
-    word_ratio: np.ndarray  # by word; the last entry stands for unknown words
-    backoff_ratio: np.ndarray  # of leaving the pairs that begin with a word
-    pair_keys: np.ndarray  # first word * (words + 1) + second word, ascending
-    pair_ratio: np.ndarray
+    ratios: np.ndarray  # by word; the last entry stands for all others
     bias: float = 0.0
     slope: float = 1.0
 
@@ -45,60 +42,57 @@ class ToxicityModel:
         words = WORD.findall((text or "").lower())
         if not words:
             return 0.0
-        unknown = len(self.index)
-        ids = np.fromiter(map(self.index.get, words, itertools.repeat(unknown)), dtype=np.int64, count=len(words))
-        ratios = self.word_ratio[ids]
-        if len(ids) > 1 and len(self.pair_keys):
-            keys = ids[:-1] * (unknown + 1) + ids[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            ratios[1:] = np.where(self.pair_keys[at] == keys, self.pair_ratio[at], self.backoff_ratio[ids[:-1]] + ratios[1:])
-        return float(ratios.mean())
+        places = map(self.index.get, words, itertools.repeat(len(self.index)))
+        return float(self.ratios[np.fromiter(places, dtype=np.int64, count=len(words))].mean())
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.bias + self.slope * evidence, -30, 30)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each class a word or pair occurs, for a few hundred texts at a time."""
+    """Occurrences of each word by class, and the texts it is in."""
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            counts: tuple[Counter, Counter] = (Counter(), Counter())
-            part = batch.slice(start, 500)
-            for text, toxic in zip(part.column("body").to_pylist(), part.column("toxic").to_pylist()):
+        for toxic in (0, 1):
+            uses, texts = Counter(), Counter()
+            for text, own in zip(batch.column("body").to_pylist(), batch.column("toxic").to_pylist()):
+                if own == toxic:
+                    words = WORD.findall(text.lower())
+                    uses.update(words)
+                    texts.update(set(words))
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array(list(uses), pa.string()), "toxic": pa.array([toxic] * len(uses), pa.int32()),
+                "uses": pa.array(list(uses.values()), pa.int64()), "texts": pa.array([texts[w] for w in uses], pa.int64())})
+
+
+def _contexts(vocabulary: set[str]):
+    """The distinct words that each word of the vocabulary follows, batch by batch."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: set[tuple[str, str]] = set()
+            for text in batch.column("body").to_pylist():
                 words = WORD.findall(text.lower())
-                counts[toxic].update(set(words))
-                counts[toxic].update({f"{a} {b}" for a, b in zip(words, words[1:])})
-            for toxic, found in enumerate(counts):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64()),
-                     pa.array([toxic] * len(found), pa.int32())], ["expression", "n", "toxic"])
-
-
-def _probabilities(counts: np.ndarray, total: np.ndarray | float, kinds: np.ndarray | float, lower: np.ndarray) -> np.ndarray:
-    """Interpolated Kneser-Ney: the discounted share, and the discounts' mass spread by the lower order."""
-    share = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)
-    return np.where(total > 0, share + DISCOUNT * kinds / np.maximum(total, 1) * lower, lower)
-
-
-def build_model(words: pd.DataFrame, pairs: pd.DataFrame) -> ToxicityModel:
-    """words: word, ordinary, toxic, contexts; pairs: first, second, ordinary, toxic."""
-    index = {w: i for i, w in enumerate(words["word"])}
-    shared = (words["contexts"].to_numpy(float) + 1) / (words["contexts"].sum() + len(words) + 1)
-    pairs = pairs[pairs["first"].isin(index) & pairs["second"].isin(index)]
-    first, second = (pairs[c].map(index).to_numpy(np.int64) for c in ("first", "second"))
+                found.update((b, a) for a, b in zip(words, words[1:]) if b in vocabulary)
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array([w for w, _ in found], pa.string()), "before": pa.array([a for _, a in found], pa.string())})
+
+    return pairs
+
+
+def build_model(words: pd.DataFrame) -> ToxicityModel:
+    """Two interpolated Kneser-Ney models over one vocabulary.
+
+    words: word, ordinary, toxic (uses in either class) and contexts (different
+    words before it in both). The discounts' mass of either class goes to the
+    words in proportion to their contexts.
+    """
+    shared = (words["contexts"].to_numpy(float) + 1) / (words["contexts"].sum() + len(words))
     logs = []
     for kind in ("toxic", "ordinary"):
-        counts, pair_counts = words[kind].to_numpy(float), pairs[kind].to_numpy(float)
-        single = _probabilities(counts, counts.sum(), (counts > 0).sum(), shared)
-        total = np.bincount(first, weights=pair_counts, minlength=len(index))
-        kinds = np.bincount(first, weights=pair_counts > 0, minlength=len(index))
-        double = _probabilities(pair_counts, total[first], kinds[first], single[second])
-        left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
-        logs.append([np.log(single), np.log(left), np.log(double)])
-    single, left, double = (a - b for a, b in zip(*logs))
-    keys = first * (len(index) + 1) + second
-    order = np.argsort(keys)
-    return ToxicityModel(index, np.append(single, 0.0), np.append(left, 0.0), keys[order], double[order])
+        uses = words[kind].to_numpy(float)
+        left = DISCOUNT * max(1, (uses > 0).sum())
+        logs.append(np.log((np.maximum(uses - DISCOUNT, 0) + left * shared) / max(1.0, uses.sum())))
+    return ToxicityModel({w: i for i, w in enumerate(words["word"])}, np.append(logs[0] - logs[1], 0.0))
 
 
 def calibrate(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> None:
@@ -116,14 +110,15 @@ def calibrate(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) ->
     model.bias, model.slope = float(w[0]), float(w[1] / scale)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, least_docs: int = 3,
-                 vocabulary: int = 100_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, least_share: float = 0.06,
+                 least_texts: int = 5) -> ToxicityModel:
     """Learn from labelled documents that are not held out.
 
-    The models count at most ``per_class`` texts of either label and keep the
-    ``vocabulary`` most frequent words and as many pairs, found in at least
-    ``least_docs`` texts; a fifth of the labelled documents, up to ``per_class``,
-    only sets the mapping to probabilities. Choices follow a hash of the id.
+    The models count at most ``per_class`` texts of either label; a word enters
+    their vocabulary when ``least_share`` of the texts of a class, and at least
+    ``least_texts``, hold it: the length of texts bounds the vocabulary. A
+    fifth of the labelled documents, up to ``per_class``, only sets the mapping
+    to probabilities. Texts are chosen by a hash of their id.
     """
     known = (
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null and toxic in (0, 1)")
@@ -135,23 +130,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, lea
     sample = F.broadcast(chosen[0].union(chosen[1]).union(chosen[2]))  # at most 3 * per_class ids
     texts = written(
         docs.select("doc_id", docs["text"].alias("body")).filter("body is not null").join(sample, "doc_id"), "labelled_texts")
-    counts = written(
-        texts.filter("not calibrates").select("body", "toxic").repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(_count, "expression string, n long, toxic int").groupBy("expression")
-        .agg(F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("ordinary"),
-             F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic")),
-        "expressions",
+    counted = texts.filter("not calibrates").select("body", "toxic")
+    sizes = {r["toxic"]: r["count"] for r in counted.groupBy("toxic").count().collect()}
+
+    def of_class(toxic: int, column: str) -> Column:
+        return F.sum(F.when(F.col("toxic") == toxic, F.col(column)).otherwise(0))
+
+    common = [of_class(toxic, "texts") >= max(least_texts, least_share * size) for toxic, size in sizes.items()]
+    words = (
+        counted.mapInArrow(_count, "word string, toxic int, uses long, texts long").groupBy("word")
+        .agg(of_class(0, "uses").alias("ordinary"), of_class(1, "uses").alias("toxic"),
+             F.array_contains(F.array(F.lit(False), *common), True).alias("common"))
+        .filter("common").orderBy("word").toPandas()
+    )
+    contexts = (
+        counted.mapInArrow(_contexts(set(words["word"])), "word string, before string").distinct()
+        .groupBy("word").count().toPandas().set_index("word")["count"]
     )
-    is_pair = F.contains("expression", F.lit(" "))
-    first, second = (F.split_part("expression", F.lit(" "), F.lit(n)) for n in (1, 2))
-    frequent = counts.filter(F.col("ordinary") + F.col("toxic") >= least_docs)
-    most = (F.desc(F.col("ordinary") + F.col("toxic")), "expression")
-    words = frequent.filter(~is_pair).orderBy(*most).limit(vocabulary).withColumnRenamed("expression", "word")
-    contexts = counts.filter(is_pair).groupBy(second.alias("word")).agg(F.count("*").alias("contexts"))
-    words = words.join(contexts, "word", "left").fillna(0, ["contexts"]).orderBy("word").toPandas()
-    pairs = frequent.filter(is_pair).orderBy(*most).limit(vocabulary).select(
-        first.alias("first"), second.alias("second"), "ordinary", "toxic").toPandas()
-    model = build_model(words, pairs)
+    words["contexts"] = words["word"].map(contexts).fillna(0)
+    model = build_model(words)
     check = texts.filter("calibrates").select("toxic", evidence_column(F.col("body"), model).alias("evidence")).toPandas()
     calibrate(model, check["evidence"].to_numpy(float), check["toxic"].to_numpy(float))
     return model
@@ -165,11 +162,11 @@ def evidence_column(text: Column, model: ToxicityModel) -> Column:
     return evidence(text)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, **settings: int) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, **settings: float) -> DataFrame:
     """One row per document row: doc_id, held_out, score (0 to 1), predicted (1 from 0.5 on).
 
     Null and empty texts get the score of no evidence either way. Without any
-    label the score is 0.5 throughout.
+    usable label the score is 0.5 throughout.
     """
     model = fit_toxicity(docs, labels, **settings)
 
