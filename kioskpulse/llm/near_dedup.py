@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,19 +127,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that label, which shortens chains; it ends when nothing changes.
     """
     both = written(edges.union(edges.select("b", "a")).distinct().toDF("node", "other"), "edges")
-    labels = written(both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")), "labels")
-    before = None
+    labels, total, before = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")), None, None
     while True:
-        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if total == before:
+        seen = Observation()
+        labels = written(labels.observe(seen, F.sum(F.col("label").cast("decimal(38,0)")).alias("total")), "labels")
+        total, before = seen.get["total"], total
+        if total == before:  # labels only ever fall
             return labels
-        before = total
         near = both.join(labels.withColumnRenamed("node", "other"), "other").select("node", "label")
         least = near.union(labels).groupBy("node").agg(F.min("label").alias("near"))
-        least = written(least, "near")
-        jump = labels.select(F.col("node").alias("near"), "label")
-        labels = written(
-            least.join(jump, "near").select("node", F.least("near", "label").alias("label")), "labels")
+        labels = least.join(labels.withColumnRenamed("node", "near"), "near").select("node", F.least("near", "label").alias("label"))
 
 
 def _linked(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -161,7 +158,6 @@ def link_classes(members: DataFrame, bags: DataFrame, threshold: float = THRESHO
     for turn in range(most_rounds + 1):
         state = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn(
             "label", F.coalesce("label", "node"))
-        state = written(state, "state")
         per_class = state.groupBy("bucket", "label").agg(
             F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
         opened = written(
