@@ -29,7 +29,12 @@ def json_string_list(urls: Column | str) -> Column:
     element is written ``null``. A null list is written ``[]``.
     """
     items = F.coalesce(_col(urls), F.array().cast("array<string>"))
-    encoded = F.transform(items, lambda x: F.regexp_extract(F.to_json(F.array(x)), r"^\[(.*)\]$", 1))
+
+    def encode(x: Column) -> Column:
+        one = F.to_json(F.array(x))
+        return one.substr(F.lit(2), F.length(one) - 2)  # without the brackets
+
+    encoded = F.transform(items, encode)
     return F.concat(F.lit("["), F.array_join(encoded, ", "), F.lit("]"))
 
 

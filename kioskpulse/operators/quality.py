@@ -24,7 +24,7 @@ def asset_page_quarantine(pages: DataFrame) -> DataFrame:
         .when(F.col("raw_body").isNotNull(), F.lit("malformed"))
         .otherwise(F.lit("missing_resources"))
     )
-    return pages.where(~good_page()).select(
+    return pages.where(~good_page("asset_id")).select(
         "page_id", "run_id", "dt", "status", reason.alias("reason"), F.col("error.message").alias("message")
     )
 
@@ -37,7 +37,7 @@ def run_completeness(runs: DataFrame, pages: DataFrame, sessions: DataFrame) ->
     input is aggregated per run before the joins, so the joins carry one row
     per run (or per cursor) rather than one per record.
     """
-    good = good_page()
+    good = good_page("asset_id")  # one leaf of the listing tells whether it is there
     page_counts = pages.groupBy("run_id").agg(
         F.count_if(good).alias("good_pages"), F.count_if(~good).alias("bad_pages")
     )
@@ -187,16 +187,6 @@ def quantiles_of_sorted(ordered: DataFrame, n_columns: int, probabilities: list[
     return out
 
 
-def exact_quantiles(
-    df: DataFrame, columns: list[str], probabilities: list[float]
-) -> dict[str, list[float | None]]:
-    """Exact quantiles per column, without gathering any column's values in one task."""
-    if not columns:
-        return {}
-    qs = quantiles_of_sorted(sorted_values(df, columns), len(columns), probabilities)
-    return dict(zip(columns, qs))
-
-
 def profile_describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles per column.
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +60,7 @@ def run_daily(
     out = out or work_dir(spark, "daily")
     landed = Landed(spark, root)
     bad_pages = quality.asset_page_quarantine(landed.current_pages(d, d))
-    bad_pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(
-        f"{out}/asset_page_quarantine"
-    )
+    warehouse.replace_day(bad_pages, f"{out}/asset_page_quarantine", d)
     # The day's rows feed three outputs; materialise them once in the shared checkpoint folder.
     rows = cut_lineage(build_session_table(landed, d, d, "skip"))
     warehouse.load_day(rows, f"{out}/session_table", d, mode, fmt)
@@ -138,19 +136,22 @@ def session_table_replace_day(
 
 
 def session_table_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the rows of every finished run into a table keyed by document id.
+    """Merge the rows of every finished run into the table kept in ``out``, keyed by document id.
 
-    The merge is keyed by ``id``; the copy fetched last wins, so re-extracts
-    update rows instead of duplicating them, and runs that stopped early are
-    never merged. All runs are merged in one pass: taking the latest copy per
-    id is the same whatever the order the runs are applied in.
+    The copy fetched last wins, so re-extracts update rows instead of
+    duplicating them, and runs that stopped early are never merged. Documents
+    stored by earlier loads stay. Every merge writes a new version of the table
+    and then records it, so a load that stops midway leaves the table as it was.
     """
     out = out or work_dir(spark, "upsert")
-    landed = Landed(spark, root)
-    incoming = _finished_run_rows(landed)
-    merged = warehouse.merge_by_id(None, incoming)
-    merged.write.mode("overwrite").parquet(f"{out}/session_table")
-    return spark.read.parquet(f"{out}/session_table").select(*schemas.SESSION_COLUMNS)
+    versions = f"{out}/_versions"
+    last = warehouse.read_or_empty(spark, versions, "version int", "json").agg(F.max("version")).first()[0] or 0
+    existing = spark.read.parquet(f"{out}/session_table/version={last}") if last else None
+    merged = warehouse.merge_by_id(existing, _finished_run_rows(Landed(spark, root)))
+    table = f"{out}/session_table/version={last + 1}"
+    merged.write.mode("overwrite").parquet(table)
+    spark.createDataFrame([(last + 1,)], "version int").coalesce(1).write.mode("append").json(versions)
+    return spark.read.parquet(table).select(*schemas.SESSION_COLUMNS)
 
 
 def _finished_run_rows(landed: Landed) -> DataFrame:
@@ -170,11 +171,7 @@ def _finished_run_rows(landed: Landed) -> DataFrame:
 
 def completed_days(spark: SparkSession, progress: str) -> set[_dt.date]:
     """Days recorded as loaded in the progress ledger (one small row per day)."""
-    try:
-        rows = spark.read.schema("dt date").json(progress).select("dt").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r["dt"] for r in rows}
+    return {r["dt"] for r in warehouse.read_or_empty(spark, progress, "dt date", "json").distinct().collect()}
 
 
 def landed_days(landed: Landed) -> tuple[_dt.date, _dt.date]:
@@ -189,38 +186,33 @@ def run_backfill(
     out: str,
     d1: DateLike = None,
     d2: DateLike = None,
-    days_per_job: int = 7,
+    days_at_once: int = 4,
     on_day_done: Callable[[_dt.date], None] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Load every day from D1 to D2 into ``out`` exactly once, resuming after a stop.
+    """Run the daily job for every day from D1 to D2 into ``out`` exactly once, resuming after a stop.
 
-    Days are loaded in order, ``days_per_job`` at a time in one Spark job that
-    replaces exactly those days' partitions, then recorded durably in a
-    progress ledger beside the table. A restart skips recorded days; a day
-    whose load was interrupted is rewritten, never appended twice.
+    A few days run at a time; each is recorded in a progress ledger as soon as
+    all its outputs are written. A restart skips recorded days and replaces
+    whatever an interrupted day had written.
     """
-    landed = Landed(spark, root)
     first, last = as_date(d1), as_date(d2)
     if first is None or last is None:
-        lo, hi = landed_days(landed)
+        lo, hi = landed_days(Landed(spark, root))
         first, last = first or lo, last or hi
-    table, progress = f"{out}/session_table", f"{out}/_progress"
+    progress = f"{out}/_progress"
     done = completed_days(spark, progress)
-    todo = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    todo = [d for d in todo if d not in done]
-    for start in range(0, len(todo), max(1, days_per_job)):
-        chunk = todo[start : start + max(1, days_per_job)]
-        paid = ops.filter_paid_results(landed.sessions(chunk[0], chunk[-1])).where(F.col("dt").isin(chunk))
-        assets = landed.assets(chunk[0], chunk[-1], fields=ops.ROLLUP_FIELDS)
-        rows = ops.session_table(paid, assets, "skip", ["dt"])
-        warehouse.load_day(rows, table, None, "replace", fmt)
-        ledger = spark.createDataFrame([(d,) for d in chunk], "dt date")
-        ledger.coalesce(1).write.mode("append").json(progress)
-        for d in chunk:
-            if on_day_done is not None:
-                on_day_done(d)
-    return warehouse.read_table(spark, table, fmt)
+    todo = [d for i in range((last - first).days + 1) if (d := first + _dt.timedelta(days=i)) not in done]
+    with ThreadPoolExecutor(days_at_once) as pool:
+        for start in range(0, len(todo), days_at_once):
+            running = {pool.submit(run_daily, spark, root, d, out, "replace", fmt): d for d in todo[start : start + days_at_once]}
+            for ended in as_completed(running):
+                ended.result()
+                d = running[ended]
+                spark.createDataFrame([(d,)], "dt date").coalesce(1).write.mode("append").json(progress)
+                if on_day_done is not None:
+                    on_day_done(d)
+    return warehouse.read_table(spark, f"{out}/session_table", fmt)
 
 
 def daily_backfill_restart(

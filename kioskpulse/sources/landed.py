@@ -59,20 +59,12 @@ class Landed:
     spark: SparkSession
     root: str
     paths: dict[str, str] | None = None
-    recursive: bool = False
 
     def _read(self, name: str, schema) -> DataFrame:
-        """Read one table; ``paths`` may point a table at any folder of Parquet files.
-
-        With ``recursive`` every file below the folder is read (sub-folders
-        are not treated as partitions).
-        """
+        """Read one table; ``paths`` may point a table at any folder of Parquet files."""
         path = (self.paths or {}).get(name) or f"{self.root.rstrip('/')}/{name}.parquet"
-        reader = self.spark.read.schema(schema)
-        if self.recursive and name != "extract_runs":
-            reader = reader.option("recursiveFileLookup", "true")
         # Folder layouts may add partition columns of their own; keep the declared ones.
-        return reader.parquet(path).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def session_docs(self) -> DataFrame:
         return self._read("session_docs", schemas.SESSION_DOCS)
@@ -85,17 +77,6 @@ class Landed:
 
     # -- runs ---------------------------------------------------------------
 
-    def _runs_join_side(self, runs: DataFrame) -> DataFrame:
-        """The current-run side of a join, left to the planner's size check.
-
-        It holds one row per landing day, so Spark's estimate (from the
-        extract_runs files) stays under ``spark.sql.autoBroadcastJoinThreshold``
-        and the join is planned as a broadcast hash join; should the table
-        ever outgrow that threshold, the planner falls back to a shuffle join
-        instead of broadcasting an oversized table.
-        """
-        return runs
-
     def current_runs(self, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
         """One row per run day in range: the latest-started finished run (``run_id``, ``dt``)."""
         runs = self.extract_runs().where(F.col("finished_at").isNotNull() & day_range("run_day", d1, d2))
@@ -114,7 +95,7 @@ class Landed:
 
     def sessions(self, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
         """Session rows of days D1 to D2, each day taken from its current run only."""
-        current = self._runs_join_side(self.current_runs(d1, d2))
+        current = self.current_runs(d1, d2)
         docs = self.scan_sessions(d1, d2)
         return docs.join(current, ["run_id", "dt"], "left_semi").select(*docs.columns)
 
@@ -122,7 +103,7 @@ class Landed:
 
     def current_pages(self, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
         """All asset pages (good and bad) of the current runs of days D1 to D2."""
-        current = self._runs_join_side(self.current_runs(d1, d2))
+        current = self.current_runs(d1, d2)
         pages = self.asset_pages().where(day_range("dt", d1, d2))
         return pages.join(current, ["run_id", "dt"], "left_semi").select(*pages.columns)
 
@@ -143,7 +124,10 @@ class Landed:
         """
         wanted = list(fields) if fields is not None else list(schemas.ASSET_FIELDS)
         pages = self.asset_pages().where(day_range("dt", d1, d2))
+        current = self.current_runs(d1, d2)
         if strict:
+            # Only pages of current runs can fail the read.
+            pages = pages.join(current, ["run_id", "dt"], "left_semi")
             ok = good_page(wanted[0])
             bad = F.raise_error(F.concat(F.lit("bad asset page in range: page_id="), F.col("page_id").cast("string")))
             listing = [F.when(ok, F.col(f"resources.{f}")).otherwise(bad).alias(f) for f in wanted]
@@ -152,8 +136,8 @@ class Landed:
             listing = [F.col(f"resources.{f}").alias(f) for f in wanted]
         # Project the wanted leaves before the run join so the scan reads only them.
         pages = pages.select("page_id", "run_id", "dt", *listing)
-        current = self._runs_join_side(self.current_runs(d1, d2))
-        pages = pages.join(current, ["run_id", "dt"], "left_semi")
+        if not strict:
+            pages = pages.join(current, ["run_id", "dt"], "left_semi")
         zipped = F.arrays_zip(*[F.col(f) for f in wanted])
         records = pages.select("page_id", "dt", F.posexplode(zipped).alias("position", "r"))
         return records.select(

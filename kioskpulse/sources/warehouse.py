@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kioskpulse import schemas
 
@@ -24,12 +25,16 @@ def load_day(df: DataFrame, path: str, day: _dt.date | None = None, mode: str =
 
     ``day`` tags every row with the loaded day; without it the rows must
     already carry ``dt`` (several days in one write). ``mode='replace'``
-    overwrites only the partitions present in the written rows.
+    overwrites the named day, also when it has no rows any more; without
+    ``day``, the partitions present in the written rows.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     rows = df.withColumn("dt", F.lit(day)) if day is not None else df
     rows = rows.select(*schemas.WAREHOUSE_TABLE.fieldNames()).to(schemas.WAREHOUSE_TABLE)
+    if mode == "replace" and day is not None:
+        replace_day(rows, path, day, fmt)
+        return
     writer = rows.write.format(fmt).partitionBy("dt")
     if mode == "append":
         writer.mode("append").save(path)
@@ -37,12 +42,24 @@ def load_day(df: DataFrame, path: str, day: _dt.date | None = None, mode: str =
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
+def replace_day(rows: DataFrame, path: str, day: _dt.date, fmt: str = "parquet") -> None:
+    """Overwrite one day's partition of a ``dt``-partitioned table; without rows it becomes empty."""
+    rows.drop("dt").write.mode("overwrite").format(fmt).save(f"{path}/dt={day.isoformat()}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """The rows at a path, or none if nothing has been written there yet."""
+    try:
+        return spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The table's rows with the fixed schema; an absent table reads as empty."""
-    try:
-        return spark.read.format(fmt).schema(schemas.WAREHOUSE_TABLE).load(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.WAREHOUSE_TABLE)
+    return read_or_empty(spark, path, schemas.WAREHOUSE_TABLE, fmt)
 
 
 # Keyed table: the session table plus the fetch time of the copy each row came from.

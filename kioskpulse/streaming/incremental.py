@@ -32,7 +32,6 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +41,7 @@ from kioskpulse.functions import session_key, utc_date
 from kioskpulse.operators import sessions as ops
 from kioskpulse.operators.metrics import DURATION_DECIMAL
 from kioskpulse.sources.landed import Landed
+from kioskpulse.sources.warehouse import read_or_empty
 
 BUCKETS = 64
 
@@ -127,13 +127,6 @@ class Layout:
         return f"{self.out}/{name}"
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
@@ -143,10 +136,6 @@ def _days(df: DataFrame) -> set[_dt.date]:
     return {r[0] for r in df.select("dt").distinct().collect() if r[0] is not None}
 
 
-def _day_rows(spark: SparkSession, days: set[_dt.date]) -> DataFrame:
-    return spark.createDataFrame([(d,) for d in sorted(days)], "dt date")
-
-
 class IncrementalJob:
     """Keeps the rollup, session table and daily summary current as files land."""
 
@@ -178,6 +167,7 @@ class IncrementalJob:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        self.refresh(set())  # a run may have finished since its files were read
 
     # -- one micro-batch ----------------------------------------------------------------
 
@@ -199,31 +189,40 @@ class IncrementalJob:
         new_days = _days(docs) | _days(pages)
         batch.unpersist()
 
-        landed = self.landed()
+        self.refresh(new_days)
+
+    def refresh(self, new_days: set[_dt.date]) -> None:
+        """Bring all outputs in line with the bronze rows of ``new_days`` and with changed current runs.
+
+        The state table is written last and counts the refreshes that ended. An
+        interrupted refresh leaves its touched keys under the same number, where
+        the next one finds them.
+        """
+        spark, landed = self.spark, self.landed()
         current = {r["dt"]: r["run_id"] for r in landed.current_runs().collect()}
         state = self.layout.table("state/current_runs")
-        previous = {r["dt"]: r["run_id"] for r in _read(spark, state, T.StructType.fromDDL("dt date, run_id bigint")).collect()}
-        changed = {d for d in set(current) | set(previous) if current.get(d) != previous.get(d)}
-        days = new_days | changed
-        if days:
-            touched_keys = self.update_rollup(landed, days, batch_id)
-            session_days = days | self.days_with_keys(touched_keys)
-            self.update_sessions(landed, session_days)
-            self.update_summary(session_days)
-        spark.createDataFrame(sorted(current.items()), "dt date, run_id bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(state)
+        stored = read_or_empty(spark, state, "dt date, run_id bigint, refresh bigint").collect()
+        previous, number = {r["dt"]: r["run_id"] for r in stored}, max((r["refresh"] for r in stored), default=0)
+        days = new_days | {d for d in set(current) | set(previous) if current.get(d) != previous.get(d)}
+        if not days:
+            return
+        touched_keys = self.update_rollup(landed, days, number)
+        session_days = days | self.days_with_keys(touched_keys)
+        self.update_sessions(landed, session_days)
+        self.update_summary(session_days)
+        rows = [(d, r, number + 1) for d, r in sorted(current.items())]
+        spark.createDataFrame(rows, "dt date, run_id bigint, refresh bigint").coalesce(1).write.mode("overwrite").parquet(state)
 
     # -- rollup -----------------------------------------------------------------------
 
-    def update_rollup(self, landed: Landed, days: set[_dt.date], batch_id: int) -> DataFrame:
+    def update_rollup(self, landed: Landed, days: set[_dt.date], refresh: int) -> DataFrame:
         """Rewrite the partial rollups of ``days`` and the rollup buckets they touch.
 
         Returns the keys whose statistics may have changed.
         """
         spark = self.spark
         partial_path = self.layout.table("rollup_partials")
-        old = _read(spark, partial_path, ROLLUP_PARTIAL).where(F.col("dt").isin(sorted(days)) & F.col("live"))
+        old = read_or_empty(spark, partial_path, ROLLUP_PARTIAL).where(F.col("dt").isin(sorted(days)) & F.col("live"))
         first, last = min(days), max(days)
         assets = landed.assets(first, last, fields=ops.ROLLUP_FIELDS).where(F.col("dt").isin(sorted(days)))
         keyed = assets.select("dt", session_key("public_id").alias("session_id"), "bytes", "pixels").where(
@@ -240,14 +239,15 @@ class IncrementalJob:
             F.lit(True).alias("live"), bucket_of(F.col("session_id")).alias("bucket"), "dt",
         )
         touched = old.select("session_id", "bucket").unionByName(fresh.select("session_id", "bucket")).distinct()
-        # The touched keys come partly from partials about to be overwritten: write them down first.
-        touched_path = self.layout.table(f"state/touched_keys/batch={batch_id}")
-        touched.write.mode("overwrite").parquet(touched_path)
-        touched = spark.read.schema("session_id string, bucket int").parquet(touched_path)
+        # The touched keys come partly from partials about to be overwritten: write them down first,
+        # beside those of an interrupted attempt.
+        touched_path = self.layout.table(f"state/touched_keys/refresh={refresh}")
+        touched.write.mode("append").parquet(touched_path)
+        touched = spark.read.schema("session_id string, bucket int").parquet(touched_path).distinct()
         buckets = sorted(r[0] for r in touched.select("bucket").distinct().collect())
         tombstones = spark.createDataFrame([(None, 0, 0, 0, 0, 0, False, 0, d) for d in sorted(days)], ROLLUP_PARTIAL)
-        # One folder per landing day; rows sorted by bucket so a bucket filter skips row groups.
-        rows = fresh.unionByName(tombstones).repartition("dt").sortWithinPartitions("bucket", "session_id")
+        # One folder per landing day, a large day split over several tasks; sorted so a bucket filter skips row groups.
+        rows = fresh.unionByName(tombstones).hint("rebalance", "dt").sortWithinPartitions("bucket", "session_id")
         _overwrite(rows, partial_path, "dt")
         if buckets:
             self.rewrite_rollup_buckets(buckets)
@@ -255,7 +255,7 @@ class IncrementalJob:
 
     def rewrite_rollup_buckets(self, buckets: list[int]) -> None:
         spark = self.spark
-        parts = _read(spark, self.layout.table("rollup_partials"), ROLLUP_PARTIAL)
+        parts = read_or_empty(spark, self.layout.table("rollup_partials"), ROLLUP_PARTIAL)
         parts = parts.where(F.col("bucket").isin(buckets) & F.col("live"))
         rolled = parts.groupBy("bucket", "session_id").agg(
             F.sum("n").alias("total_images"),
@@ -268,7 +268,7 @@ class IncrementalJob:
         _overwrite(rolled.unionByName(tombstones), self.layout.table("asset_rollup"), "bucket")
 
     def rollup(self) -> DataFrame:
-        r = _read(self.spark, self.layout.table("asset_rollup"), ROLLUP).where(F.col("live"))
+        r = read_or_empty(self.spark, self.layout.table("asset_rollup"), ROLLUP).where(F.col("live"))
         return r.select(*[c for c in ROLLUP.fieldNames() if c not in ("live", "bucket")])
 
     # -- sessions ---------------------------------------------------------------------
@@ -276,7 +276,7 @@ class IncrementalJob:
     def days_with_keys(self, keys: DataFrame) -> set[_dt.date]:
         """Landing days of stored session rows whose key is among ``keys``."""
         buckets = sorted(r[0] for r in keys.select("bucket").distinct().collect())
-        silver = _read(self.spark, self.layout.table("session_table"), SILVER)
+        silver = read_or_empty(self.spark, self.layout.table("session_table"), SILVER)
         # Session rows are stored sorted by key bucket, so this filter skips row groups.
         candidates = silver.where(F.col("live") & F.col("bucket").isin(buckets)).select("session_id", "dt")
         return _days(candidates.join(keys.select("session_id"), "session_id", "left_semi"))
@@ -289,7 +289,7 @@ class IncrementalJob:
         codes = paid.select(bucket_of(F.col("id")).alias("bucket"), F.col("id").alias("session_id")).distinct()
         # At most BUCKETS values: listing them lets the rollup read skip the other bucket folders.
         buckets = sorted(r[0] for r in codes.select("bucket").distinct().collect())
-        rollup = _read(spark, self.layout.table("asset_rollup"), ROLLUP).where(F.col("live") & F.col("bucket").isin(buckets))
+        rollup = read_or_empty(spark, self.layout.table("asset_rollup"), ROLLUP).where(F.col("live") & F.col("bucket").isin(buckets))
         needed = rollup.join(codes, ["bucket", "session_id"], "left_semi").drop("live", "bucket")
         rows = ops.shape_sessions(paid, needed, carry=["dt"])
         tombstones = spark.createDataFrame(
@@ -298,11 +298,11 @@ class IncrementalJob:
         live = rows.select(
             *schemas.SESSION_COLUMNS, F.lit(True).alias("live"), bucket_of(F.col("session_id")).alias("bucket"), "dt"
         )
-        out = live.unionByName(tombstones).repartition("dt").sortWithinPartitions("bucket")
+        out = live.unionByName(tombstones).hint("rebalance", "dt").sortWithinPartitions("bucket")
         _overwrite(out, self.layout.table("session_table"), "dt")
 
     def session_table(self) -> DataFrame:
-        silver = _read(self.spark, self.layout.table("session_table"), SILVER).where(F.col("live"))
+        silver = read_or_empty(self.spark, self.layout.table("session_table"), SILVER).where(F.col("live"))
         return silver.select(*schemas.SESSION_COLUMNS)
 
     # -- summary ----------------------------------------------------------------------
@@ -310,7 +310,7 @@ class IncrementalJob:
     def update_summary(self, days: set[_dt.date]) -> None:
         """Rewrite the per-(landing day, start date) partial sums of ``days``."""
         spark = self.spark
-        silver = _read(spark, self.layout.table("session_table"), SILVER)
+        silver = read_or_empty(spark, self.layout.table("session_table"), SILVER)
         rows = silver.where(F.col("dt").isin(sorted(days)) & F.col("live") & F.col("start_time").isNotNull())
         partial = rows.groupBy("dt", utc_date("start_time").alias("date")).agg(
             F.coalesce(F.sum("transaction_amount"), F.lit(0).cast("bigint")).alias("amount_sum"),
@@ -335,7 +335,7 @@ class IncrementalJob:
 
     def daily_summary(self) -> DataFrame:
         """The daily summary: the partial sums of every landing day added per start date."""
-        parts = _read(self.spark, self.layout.table("summary_partials"), SUMMARY_PARTIAL).where(F.col("live"))
+        parts = read_or_empty(self.spark, self.layout.table("summary_partials"), SUMMARY_PARTIAL).where(F.col("live"))
 
         def mean(total: str, n: str) -> Column:
             return F.when(F.sum(n) > 0, F.sum(total) / F.sum(n))

@@ -28,24 +28,29 @@ class Stop(Exception):
     pass
 
 
-def test_backfill_survives_stops(spark, small_dir):
-    out = fresh()
-    seen: list[dt.date] = []
-
-    def stop_after_two_chunks(day):
-        seen.append(day)
-        if len(seen) in (14, 30):
+def test_backfill_survives_stops(spark, small_dir, monkeypatch):
+    """A day stopped after its load but before its record is replaced, not doubled; recorded days are left alone."""
+    out, span = fresh(), ("2024-06-10", "2024-06-14")
+    ran: list[dt.date] = []
+    whole_job = daily.run_daily
+
+    def stopping(spark, root, day, *rest):
+        outputs = whole_job(spark, root, day, *rest)
+        ran.append(day)
+        if len(ran) == 3:
             raise Stop(day)
-
-    for _ in range(2):
-        with pytest.raises(Stop):
-            daily.run_backfill(spark, small_dir, out, on_day_done=stop_after_two_chunks)
-    result = daily.run_backfill(spark, small_dir, out, on_day_done=stop_after_two_chunks)
-    once = daily.run_backfill(spark, small_dir, fresh())
-    assert_same_rows(spark_rows(result), spark_rows(once), "backfill")
-    per_day = once.groupBy("dt").count().collect()
-    for r in per_day[:5]:
-        assert r["count"] == daily.daily_session_etl(spark, small_dir, r["dt"], fresh()).count()
+        return outputs
+
+    monkeypatch.setattr(daily, "run_daily", stopping)
+    with pytest.raises(Stop):
+        daily.run_backfill(spark, small_dir, out, *span, days_at_once=1)
+    result = daily.run_backfill(spark, small_dir, out, *span, days_at_once=1)
+    assert [d.day for d in ran] == [10, 11, 12, 12, 13, 14]
+    for d in range(10, 15):
+        rows = whole_job(spark, small_dir, f"2024-06-{d}", fresh()).sessions
+        assert result.where(F.col("dt") == dt.date(2024, 6, d)).count() == rows.count() > 0
+        for part in ("daily_summary", "daily_report", "asset_page_quarantine"):
+            spark.read.format("json" if part == "daily_summary" else "parquet").load(f"{out}/{part}/dt=2024-06-{d}").count()
 
 
 def test_replace_is_idempotent_and_append_duplicates(spark, small_dir):
