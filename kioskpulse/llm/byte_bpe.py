@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +112,20 @@ def token_starts(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(~continues[kinds, states_before(kinds)])
 
 
+class _Slices(dict):
+    """Ids by pre-token; a missing one is merged, a full cache starts anew."""
+
+    def __init__(self, merge: Callable[[bytes], list[int]], limit: int):
+        super().__init__()
+        self.merge, self.limit = merge, limit
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        found = self[piece] = np.array(self.merge(piece.encode()), dtype="<i4").tobytes()
+        return found
+
+
 class ByteBpe:
     """Encoder and decoder over a rank file (one base64 token and its rank a line)."""
 
@@ -119,8 +133,7 @@ class ByteBpe:
         with open(rank_file, "rb") as lines:
             pairs = [line.split() for line in lines]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.cache: dict[str, bytes] = {}
-        self.cache_size = cache_size
+        self.cache = _Slices(self.merge, cache_size)
         self.lengths = np.zeros(max(self.ranks.values()) + 1, dtype=np.int64)
         for token, rank in self.ranks.items():
             self.lengths[rank] = len(token)
@@ -175,14 +188,6 @@ class ByteBpe:
             i = ends[i]
         return ids
 
-    def _ids(self, piece: str) -> bytes:
-        found = self.cache.get(piece)
-        if found is None:
-            if len(self.cache) >= self.cache_size:
-                self.cache.clear()
-            found = self.cache[piece] = np.array(self.merge(piece.encode()), dtype="<i4").tobytes()
-        return found
-
     def encode(self, texts: list[str], slab: int = 2_000_000) -> Iterator[np.ndarray]:
         """Ids of each text, in order; boundaries are found for about ``slab`` characters at a time."""
         first = 0
@@ -201,7 +206,7 @@ class ByteBpe:
             for cut in cuts:  # places[cut] is the end mark of the text
                 own = places[begin : cut + 1]
                 pieces = [joined[a:b] for a, b in zip(own, own[1:])]
-                yield np.frombuffer(b"".join(map(self._ids, pieces)), dtype="<i4")
+                yield np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), dtype="<i4")
                 begin = cut + 1
             first = last
 
