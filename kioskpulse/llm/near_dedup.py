@@ -6,9 +6,10 @@ texts agree in a component with the probability of their weighted Jaccard
 similarity. Texts that agree in a whole band are compared on their multisets;
 links of at least the threshold join documents into classes.
 
-Within a band bucket most texts are joined through a few pivots, so large
-groups of copies cost a number of comparisons in proportion to their size.
-What the pivots leave apart is then compared in full, so no link is lost.
+Within a band bucket most texts are joined through one pivot, so large groups
+of copies cost a number of comparisons in proportion to their size. Pairs that
+the pivots leave apart are then compared unless a bound rules them out, so no
+link is lost.
 """
 
 from __future__ import annotations
@@ -47,66 +48,82 @@ def shingle_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(_mix(total), return_counts=True)
 
 
-def signature(shingles: np.ndarray, counts: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """For each component, the hash of the earliest Poisson point within the weights.
+def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * BAND_ROWS) -> np.ndarray:
+    """One row per non-empty bag: for each component, the hash of the earliest Poisson point within the weights.
 
     Weight interval (w, 2w] of a shingle has its own process of rate w; each
     point falls on one component and one unit of the interval, and counts if
     the shingle's weight covers that unit. Only points early enough to matter
-    are drawn.
+    are drawn, for all texts at once.
     """
-    levels = [(shingles, np.zeros(len(shingles), np.int64), np.ones(len(shingles), np.int64), counts)]
-    base = 1
-    while len(own := np.flatnonzero(counts > base)):
-        levels.append((shingles[own], np.full(len(own), base), np.full(len(own), base), counts[own]))
+    shingles, weights = (np.concatenate(x) for x in zip(*bags))
+    owners = np.repeat(np.arange(len(bags)), [len(b[0]) for b in bags])
+    levels, base = [(np.arange(len(shingles)), 0, 1)], 1
+    while len(own := np.flatnonzero(weights > base)):
+        levels.append((own, base, base))
         base *= 2
-    seeds, start, width, weight = (np.concatenate(x) for x in zip(*levels))
-    seeds = _mix(seeds + np.uint64(0x632BE59BD9B4E019) * (start + 1).astype(np.uint64))
-    horizon = (np.log(size) + 4) / counts.sum()
-    while True:
-        alive, time = np.arange(len(seeds)), np.zeros(len(seeds))
-        times, marks, components = [], [], []
-        draw = 0
+    at = np.concatenate([own for own, _, _ in levels])
+    start, width = (np.repeat([level[k] for level in levels], [len(level[0]) for level in levels]) for k in (1, 2))
+    seeds = _mix(shingles[at] + np.uint64(0x632BE59BD9B4E019) * (start + 1).astype(np.uint64))
+    owner, weight = owners[at], weights[at]
+    horizon = (np.log(size) + 4) / np.bincount(owners, weights=weights)
+    result, open_bags = np.zeros((len(bags), size), np.uint64), np.ones(len(bags), bool)
+    while open_bags.any():
+        alive = np.flatnonzero(open_bags[owner])
+        time, drawn, draw = np.zeros(len(alive)), [], 0
         while len(alive):
             draw += 1
             point = _mix(seeds[alive] + np.uint64(draw * 0xD1342543DE82EF95 % 2**64))
-            uniform = ((point >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
-            time = time - np.log(uniform) / (size * width[alive])
-            early = time <= horizon
+            time = time - np.log(((point >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / (size * width[alive])
+            early = time <= horizon[owner[alive]]
             alive, time, point = alive[early], time[early], point[early]
             place = _mix(point)
             unit = (place >> np.uint64(32)).astype(np.int64) % width[alive]
             inside = start[alive] + unit < weight[alive]
-            times.append(time[inside])
-            marks.append(point[inside])
-            components.append((place[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64) % size)
-        times, marks, components = map(np.concatenate, (times, marks, components))
+            component = (place & np.uint64(0xFFFFFFFF)).astype(np.int64) % size
+            drawn.append((time[inside], point[inside], (owner[alive] * size + component)[inside]))
+        times, marks, slots = (np.concatenate(x) for x in zip(*drawn))
         latest_first = np.argsort(-times, kind="stable")
-        result, filled = np.zeros(size, np.uint64), np.zeros(size, bool)
-        result[components[latest_first]] = marks[latest_first]
-        filled[components] = True
-        if filled.all():
-            return result
-        horizon *= 2
+        result.reshape(-1)[slots[latest_first]] = marks[latest_first]
+        filled = np.zeros(result.size, bool)
+        filled[slots] = True
+        open_bags &= ~filled.reshape(result.shape).all(axis=1)
+        horizon *= 2  # for the few texts with a component that no point has reached
+    return result
 
 
 @F.arrow_udf(T.StructType([T.StructField("bag", T.BinaryType()), T.StructField("buckets", T.ArrayType(T.LongType()))]))
 def sketch(texts: pa.Array) -> pa.Array:
     """Digest of the shingle multiset, and the hash of each signature band; null without any word."""
-    bags, buckets = [], []
+    digests: list[bytes | None] = []
+    buckets: list[np.ndarray | None] = []
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def finish() -> None:
+        """Fill in the buckets of the texts that wait for them."""
+        if waiting:
+            bands = signatures(waiting).reshape(len(waiting), BANDS, BAND_ROWS)
+            total = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
+            for k in range(BAND_ROWS):
+                total = _mix(total * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, k])
+            buckets.extend(total.view(np.int64))
+            waiting.clear()
+
+    held = 0
     for text in texts:
         shingles, counts = shingle_bag(text.as_py())
+        if len(shingles):
+            digests.append(xxhash.xxh3_128_digest(shingles.tobytes() + counts.tobytes()))
+            waiting.append((shingles, counts))
+            held += len(shingles)
+        if not len(shingles) or held > 200_000:
+            finish()
+            held = 0
         if not len(shingles):
-            bags.append(None)
+            digests.append(None)
             buckets.append(None)
-            continue
-        bands = signature(shingles, counts).reshape(BANDS, BAND_ROWS)
-        total = np.arange(1, BANDS + 1, dtype=np.uint64)
-        for row in bands.T:
-            total = _mix(total * np.uint64(0x9E3779B97F4A7C15) + row)
-        bags.append(xxhash.xxh3_128_digest(shingles.tobytes() + counts.tobytes()))
-        buckets.append(total.view(np.int64))
-    return pa.StructArray.from_arrays([pa.array(bags, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["bag", "buckets"])
+    finish()
+    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["bag", "buckets"])
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -139,53 +156,61 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = least.join(labels.withColumnRenamed("node", "near"), "near").select("node", F.least("near", "label").alias("label"))
 
 
-def _linked(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose multisets overlap by at least the threshold (weighted Jaccard)."""
+def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the weighted Jaccard similarity of their multisets."""
     sides = pairs.join(bags.toDF("a", "items_a"), "a").join(bags.toDF("b", "items_b"), "b")
     shared = F.size(F.array_intersect("items_a", "items_b"))
-    return sides.filter(shared >= threshold * (F.size("items_a") + F.size("items_b") - shared)).select("a", "b")
+    return sides.select("a", "b", (shared / (F.size("items_a") + F.size("items_b") - shared)).alias("similarity"))
 
 
-def link_classes(members: DataFrame, bags: DataFrame, threshold: float = THRESHOLD, most_rounds: int = 6) -> DataFrame:
+def link_classes(members: DataFrame, bags: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Label (node, label) of every node that a link joins to another of its buckets.
 
-    members: node, bucket; bags: node, items. Each round compares the nodes of a
-    bucket with one pivot of another class. Once the pairs of different classes
-    that are left number no more than a few per member, or after ``most_rounds``,
-    all of those pairs are compared.
+    members: node, bucket; bags: node, items. First every node is compared with
+    the pivot of each of its buckets: the member that meets most others, in a
+    group of copies mostly the original. Then all pairs of a bucket that are
+    still in different classes are compared, unless a bound rules a link out: the
+    shingles that no other text has, or unequal distances from the pivot (one
+    minus the similarity is a metric).
     """
-    labels = None
-    for turn in range(most_rounds + 1):
-        state = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn(
-            "label", F.coalesce("label", "node"))
-        per_class = state.groupBy("bucket", "label").agg(
-            F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
-        opened = written(
-            per_class.groupBy("bucket").agg(
-                F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("classes"),
-                F.max_by("pivot", F.struct("n", F.xxhash64("pivot", F.lit(turn)))).alias("pivot"),
-                F.max_by("label", F.struct("n", F.xxhash64("pivot", F.lit(turn)))).alias("pivot_label"))
-            .filter("classes > 1"),
-            "open",
-        )
-        left, size = opened.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.sum("n")).first()
-        if not left:
-            break
-        last = left <= 4 * size or turn == most_rounds
-        waiting = state.join(opened.select("bucket", "pivot", "pivot_label"), "bucket")
-        if last:
-            other = waiting.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"))
-            pairs = waiting.join(other, "bucket").filter("label < label_b").select(F.col("node").alias("a"), "b")
-        else:
-            pairs = waiting.filter("label != pivot_label").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = _linked(pairs, bags, threshold)
-        if labels is not None:
-            links = links.union(labels.select("node", "label").filter("node != label"))
-        labels = connected_components(links)
-        if last:
-            break
-    return members.sparkSession.createDataFrame([], "node long, label long") if labels is None else labels
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    reach = written(members.join(sizes, "bucket").groupBy("node").agg(F.sum("n").alias("reach")), "reach")
+    pivots = written(
+        members.join(reach, "node").groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("pivot")), "pivots")
+    pairs = members.join(pivots, "bucket").filter("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    compared = written(_compared(pairs.distinct(), bags), "compared")
+    linked = F.col("similarity") >= threshold
+    labels = connected_components(compared.filter(linked).select("a", "b"))
+
+    state = written(
+        members.join(labels, "node", "left").select("node", "bucket", F.coalesce("label", "node").alias("label")), "state")
+    apart = written(
+        state.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+        .filter("least != most").select("bucket"), "apart")
+    if apart.isEmpty():
+        return labels
+    near_pivot = compared.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "similarity")
+    left = written(
+        state.join(apart, "bucket").join(pivots, "bucket").join(near_pivot, ["node", "pivot"], "left")
+        .select("node", "bucket", "label", F.coalesce("similarity", F.lit(1.0)).alias("near")), "left")
+    items = left.select("node").distinct().join(bags, "node")
+    private = (
+        items.select("node", F.explode("items").alias("item")).groupBy("item")
+        .agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1").groupBy("node").agg(F.count("*").alias("private"))
+    )
+    common = written(
+        items.select("node", F.size("items").alias("size")).join(private, "node", "left")
+        .select("node", "size", (F.col("size") - F.coalesce("private", F.lit(0))).alias("common")), "common")
+    sized = left.join(common, "node")
+    first, second = (sized.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "near", "size", "common")))
+                     for side in "ab")
+    most = F.least("common_a", "common_b")  # shingles that the two can share at most
+    possible = (most >= threshold * (F.col("size_a") + F.col("size_b") - most)) & (
+        F.abs(F.col("near_a") - F.col("near_b")) <= 1 - threshold + 1e-9)
+    pairs = first.join(second, (first["bucket"] == second["bucket"]) & (F.col("label_a") < F.col("label_b")) & possible)
+    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    links = _compared(pairs, bags).filter(linked).select("a", "b")
+    return connected_components(links.union(labels.filter("node != label").select("node", "label")))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
