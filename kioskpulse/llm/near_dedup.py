@@ -170,8 +170,8 @@ def link_classes(members: DataFrame, bags: DataFrame, threshold: float = THRESHO
     the pivot of each of its buckets: the member that meets most others, in a
     group of copies mostly the original. Then all pairs of a bucket that are
     still in different classes are compared, unless a bound rules a link out: the
-    shingles that no other text has, or unequal distances from the pivot (one
-    minus the similarity is a metric).
+    shingles that no other text has, or unequal distances from the first pivot
+    (one minus the similarity is a metric).
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     reach = written(members.join(sizes, "bucket").groupBy("node").agg(F.sum("n").alias("reach")), "reach")
@@ -182,8 +182,21 @@ def link_classes(members: DataFrame, bags: DataFrame, threshold: float = THRESHO
     linked = F.col("similarity") >= threshold
     labels = connected_components(compared.filter(linked).select("a", "b"))
 
-    state = written(
-        members.join(labels, "node", "left").select("node", "bucket", F.coalesce("label", "node").alias("label")), "state")
+    def classes_by_bucket() -> DataFrame:
+        return written(
+            members.join(labels, "node", "left").select("node", "bucket", F.coalesce("label", "node").alias("label")), "state")
+
+    # A second pivot from the class of the first takes in most of what the first has missed.
+    state = classes_by_bucket()
+    taken = pivots.join(state.withColumnRenamed("node", "pivot"), ["bucket", "pivot"]).select("bucket", F.col("label").alias("taken"))
+    joined = state.join(written(taken, "taken"), "bucket")
+    second = joined.filter("label = taken").groupBy("bucket").agg(F.max_by("node", F.xxhash64("node")).alias("second"))
+    outside = joined.filter("label != taken").join(written(second, "second"), "bucket")
+    links = _compared(outside.select(F.col("node").alias("a"), F.col("second").alias("b")).distinct(), bags).filter(linked)
+    kept_links = labels.filter("node != label").select("node", "label")
+    labels = connected_components(links.select("a", "b").union(kept_links))
+
+    state = classes_by_bucket()
     apart = written(
         state.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most"))
         .filter("least != most").select("bucket"), "apart")
