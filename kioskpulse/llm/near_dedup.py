@@ -8,8 +8,8 @@ links of at least the threshold join documents into classes.
 
 Within a band bucket most texts are joined through one pivot, so large groups
 of copies cost a number of comparisons in proportion to their size. Pairs that
-the pivots leave apart are then compared unless a bound rules them out, so no
-link is lost.
+the pivots leave apart are then compared unless their parity prints, which never
+overstate a difference, rule a link out: no link is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from kioskpulse.llm.tables import keep_marked, text_digest, written
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 25, 5
+PRINT_WORDS = 16  # 64-bit words of a parity print
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -126,15 +127,24 @@ def sketch(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["bag", "buckets"])
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.StructType([T.StructField("items", T.ArrayType(T.LongType())), T.StructField("parity", T.ArrayType(T.LongType()))]))
 def shingle_items(texts: pa.Array) -> pa.Array:
-    """The shingle multiset as a set: the second, third ... occurrence of a shingle is an item of its own."""
-    bags = []
+    """The shingle multiset as a set, and its parity print.
+
+    The second, third ... occurrence of a shingle is an item of its own. Bit i of
+    the print tells whether an odd number of items falls on cell i. Two prints
+    differ in at most as many bits as the sets differ in items.
+    """
+    bags, prints = [], []
     for text in texts:
         shingles, counts = shingle_bag(text.as_py())
         occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        bags.append(_mix(np.repeat(shingles, counts) + occurrence.astype(np.uint64)).view(np.int64))
-    return pa.array(bags, pa.list_(pa.int64()))
+        items = _mix(np.repeat(shingles, counts) + occurrence.astype(np.uint64))
+        cells = np.bincount((items % np.uint64(64 * PRINT_WORDS)).astype(np.int64), minlength=64 * PRINT_WORDS)
+        bags.append(items.view(np.int64))
+        prints.append(np.packbits((cells % 2).astype(np.uint8)).view(np.int64))
+    lists = pa.list_(pa.int64())
+    return pa.StructArray.from_arrays([pa.array(bags, lists), pa.array(prints, lists)], ["items", "parity"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -158,7 +168,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs (a, b) with the weighted Jaccard similarity of their multisets."""
-    sides = pairs.join(bags.toDF("a", "items_a"), "a").join(bags.toDF("b", "items_b"), "b")
+    items = bags.select("node", "items")
+    sides = pairs.join(items.toDF("a", "items_a"), "a").join(items.toDF("b", "items_b"), "b")
     shared = F.size(F.array_intersect("items_a", "items_b"))
     return sides.select("a", "b", (shared / (F.size("items_a") + F.size("items_b") - shared)).alias("similarity"))
 
@@ -166,12 +177,11 @@ def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 def link_classes(members: DataFrame, bags: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Label (node, label) of every node that a link joins to another of its buckets.
 
-    members: node, bucket; bags: node, items. First every node is compared with
-    the pivot of each of its buckets: the member that meets most others, in a
-    group of copies mostly the original. Then all pairs of a bucket that are
-    still in different classes are compared, unless a bound rules a link out: the
-    shingles that no other text has, or unequal distances from the first pivot
-    (one minus the similarity is a metric).
+    members: node, bucket; bags: node, items, parity. First every node is compared
+    with the pivot of each of its buckets: the member that meets most others, in
+    a group of copies mostly the original. Then all pairs of a bucket that are
+    still in different classes are compared, unless their prints differ in more
+    bits than two linked sets of their sizes may differ in items.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     reach = written(members.join(sizes, "bucket").groupBy("node").agg(F.sum("n").alias("reach")), "reach")
@@ -202,24 +212,15 @@ def link_classes(members: DataFrame, bags: DataFrame, threshold: float = THRESHO
         .filter("least != most").select("bucket"), "apart")
     if apart.isEmpty():
         return labels
-    near_pivot = compared.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "similarity")
-    left = written(
-        state.join(apart, "bucket").join(pivots, "bucket").join(near_pivot, ["node", "pivot"], "left")
-        .select("node", "bucket", "label", F.coalesce("similarity", F.lit(1.0)).alias("near")), "left")
-    items = left.select("node").distinct().join(bags, "node")
-    private = (
-        items.select("node", F.explode("items").alias("item")).groupBy("item")
-        .agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1").groupBy("node").agg(F.count("*").alias("private"))
-    )
-    common = written(
-        items.select("node", F.size("items").alias("size")).join(private, "node", "left")
-        .select("node", "size", (F.col("size") - F.coalesce("private", F.lit(0))).alias("common")), "common")
-    sized = left.join(common, "node")
-    first, second = (sized.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "near", "size", "common")))
-                     for side in "ab")
-    most = F.least("common_a", "common_b")  # shingles that the two can share at most
-    possible = (most >= threshold * (F.col("size_a") + F.col("size_b") - most)) & (
-        F.abs(F.col("near_a") - F.col("near_b")) <= 1 - threshold + 1e-9)
+    words = [f"p{i}" for i in range(PRINT_WORDS)]
+    prints = bags.select("node", F.size("items").alias("size"), *(F.col("parity")[i].alias(w) for i, w in enumerate(words)))
+    left = written(state.join(apart, "bucket").join(prints, "node"), "left")
+    first, second = (
+        left.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "size", *words))) for side in "ab")
+    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    differing = [F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in words]
+    # Cheapest first: the sizes alone, then a quarter of the print, then all of it.
+    possible = (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (sum(differing[::4]) <= allowed) & (sum(differing) <= allowed)
     pairs = first.join(second, (first["bucket"] == second["bucket"]) & (F.col("label_a") < F.col("label_b")) & possible)
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     links = _compared(pairs, bags).filter(linked).select("a", "b")
@@ -255,7 +256,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     texts = docs.select(docs[id_col].alias("doc_id"), body.alias("body"), text_digest(body).alias("sha"))
     bags = written(
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["wanted_id"]) & (texts["sha"] == wanted["wanted_sha"]))
-        .select("node", shingle_items("body").alias("items")),
+        .select("node", shingle_items("body").alias("bag")).select("node", "bag.items", "bag.parity"),
         "bags",
     )
     labels = link_classes(members, bags, threshold)
