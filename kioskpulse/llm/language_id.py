@@ -113,6 +113,17 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The documents in which a language can be told, columns unchanged; texts without letters go."""
-    language = language_column(docs["text"], profiles_of(docs))
-    return docs.filter(language["lang_pred"] != UNKNOWN)
+    """The documents in which a language can be told, columns unchanged; texts without letters go.
+
+    When no document names its language there is nothing to compare with, and
+    every text with letters stays.
+    """
+    profiles = profiles_of(docs)
+    if profiles:
+        return docs.filter(language_column(docs["text"], profiles)["lang_pred"] != UNKNOWN)
+
+    @F.arrow_udf("boolean")
+    def has_letters(texts: pa.Array) -> pa.Array:
+        return pa.array([len(ngrams(t.as_py() or "")[0]) > 0 for t in texts], pa.bool_())
+
+    return docs.filter(has_letters(docs["text"]))
