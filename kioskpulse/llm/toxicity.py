@@ -25,7 +25,8 @@ from kioskpulse.llm.language_id import held_out
 from kioskpulse.llm.tables import written
 
 WORD = re.compile(r"[^\W\d_]+")
-DISCOUNT = 0.75
+DISCOUNT = 0.1
+BACKOFF = 1.0
 
 
 @dataclass
@@ -50,31 +51,31 @@ class ToxicityModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word by class, and the texts it is in."""
+    """Texts of either class that hold each word."""
     for batch in batches:
-        for toxic in (0, 1):
-            uses, texts = Counter(), Counter()
-            for text, own in zip(batch.column("body").to_pylist(), batch.column("toxic").to_pylist()):
-                if own == toxic:
-                    words = WORD.findall(text.lower())
-                    uses.update(words)
-                    texts.update(set(words))
-            yield pa.RecordBatch.from_pydict({
-                "word": pa.array(list(uses), pa.string()), "toxic": pa.array([toxic] * len(uses), pa.int32()),
-                "uses": pa.array(list(uses.values()), pa.int64()), "texts": pa.array([texts[w] for w in uses], pa.int64())})
+        texts = Counter(), Counter()
+        for text, toxic in zip(batch.column("body").to_pylist(), batch.column("toxic").to_pylist()):
+            texts[toxic].update(set(WORD.findall(text.lower())))
+        words = list(texts[0] | texts[1])
+        yield pa.RecordBatch.from_pydict({
+            "word": pa.array(words, pa.string()), "ordinary": pa.array([texts[0][w] for w in words], pa.int64()),
+            "toxic": pa.array([texts[1][w] for w in words], pa.int64())})
 
 
-def _contexts(vocabulary: set[str]):
-    """The distinct words that each word of the vocabulary follows, batch by batch."""
+def _contexts(index: dict[str, int]):
+    """The distinct pairs of a word of the vocabulary and the word before it, batch by batch.
+
+    A pair packs the places of both in the vocabulary; all words outside it count as one.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: set[tuple[str, str]] = set()
+            found = [np.zeros(0, dtype=np.int64)]
             for text in batch.column("body").to_pylist():
                 words = WORD.findall(text.lower())
-                found.update((b, a) for a, b in zip(words, words[1:]) if b in vocabulary)
-            yield pa.RecordBatch.from_pydict({
-                "word": pa.array([w for w, _ in found], pa.string()), "before": pa.array([a for _, a in found], pa.string())})
+                places = np.fromiter(map(index.get, words, itertools.repeat(len(index))), dtype=np.int64, count=len(words))
+                found.append(np.unique((places[1:] << 32 | places[:-1])[places[1:] < len(index)]))
+            yield pa.RecordBatch.from_pydict({"pair": np.unique(np.concatenate(found))})
 
     return pairs
 
@@ -82,16 +83,21 @@ def _contexts(vocabulary: set[str]):
 def build_model(words: pd.DataFrame) -> ToxicityModel:
     """Two interpolated Kneser-Ney models over one vocabulary.
 
-    words: word, ordinary, toxic (uses in either class) and contexts (different
-    words before it in both). The discounts' mass of either class goes to the
-    words in proportion to their contexts.
+    words: word, ordinary, toxic (texts of either class that hold it) and contexts
+    (different words before it in both). The discounts' mass of either class goes
+    to the words in proportion to their contexts. The fewer texts of a class can be
+    expected to hold a word, the more its estimate leans on this shared backoff:
+    half, where ``BACKOFF`` texts are expected.
     """
     shared = (words["contexts"].to_numpy(float) + 1) / (words["contexts"].sum() + len(words))
     logs = []
     for kind in ("toxic", "ordinary"):
-        uses = words[kind].to_numpy(float)
-        left = DISCOUNT * max(1, (uses > 0).sum())
-        logs.append(np.log((np.maximum(uses - DISCOUNT, 0) + left * shared) / max(1.0, uses.sum())))
+        texts = words[kind].to_numpy(float)
+        total = max(1.0, texts.sum())
+        own = (np.maximum(texts - DISCOUNT, 0) + DISCOUNT * (texts > 0).sum() * shared) / total
+        trust = total * shared / (total * shared + BACKOFF)
+        estimate = trust * own + (1 - trust) * shared
+        logs.append(np.log(estimate / estimate.sum()))
     return ToxicityModel({w: i for i, w in enumerate(words["word"])}, np.append(logs[0] - logs[1], 0.0))
 
 
@@ -110,15 +116,13 @@ def calibrate(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) ->
     model.bias, model.slope = float(w[0]), float(w[1] / scale)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, least_share: float = 0.06,
-                 least_texts: int = 5) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, least_texts: int = 2) -> ToxicityModel:
     """Learn from labelled documents that are not held out.
 
     The models count at most ``per_class`` texts of either label; a word enters
-    their vocabulary when ``least_share`` of the texts of a class, and at least
-    ``least_texts``, hold it: the length of texts bounds the vocabulary. A
-    fifth of the labelled documents, up to ``per_class``, only sets the mapping
-    to probabilities. Texts are chosen by a hash of their id.
+    their vocabulary when ``least_texts`` of these texts hold it. A fifth of the
+    labelled documents, up to ``per_class``, only sets the mapping to
+    probabilities. Texts are chosen by a hash of their id.
     """
     known = (
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null and toxic in (0, 1)")
@@ -131,23 +135,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, lea
     texts = written(
         docs.select("doc_id", docs["text"].alias("body")).filter("body is not null").join(sample, "doc_id"), "labelled_texts")
     counted = texts.filter("not calibrates").select("body", "toxic")
-    sizes = {r["toxic"]: r["count"] for r in counted.groupBy("toxic").count().collect()}
-
-    def of_class(toxic: int, column: str) -> Column:
-        return F.sum(F.when(F.col("toxic") == toxic, F.col(column)).otherwise(0))
-
-    common = [of_class(toxic, "texts") >= max(least_texts, least_share * size) for toxic, size in sizes.items()]
     words = (
-        counted.mapInArrow(_count, "word string, toxic int, uses long, texts long").groupBy("word")
-        .agg(of_class(0, "uses").alias("ordinary"), of_class(1, "uses").alias("toxic"),
-             F.array_contains(F.array(F.lit(False), *common), True).alias("common"))
-        .filter("common").orderBy("word").toPandas()
+        counted.mapInArrow(_count, "word string, ordinary long, toxic long").groupBy("word")
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        .filter(F.col("ordinary") + F.col("toxic") >= least_texts).toPandas().sort_values("word", ignore_index=True)
     )
     contexts = (
-        counted.mapInArrow(_contexts(set(words["word"])), "word string, before string").distinct()
-        .groupBy("word").count().toPandas().set_index("word")["count"]
+        counted.mapInArrow(_contexts({w: i for i, w in enumerate(words["word"])}), "pair long").distinct()
+        .groupBy(F.shiftright("pair", 32).alias("place")).count().toPandas().set_index("place")["count"]
     )
-    words["contexts"] = words["word"].map(contexts).fillna(0)
+    words["contexts"] = contexts.reindex(words.index, fill_value=0)
     model = build_model(words)
     check = texts.filter("calibrates").select("toxic", evidence_column(F.col("body"), model).alias("evidence")).toPandas()
     calibrate(model, check["evidence"].to_numpy(float), check["toxic"].to_numpy(float))
@@ -162,7 +159,7 @@ def evidence_column(text: Column, model: ToxicityModel) -> Column:
     return evidence(text)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, **settings: float) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, **settings: int) -> DataFrame:
     """One row per document row: doc_id, held_out, score (0 to 1), predicted (1 from 0.5 on).
 
     Null and empty texts get the score of no evidence either way. Without any
