@@ -116,24 +116,24 @@ def calibrate(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) ->
     model.bias, model.slope = float(w[0]), float(w[1] / scale)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, least_texts: int = 2) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, calibrating: int = 5_000, least_texts: int = 2) -> ToxicityModel:
     """Learn from labelled documents that are not held out.
 
-    The models count at most ``per_class`` texts of either label; a word enters
-    their vocabulary when ``least_texts`` of these texts hold it. A fifth of the
-    labelled documents, up to ``per_class``, only sets the mapping to
-    probabilities. Texts are chosen by a hash of their id.
+    A fifth of them, at most ``calibrating``, chosen by a hash of their id, only
+    sets the mapping to probabilities. The models count all others; a word
+    enters their vocabulary when ``least_texts`` of these texts hold it.
     """
-    known = (
+    known = written(
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null and toxic in (0, 1)")
-        .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter(~held_out(F.col("doc_id")))
+        .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter(~held_out(F.col("doc_id"))),
+        "labels")
+    sample = (
+        known.filter(F.crc32(F.col("doc_id").cast("string")) % 5 == 1).orderBy(F.xxhash64("doc_id")).limit(calibrating)
+        .select("doc_id", F.lit(True).alias("calibrates"))
     )
-    known = written(known.withColumn("calibrates", F.crc32(F.col("doc_id").cast("string")) % 5 == 1), "labels")
-    parts = ["calibrates", "not calibrates and toxic = 1", "not calibrates and toxic = 0"]
-    chosen = [known.filter(part).orderBy(F.xxhash64("doc_id")).limit(per_class) for part in parts]
-    sample = F.broadcast(chosen[0].union(chosen[1]).union(chosen[2]))  # at most 3 * per_class ids
-    texts = written(
-        docs.select("doc_id", docs["text"].alias("body")).filter("body is not null").join(sample, "doc_id"), "labelled_texts")
+    known = known.join(F.broadcast(sample), "doc_id", "left").fillna(False, "calibrates")
+    bodies = docs.select("doc_id", docs["text"].alias("body")).filter(F.col("body").isNotNull() & ~held_out(F.col("doc_id")))
+    texts = written(bodies.join(known, "doc_id"), "labelled_texts")
     counted = texts.filter("not calibrates").select("body", "toxic")
     words = (
         counted.mapInArrow(_count, "word string, ordinary long, toxic long").groupBy("word")

@@ -30,3 +30,10 @@ def test_rare_insults_are_evidence(spark):
     scores = {r.doc_id: r.score for r in score_toxicity(*tables(spark, texts)).filter("held_out").collect()}
     pairs = [scores[a] > scores[b] for a in scores for b in scores if texts[a][1] > texts[b][1]]
     assert len(pairs) > 1000 and sum(pairs) / len(pairs) >= 0.95
+
+
+def test_every_labelled_text_is_counted(spark):
+    texts = [(f"{name('word', i // 20)} {name('other', i % 7)}", 1) for i in range(12_000)]
+    counted = {name("word", i // 20) for i in range(12_000) if zlib.crc32(str(i).encode()) % 5 > 1 and
+               any(zlib.crc32(str(j).encode()) % 5 > 1 for j in range(i // 20 * 20, i // 20 * 20 + 20) if j != i)}
+    assert counted <= set(fit_toxicity(*tables(spark, texts)).index)
