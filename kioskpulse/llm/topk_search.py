@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kioskpulse.llm.tables import written
 
-RESULT = "query_id long, vec_id long, score long"
+RESULT = "query_row long, query_id long, vec_id long, score long"
 
 
 def best_by_sorted_lists(rows: np.ndarray, order: np.ndarray, query: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
@@ -67,8 +67,8 @@ def _search(candidates: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
             able = able[row_keys[able] != key]
             scores = rows[able] @ query
             best = np.lexsort((ids[able], -scores))[:k]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[able][best], "score": scores[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            found.append(pd.DataFrame({"query_row": key, "query_id": query_id, "vec_id": ids[able][best], "score": scores[best]}))
+    return pd.concat(found) if found else pd.DataFrame({"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
 def top_k(vectors: DataFrame, k: int = 5, query_step: int = 50, scale: int = 256, block: int = 4096) -> DataFrame:
@@ -78,6 +78,7 @@ def top_k(vectors: DataFrame, k: int = 5, query_step: int = 50, scale: int = 256
     divisible by ``query_step``; ties go to the smaller vec_id. Rows with a null
     vec_id, vector or component, or a non-finite component, take no part; a
     shorter vector counts as padded with zeros; repeated rows stay candidates.
+    Query rows that share a vec_id each get a result list of their own.
     Each task holds one block of candidates and one of queries.
     """
     x = F.col("embedding")
@@ -97,5 +98,5 @@ def top_k(vectors: DataFrame, k: int = 5, query_step: int = 50, scale: int = 256
         "b": F.pmod(place, F.lit(down)).cast("int"), "a": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(across - 1).cast("long")))})
     best = candidates.groupBy("a", "b").cogroup(asked.groupBy("a", "b")).applyInPandas(
         lambda c, q: _search(c, q, k), RESULT)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
