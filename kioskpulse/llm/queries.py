@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from kioskpulse.context import work_dir
 from kioskpulse.llm import (
-    byte_bpe, exact_dedup, language_id, near_dedup, packing, secret_scan, token_counts, token_files, topk_search, toxicity,
+    byte_bpe, exact_dedup, language_id, near_dedup, packing, private_data, secret_scan, token_counts, token_files, topk_search,
+    toxicity,
 )
 
 
@@ -86,3 +87,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of each document, learned from labels of four fifths of them."""
     return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of personal data in each document."""
+    found = private_data.find_private_data(_table(spark, folder, "documents"))
+    base = F.filter("found", lambda s: s["place"] < len(private_data.BASE_KINDS))
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k.name))).cast("long").alias(f"n_{k.name}") for k in private_data.BASE_KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"), secret_scan.span_text(F.col("found")).alias("spans"))
