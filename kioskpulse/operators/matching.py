@@ -27,24 +27,23 @@ def code_lengths(sessions: DataFrame) -> list[int]:
 def asset_candidates(assets: DataFrame, lengths: list[int]) -> DataFrame:
     """One row per asset record and candidate code: each substring of its public id of a code length.
 
-    Start positions are generated with ``explode(sequence(...))`` and cut
-    with ``substring``, all plain (code-generated) expressions. Only the
-    first occurrence of a substring is kept, so each (record, code) pair
-    appears once without a de-duplicating shuffle.
+    One pass serves all lengths. Start positions are generated with
+    ``explode(sequence(...))`` and cut with ``substring``, all plain
+    (code-generated) expressions. Only the first occurrence of a substring is
+    kept, so each (record, code) pair appears once without a de-duplicating shuffle.
     """
-    pid = F.col("public_id")
-    parts = []
-    for n in lengths:
-        starts = F.explode(F.sequence(F.lit(1), F.length(pid) - F.lit(n - 1))).alias("_start")
-        rows = assets.where(pid.isNotNull() & (F.length(pid) >= n)).select("*", starts)
-        cut = rows.withColumn("code", F.substring(pid, F.col("_start"), n))
-        parts.append(cut.where(F.position(F.col("code"), pid) == F.col("_start")).drop("_start"))
-    if not parts:
+    if not lengths:
         return assets.withColumn("code", F.lit(None).cast("string")).where(F.lit(False))
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+    pid, n, start = F.col("public_id"), F.col("_length"), F.col("_start")
+    sized = assets.select("*", F.explode(F.array(*map(F.lit, lengths))).alias("_length")).where(F.length(pid) >= n)
+    rows = sized.select("*", F.explode(F.sequence(F.lit(1), F.length(pid) - n + 1)).alias("_start"))
+    cut = rows.withColumn("code", F.substring(pid, start, n))
+    return cut.where(F.position(F.col("code"), pid) == start).drop("_start", "_length")
+
+
+def session_codes(sessions: DataFrame) -> DataFrame:
+    """The distinct session codes, as column ``code``."""
+    return sessions.where(F.col("id").isNotNull()).select(F.col("id").alias("code")).distinct()
 
 
 def matched_records(sessions: DataFrame, assets: DataFrame) -> DataFrame:
@@ -56,9 +55,8 @@ def matched_records(sessions: DataFrame, assets: DataFrame) -> DataFrame:
     joined back to their records on the unique (page id, position) of each
     record.
     """
-    codes = sessions.where(F.col("id").isNotNull()).select(F.col("id").alias("code")).distinct()
     refs = asset_candidates(assets.select("page_id", "position", "public_id"), code_lengths(sessions))
-    hits = refs.select("code", "page_id", "position").join(codes, "code", "left_semi")
+    hits = refs.select("code", "page_id", "position").join(session_codes(sessions), "code", "left_semi")
     return hits.join(assets, ["page_id", "position"], "inner")
 
 
@@ -85,7 +83,8 @@ def code_matches(sessions: DataFrame, assets: DataFrame, with_list: bool = True)
     """Per distinct session code: matched records (sorted) and byte/pixel statistics.
 
     Statistics skip null values; a code whose matched values are all null
-    gets total 0 and a null mean.
+    gets total 0 and a null mean. Without the list, bytes and pixels travel in
+    the candidate rows, so the assets are read once and no record is joined back.
     """
     aggs = [
         F.count(F.lit(1)).alias("n_assets"),
@@ -95,8 +94,12 @@ def code_matches(sessions: DataFrame, assets: DataFrame, with_list: bool = True)
         F.avg("pixels").alias("avg_pixels"),
     ]
     if with_list:
+        matched = matched_records(sessions, assets)
         aggs.append(F.sort_array(F.collect_list(_asset_struct())).alias("uploaded_images"))
-    return matched_records(sessions, assets).groupBy(F.col("code").alias("id")).agg(*aggs)
+    else:
+        measured = asset_candidates(assets.select("public_id", "bytes", "pixels"), code_lengths(sessions))
+        matched = measured.select("code", "bytes", "pixels").join(session_codes(sessions), "code", "left_semi")
+    return matched.groupBy(F.col("code").alias("id")).agg(*aggs)
 
 
 def attach_matches(sessions: DataFrame, per_code: DataFrame, with_list: bool = True) -> DataFrame:

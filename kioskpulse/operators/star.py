@@ -17,8 +17,7 @@ from kioskpulse.operators import matching
 from kioskpulse.operators.metrics import daily_summary, dated, exact_mean, exact_total
 from kioskpulse.operators.sessions import options_columns, payment_columns, progress_columns
 
-NESTED_COLUMNS = [c for c in schemas.SESSION_COLUMNS if c not in ("total_images", "uploaded_images")]
-NESTED_COLUMNS.insert(NESTED_COLUMNS.index("total_bytes"), "uploaded_images")
+NESTED_COLUMNS = [c for c in schemas.SESSION_COLUMNS if c != "total_images"]
 
 FACT_COLUMNS = [
     "session_id", "start_time", "duration", "transaction_amount", "discount", "retry_attempts", "copies",

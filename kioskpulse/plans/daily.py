@@ -174,12 +174,6 @@ def completed_days(spark: SparkSession, progress: str) -> set[_dt.date]:
     return {r["dt"] for r in warehouse.read_or_empty(spark, progress, "dt date", "json").distinct().collect()}
 
 
-def landed_days(landed: Landed) -> tuple[_dt.date, _dt.date]:
-    """First and last landing day named by the extract runs."""
-    row = landed.extract_runs().agg(F.min("run_day").alias("a"), F.max("run_day").alias("b")).first()
-    return row["a"], row["b"]
-
-
 def run_backfill(
     spark: SparkSession,
     root: str,
@@ -198,7 +192,7 @@ def run_backfill(
     """
     first, last = as_date(d1), as_date(d2)
     if first is None or last is None:
-        lo, hi = landed_days(Landed(spark, root))
+        lo, hi = Landed(spark, root).landed_days()
         first, last = first or lo, last or hi
     progress = f"{out}/_progress"
     done = completed_days(spark, progress)

@@ -87,6 +87,22 @@ class Landed:
     def finished_runs(self) -> DataFrame:
         return self.extract_runs().where(F.col("finished_at").isNotNull())
 
+    def landed_days(self) -> tuple[_dt.date | None, _dt.date | None]:
+        """First and last landing day named by the extract runs."""
+        row = self.extract_runs().agg(F.min("run_day").alias("a"), F.max("run_day").alias("b")).first()
+        return row["a"], row["b"]
+
+    def calendar(self, unit: str = "day") -> DataFrame:
+        """Every ``day`` of the landed span as a date, or every ``hour`` of it as a UTC timestamp."""
+        first, last = self.landed_days()
+        if first is None:
+            return self.spark.createDataFrame([], f"{unit} {'date' if unit == 'day' else 'timestamp'}")
+        days = self.spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+        if unit == "day":
+            return days
+        hour = F.unix_date("day").cast("long") * 24 + F.explode(F.sequence(F.lit(0), F.lit(23)))
+        return days.select(F.timestamp_seconds(hour * 3600).alias("hour"))
+
     # -- sessions -------------------------------------------------------------
 
     def scan_sessions(self, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
@@ -113,6 +129,7 @@ class Landed:
         d2: DateLike = None,
         strict: bool = False,
         fields: list[str] | None = None,
+        page_columns: tuple[str, ...] = (),
     ) -> DataFrame:
         """One row per asset record of the good pages of the current runs of D1 to D2.
 
@@ -120,7 +137,8 @@ class Landed:
         the record fields as stored (all ten, or only ``fields``). Nothing is
         de-duplicated. With ``strict`` the read fails on the first bad page it
         meets, naming it. Naming ``fields`` lets the Parquet scan read just
-        those leaves of the nested listing.
+        those leaves of the nested listing. ``page_columns`` of the page are
+        kept with each of its records.
         """
         wanted = list(fields) if fields is not None else list(schemas.ASSET_FIELDS)
         pages = self.asset_pages().where(day_range("dt", d1, d2))
@@ -135,14 +153,15 @@ class Landed:
             pages = pages.where(good_page(wanted[0]))
             listing = [F.col(f"resources.{f}").alias(f) for f in wanted]
         # Project the wanted leaves before the run join so the scan reads only them.
-        pages = pages.select("page_id", "run_id", "dt", *listing)
+        pages = pages.select("page_id", "run_id", "dt", *page_columns, *listing)
         if not strict:
             pages = pages.join(current, ["run_id", "dt"], "left_semi")
         zipped = F.arrays_zip(*[F.col(f) for f in wanted])
-        records = pages.select("page_id", "dt", F.posexplode(zipped).alias("position", "r"))
+        records = pages.select("page_id", "dt", *page_columns, F.posexplode(zipped).alias("position", "r"))
         return records.select(
             "page_id",
             F.col("position").cast("int").alias("position"),
             "dt",
+            *page_columns,
             *[F.col("r")[f].alias(f) for f in wanted],
         )

@@ -48,9 +48,10 @@ def session(
     )
 
 
-def record(public_id: str | None, nbytes: int | None = 100, pixels: int | None = 1000, asset_id: str | None = None):
-    return (asset_id or f"asset-{public_id}", public_id, "image", f"https://img.test/{public_id}", nbytes, 10, 100, 0.1,
-            pixels, "2024-06-12T10:10:00Z")
+def record(public_id: str | None, nbytes: int | None = 100, pixels: int | None = 1000, asset_id: str | None = None,
+           kind: str = "image", created: str | None = "2024-06-12T10:10:00Z"):
+    return (asset_id or f"asset-{public_id}", public_id, kind, f"https://img.test/{public_id}", nbytes, 10, 100, 0.1,
+            pixels, created)
 
 
 def page(page_id: int, records: list | None, day: str = "2024-06-12", run_id: int = 1, page_no: int = 0,
