@@ -3,6 +3,7 @@
 from kioskpulse.functions.text import (
     SESSION_CODE_LENGTH,
     drop_error_keys,
+    folded,
     format_amount,
     json_string_list,
     session_key,
@@ -14,6 +15,8 @@ from kioskpulse.functions.timestamps import (
     format_date,
     parse_timestamp,
     utc_date,
+    utc_hour,
+    week_start,
     weekday_monday0,
 )
 
@@ -22,12 +25,15 @@ __all__ = [
     "TIMESTAMP_PATTERN",
     "drop_error_keys",
     "duration_seconds",
+    "folded",
     "format_amount",
     "format_date",
     "json_string_list",
     "parse_timestamp",
     "session_key",
     "utc_date",
+    "utc_hour",
+    "week_start",
     "weekday_monday0",
     "with_unit",
 ]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +61,21 @@ def format_amount(x: Column | str, grouping: bool = True, null_text: str = "N/A"
 def with_unit(text: Column, prefix: str = "", suffix: str = "", null_text: str = "N/A") -> Column:
     """Attach a unit to formatted text, leaving the null marker bare."""
     return F.when(text == F.lit(null_text), text).otherwise(F.concat(F.lit(prefix), text, F.lit(suffix)))
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """Every letter that decomposes into one plain character and combining marks, and those characters in the same order."""
+    pairs = []
+    for code in range(0x80, sys.maxunicode + 1):
+        parts = unicodedata.normalize("NFD", chr(code))
+        if len(parts) > 1 and len(plain := "".join(p for p in parts if not unicodedata.combining(p))) == 1:
+            pairs.append((chr(code), plain))
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def folded(text: Column | str, empty: str = "unknown") -> Column:
+    """Text without accents, case and outer white space, so that spellings of one choice are equal; ``empty`` for null or blank text."""
+    plain = F.regexp_replace(F.translate(_col(text), *_accented()), r"\p{M}", "")
+    bare = F.regexp_replace(F.lower(plain), r"(?U)^\s+|\s+$", "")
+    return F.when(bare != "", bare).otherwise(F.lit(empty))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
 
 _MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -45,6 +46,17 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """Start of a timestamp's clock hour in UTC, whatever the session zone."""
+    hours = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_seconds(hours * 3600)
+
+
+def week_start(d: Column | str) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(_col(d), F.weekday(_col(d)))
+
+
 def weekday_monday0(d: Column | str) -> Column:
     """Weekday number with Monday as 0 and Sunday as 6."""
     return F.weekday(_col(d)).cast("int")

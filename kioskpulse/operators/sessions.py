@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kioskpulse import schemas
 from kioskpulse.functions import duration_seconds, json_string_list, parse_timestamp, session_key
 
-MEASURES = ["total_images", "total_bytes", "avg_bytes", "total_pixels", "avg_pixels"]
+MEASURES = schemas.MEASURES
 
 # The record fields the rollup reads; the scan reads no other leaf of the listing.
 ROLLUP_FIELDS = ["public_id", "bytes", "pixels"]
@@ -168,20 +168,33 @@ def shape_sessions(
     groups = list(group_cols or [])
     extra = list(carry or [])
     joined = join_sessions_assets(paid, rollup, groups)
-    measures = [F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in MEASURES]
-    urls = uploaded_urls()
-    out = joined.select(
-        *groups,
+    out = joined.select(*groups, *_document_columns(), *_filled_measures(), *extra)
+    return out.select(*groups, *schemas.SESSION_COLUMNS, *extra)
+
+
+def _document_columns() -> list[Column]:
+    return [
         F.col("_id").alias("id"),
         F.col("id").alias("session_id"),
         *progress_columns(),
         *options_columns(missing_retry=False),
         *payment_columns(),
-        json_string_list(urls).alias("uploaded_images"),
-        *measures,
-        *extra,
-    )
-    return out.select(*groups, *schemas.SESSION_COLUMNS, *extra)
+        json_string_list(uploaded_urls()).alias("uploaded_images"),
+    ]
+
+
+def _filled_measures() -> list[Column]:
+    return [F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in MEASURES]
+
+
+def shape_documents(paid: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Session-table rows of ``paid`` without the image measures."""
+    return paid.select(*_document_columns(), *(carry or []))
+
+
+def attach_measures(rows: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Complete rows of :func:`shape_documents` with the image measures of their session code."""
+    return rows.join(rollup, "session_id", "left").withColumns(dict(zip(MEASURES, _filled_measures()))).select(*schemas.SESSION_COLUMNS)
 
 
 def session_table(

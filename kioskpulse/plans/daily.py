@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kioskpulse import schemas
 from kioskpulse.context import cut_lineage, work_dir
@@ -140,30 +141,15 @@ def session_table_upsert(spark: SparkSession, root: str, out: str | None = None)
 
     The copy fetched last wins, so re-extracts update rows instead of
     duplicating them, and runs that stopped early are never merged. Documents
-    stored by earlier loads stay. Every merge writes a new version of the table
-    and then records it, so a load that stops midway leaves the table as it was.
-    """
-    out = out or work_dir(spark, "upsert")
-    versions = f"{out}/_versions"
-    last = warehouse.read_or_empty(spark, versions, "version int", "json").agg(F.max("version")).first()[0] or 0
-    existing = spark.read.parquet(f"{out}/session_table/version={last}") if last else None
-    merged = warehouse.merge_by_id(existing, _finished_run_rows(Landed(spark, root)))
-    table = f"{out}/session_table/version={last + 1}"
-    merged.write.mode("overwrite").parquet(table)
-    spark.createDataFrame([(last + 1,)], "version int").coalesce(1).write.mode("append").json(versions)
-    return spark.read.parquet(table).select(*schemas.SESSION_COLUMNS)
-
-
-def _finished_run_rows(landed: Landed) -> DataFrame:
-    """Paid rows of every finished run, shaped as in the session table.
-
-    Measures come from every current asset record, so a row merged from an
-    early run still picks up images uploaded after its day.
+    stored by earlier loads stay. Every row gets the measures of all current
+    images, also of those uploaded after its document was stored.
     """
+    landed = Landed(spark, root)
+    table = warehouse.VersionedTable(spark, f"{out or work_dir(spark, 'upsert')}/session_table")
     docs = landed.session_docs().join(landed.finished_runs().select("run_id"), "run_id", "left_semi")
-    paid = ops.filter_paid_results(docs)
-    assets = landed.assets(fields=ops.ROLLUP_FIELDS)
-    return ops.session_table(paid, assets, "skip", carry=["fetched_at"])
+    incoming = ops.shape_documents(ops.filter_paid_results(docs), carry=["fetched_at"])
+    stored = table.write(warehouse.merge_by_id(table.read(), incoming))
+    return ops.attach_measures(stored, ops.asset_rollup(landed.assets(fields=ops.ROLLUP_FIELDS)))
 
 
 # -- backfill ------------------------------------------------------------------
@@ -183,29 +169,37 @@ def run_backfill(
     days_at_once: int = 4,
     on_day_done: Callable[[_dt.date], None] | None = None,
     fmt: str = "parquet",
+    again: bool = False,
 ) -> DataFrame:
     """Run the daily job for every day from D1 to D2 into ``out`` exactly once, resuming after a stop.
 
-    A few days run at a time; each is recorded in a progress ledger as soon as
-    all its outputs are written. A restart skips recorded days and replaces
-    whatever an interrupted day had written.
+    Days start in order, a few at a time; each is recorded in a progress ledger
+    as soon as all its outputs are written. When a day fails, the others that
+    were running end and are recorded first. A restart skips recorded days and
+    replaces whatever an interrupted day had written; ``again`` runs and
+    replaces recorded days, too.
     """
     first, last = as_date(d1), as_date(d2)
     if first is None or last is None:
         lo, hi = Landed(spark, root).landed_days()
         first, last = first or lo, last or hi
     progress = f"{out}/_progress"
-    done = completed_days(spark, progress)
+    done = set() if again else completed_days(spark, progress)
     todo = [d for i in range((last - first).days + 1) if (d := first + _dt.timedelta(days=i)) not in done]
     with ThreadPoolExecutor(days_at_once) as pool:
         for start in range(0, len(todo), days_at_once):
             running = {pool.submit(run_daily, spark, root, d, out, "replace", fmt): d for d in todo[start : start + days_at_once]}
+            failed = None
             for ended in as_completed(running):
-                ended.result()
+                if ended.exception() is not None:
+                    failed = failed or ended.exception()
+                    continue
                 d = running[ended]
                 spark.createDataFrame([(d,)], "dt date").coalesce(1).write.mode("append").json(progress)
                 if on_day_done is not None:
                     on_day_done(d)
+            if failed is not None:
+                raise failed
     return warehouse.read_table(spark, f"{out}/session_table", fmt)
 
 
@@ -216,6 +210,21 @@ def daily_backfill_restart(
     return run_backfill(spark, root, out or work_dir(spark, "backfill"), d1, d2)
 
 
+def daily_summary_backfill(
+    spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None, out: str | None = None, again: bool = False
+) -> DataFrame:
+    """Run the daily job for every day from D1 to D2 and return the stored summaries, each with its landing day ``dt``.
+
+    Late documents can give one landing day several dates, and one date rows of
+    several landing days; each stays as its own day's job wrote it.
+    """
+    out = out or work_dir(spark, "backfill")
+    run_backfill(spark, root, out, d1, d2, again=again)
+    days = day_range("dt", d1, d2)
+    stored = snapshots.read_json_lines(spark, f"{out}/daily_summary", T.StructType([*schemas.DAILY_SUMMARY.fields, T.StructField("dt", T.DateType())]))
+    return stored.where(days).select("dt", *schemas.DAILY_SUMMARY.fieldNames())
+
+
 # -- reference SQL (DuckDB) stating what each job returns ---------------------------
 
 
@@ -264,6 +273,10 @@ st AS (SELECT {sql.SESSION_COLUMNS_SQL}, f.dt FROM flat f LEFT JOIN rollup r ON
 
 DAILY_BACKFILL_RESTART_SQL = "WITH " + _PER_DAY_CTES + "\nSELECT * FROM st"
 
+DAILY_SUMMARY_BACKFILL_SQL = (
+    "WITH " + _PER_DAY_CTES + "\n" + sql.SUMMARY_SELECT.replace("SELECT ", "SELECT dt, ", 1) + "\n  FROM st WHERE start_time IS NOT NULL GROUP BY dt, date"
+)
+
 SESSION_TABLE_UPSERT_SQL = (
     "WITH "
     + sql.landed()

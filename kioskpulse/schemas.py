@@ -118,6 +118,9 @@ SESSION_TABLE = T.StructType(
 
 SESSION_COLUMNS = [f.name for f in SESSION_TABLE.fields]
 
+# The columns that come from a session's images.
+MEASURES = ["total_images", "total_bytes", "avg_bytes", "total_pixels", "avg_pixels"]
+
 # The warehouse table: the session table plus the day it was loaded for.
 WAREHOUSE_TABLE = T.StructType(SESSION_TABLE.fields + [T.StructField("dt", T.DateType())])
 

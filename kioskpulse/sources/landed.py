@@ -97,11 +97,11 @@ class Landed:
         first, last = self.landed_days()
         if first is None:
             return self.spark.createDataFrame([], f"{unit} {'date' if unit == 'day' else 'timestamp'}")
-        days = self.spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+        days = (last - first).days + 1
         if unit == "day":
-            return days
-        hour = F.unix_date("day").cast("long") * 24 + F.explode(F.sequence(F.lit(0), F.lit(23)))
-        return days.select(F.timestamp_seconds(hour * 3600).alias("hour"))
+            return self.spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+        start = (first - _dt.date(1970, 1, 1)).days * 24
+        return self.spark.range(start, start + days * 24).select(F.timestamp_seconds(F.col("id") * 3600).alias("hour"))
 
     # -- sessions -------------------------------------------------------------
 

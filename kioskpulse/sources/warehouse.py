@@ -62,8 +62,9 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return read_or_empty(spark, path, schemas.WAREHOUSE_TABLE, fmt)
 
 
-# Keyed table: the session table plus the fetch time of the copy each row came from.
-KEYED_TABLE_COLUMNS = [*schemas.SESSION_COLUMNS, "fetched_at"]
+# Keyed table: what a document says of its session, and the fetch time of the copy each row came from.
+# Image measures change with later uploads, so they are attached when the table is read.
+KEYED_TABLE_COLUMNS = [*(c for c in schemas.SESSION_COLUMNS if c not in schemas.MEASURES), "fetched_at"]
 
 
 def merge_by_id(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -74,8 +75,35 @@ def merge_by_id(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     repeated rows collapse to one. ``max_by`` aggregates partially per task,
     so a heavily re-extracted id is reduced before the shuffle.
     """
-    both = incoming.select(*KEYED_TABLE_COLUMNS)
+    both = incoming.select(*KEYED_TABLE_COLUMNS, F.lit(False).alias("stored"))
     if existing is not None:
-        both = existing.select(*KEYED_TABLE_COLUMNS).unionByName(both)
-    latest = both.groupBy("id").agg(F.max_by(F.struct(*KEYED_TABLE_COLUMNS), F.col("fetched_at")).alias("_row"))
+        both = existing.select(*KEYED_TABLE_COLUMNS, F.lit(True).alias("stored")).unionByName(both)
+    latest = both.groupBy("id").agg(F.max_by(F.struct(*KEYED_TABLE_COLUMNS), F.struct("fetched_at", "stored")).alias("_row"))
     return latest.select(*[F.col("_row")[c].alias(c) for c in KEYED_TABLE_COLUMNS])
+
+
+class VersionedTable:
+    """A table kept as numbered versions in one folder.
+
+    A write makes a new version and then records it, so a write that stops midway leaves the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.record = spark, path, f"{path}_versions"
+
+    def version(self) -> int:
+        """The number of the latest recorded version, 0 before the first."""
+        return read_or_empty(self.spark, self.record, "version int", "json").agg(F.max("version")).first()[0] or 0
+
+    def read(self, schema: T.StructType | str | None = None) -> DataFrame | None:
+        """The latest version; without one, None or an empty table of the given schema."""
+        if number := self.version():
+            return self.spark.read.parquet(f"{self.path}/version={number}")
+        return None if schema is None else self.spark.createDataFrame([], schema)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write and record the next version, and read it back."""
+        number = self.version() + 1
+        rows.write.mode("overwrite").parquet(f"{self.path}/version={number}")
+        self.spark.createDataFrame([(number,)], "version int").coalesce(1).write.mode("append").json(self.record)
+        return self.spark.read.parquet(f"{self.path}/version={number}")
