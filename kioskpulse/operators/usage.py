@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,3 +118,33 @@ def sales_anomalies(sales: DataFrame, hours: DataFrame, least_weeks: int = 3, de
     spread = (n * F.col("squares") - F.col("total").cast("decimal(18,0)") * F.col("total").cast("decimal(18,0)")).cast(whole) * n * deviations**2
     anomaly = (F.col("earlier_weeks") >= least_weeks) & (distance > spread)
     return known.select("hour", "sales", "earlier_weeks", "expected", F.coalesce(anomaly, F.lit(False)).alias("anomaly"))
+
+
+def demand_forecast(sales: DataFrame, history: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Expected sales of each hour of the week from ``as_of``, learned from the whole weeks of ``history`` before it.
+
+    The weekly total follows its linear trend; it is spread by the shares of the
+    weekdays and of the hours of a day, which many weeks and days state more steadily
+    than the 168 single hours do. ``week_before`` holds the sales one week earlier.
+    """
+    start = (as_of - _dt.date(1970, 1, 1)).days * 24
+    ahead = F.unix_seconds("hour") / 3600 - start  # hours from as_of, negative in the past
+    filled = history.join(sales, "hour", "left").select(ahead.cast("long").alias("ahead"), F.coalesce("sales", F.lit(0)).alias("sales"))
+    first = filled.agg(F.min("ahead")).first()[0] or 0
+    weeks = -min(first, 0) // 168
+    known = filled.where((F.col("ahead") < 0) & (F.col("ahead") >= -168 * weeks))
+    week, place = F.floor(F.col("ahead") / 168), F.pmod("ahead", F.lit(168))
+    cells = known.groupBy(week.alias("week"), F.floor(place / 24).alias("weekday"), (place % 24).alias("clock")).agg(F.sum("sales").alias("sales"))
+    totals = cells.groupBy("week").agg(F.sum("sales").alias("total"))
+    trend = totals.agg(
+        F.greatest(F.coalesce(F.regr_intercept("total", "week"), F.avg("total")), F.lit(0.0)).alias("expected"), F.sum("total").alias("all"))
+    weekdays = cells.groupBy("weekday").agg(F.sum("sales").alias("on_weekday"))
+    clocks = cells.groupBy("clock").agg(F.sum("sales").alias("on_clock"))
+    coming = sales.sparkSession.range(168).select("id", F.floor(F.col("id") / 24).alias("weekday"), (F.col("id") % 24).alias("clock"))
+    before = filled.where("ahead between -168 and -1").select((F.col("ahead") + 168).alias("id"), F.col("sales").alias("week_before"))
+    share = F.try_divide(F.col("on_weekday") * F.col("on_clock"), F.col("all") * F.col("all"))
+    return (
+        coming.join(weekdays, "weekday", "left").join(clocks, "clock", "left").join(before, "id", "left").crossJoin(F.broadcast(trend))
+        .select(F.timestamp_seconds((F.col("id") + start) * 3600).alias("hour"),
+                F.coalesce(F.col("expected") * share, F.lit(0.0)).alias("predicted_sales"),
+                F.coalesce("week_before", F.lit(0)).cast("long").alias("week_before")))

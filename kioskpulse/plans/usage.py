@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskpulse.operators import usage
@@ -9,6 +11,7 @@ from kioskpulse.operators.sessions import options_columns, payment_columns, prog
 from kioskpulse.plans import quality
 from kioskpulse.plans import sql_parts as sql
 from kioskpulse.plans.sessions import paid_sessions
+from kioskpulse.plans.star import as_of_date
 from kioskpulse.sources.landed import DateLike, Landed
 
 
@@ -28,6 +31,14 @@ def kiosks_in_use(spark: SparkSession, root: str) -> DataFrame:
     return usage.kiosks_in_use(quality.latest_session_docs(spark, root), Landed(spark, root).calendar("hour"))
 
 
+def hourly_demand_forecast(spark: SparkSession, root: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    """Expected sales of every hour of the week from Monday ``as_of``, from documents landed before it."""
+    monday = as_of_date(as_of)
+    landed = Landed(spark, root)
+    sales = usage.hourly_sales(paid_sessions(landed, None, monday - _dt.timedelta(days=1)))
+    return usage.demand_forecast(sales, landed.calendar("hour"), monday)
+
+
 # -- reference SQL (DuckDB) stating what each job returns ---------------------------
 
 

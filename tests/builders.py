@@ -36,6 +36,8 @@ def session(
     fetched: str = "2024-06-13T01:00:00",
     payment_missing: bool = False,
     progress: dict | None = None,
+    lang: str | None = "id",
+    look: str | None = "none",
 ):
     prog = progress if progress is not None else {
         k: v for k, v in {"appStartTime": "2024-06-12T09:55:00.000Z", "startTime": start, "endTime": end}.items()
@@ -44,7 +46,7 @@ def session(
     pay = None if payment_missing else (paid, amount, f"ORD-{code}", discount, "2024-06-12T10:15:00.000Z")
     return (
         _id, run_id, dt.date.fromisoformat(day), ts(fetched), code, page, prog,
-        ("id", "none", copies, retry, retry_count), pay, (urls if urls is not None else [],),
+        (lang, look, copies, retry, retry_count), pay, (urls if urls is not None else [],),
     )
 
 
