@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import base64
 import functools
-import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ENCODED = "struct<ids: array<int>, offsets: array<int>>"
+CODED = "struct<ids: array<int>, offsets: array<int>, decoded: binary>"
 
 # Scanner states: what the character before the current one leaves open.
 LETTERS, NUMBERS, OTHERS, JOINING, SPACES, ENDED, ONE_MORE, TWO_MORE = range(8)
@@ -62,10 +62,9 @@ def transition_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def class_table() -> np.ndarray:
     """Class by code point: letter, number, other or (as BREAK) white space; one more entry ends a text."""
     kinds = np.full(0x110001, OTHER, dtype=np.uint8)
-    for code in range(0x110000):
-        major = unicodedata.category(chr(code))[0]
-        if major in "LN":
-            kinds[code] = LETTER if major == "L" else NUMBER
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for kind, name in ((LETTER, "L"), (NUMBER, "N")):  # from the newest Unicode tables at hand
+        kinds[[ord(c) for c in regex.findall(rf"\p{{{name}}}", characters)]] = kind
     spaces = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
     kinds[spaces] = BREAK
     kinds[0x110000] = END
@@ -129,7 +128,7 @@ class _Slices(dict):
 class ByteBpe:
     """Encoder and decoder over a rank file (one base64 token and its rank a line)."""
 
-    def __init__(self, rank_file: str, cache_size: int = 500_000):
+    def __init__(self, rank_file: str, cache_size: int = 250_000):
         with open(rank_file, "rb") as lines:
             pairs = [line.split() for line in lines]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
@@ -237,31 +236,20 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *arrays]).astype(np.int32)))
 
 
-def encode_column(text: Column, rank_file: str) -> Column:
-    """Struct of ``ids`` and byte ``offsets`` of the whole text; null counts as empty."""
-
-    @F.arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
-        bpe = byte_bpe(rank_file)
-        ids = list(bpe.encode([t or "" for t in texts.to_pylist()]))
-        return pa.StructArray.from_arrays([_lists(ids), _lists([bpe.offsets(x) for x in ids])], ["ids", "offsets"])
-
-    return encode(text)
-
+def encode_round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document row: doc_id, ids, byte offsets of the tokens, and the bytes decoded from both again.
 
-def decode_column(encoded: Column, rank_file: str) -> Column:
-    """The bytes that ``encode_column`` encoded."""
+    Null texts count as empty; other columns are ignored.
+    """
 
-    @F.arrow_udf("binary")
-    def decode(encoded: pa.Array) -> pa.Array:
+    @F.arrow_udf(CODED)
+    def code(texts: pa.Array) -> pa.Array:
         bpe = byte_bpe(rank_file)
-        ids, offsets = (encoded.field(n) for n in ("ids", "offsets"))
-        return pa.array([bpe.decode(i.values.to_numpy(), o.values.to_numpy()) for i, o in zip(ids, offsets)], pa.binary())
-
-    return decode(encoded)
-
+        ids = list(bpe.encode([t or "" for t in texts.to_pylist()]))
+        offsets = [bpe.offsets(x) for x in ids]
+        decoded = pa.array([bpe.decode(i, o) for i, o in zip(ids, offsets)], pa.binary())
+        return pa.StructArray.from_arrays([_lists(ids), _lists(offsets), decoded], ["ids", "offsets", "decoded"])
 
-def encode_round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document row: doc_id, ids, offsets and the bytes decoded from them again."""
-    encoded = docs.select(docs[id_col].alias("doc_id"), encode_column(docs[text_col], rank_file).alias("encoded"))
-    return encoded.select("doc_id", "encoded.ids", "encoded.offsets", decode_column(F.col("encoded"), rank_file).alias("decoded"))
+    # Kept in an array, so that reading three fields does not run the function three times.
+    coded = docs.select(docs[id_col].alias("doc_id"), F.explode(F.array(code(docs[text_col]))).alias("coded"))
+    return coded.select("doc_id", "coded.*")
