@@ -2,22 +2,27 @@
 
 Overlong documents first fill whole windows of their own. The remainders are
 sorted by length, longest first, and each goes into the open window it fills
-best, found by a segment tree over remaining capacities. Tasks pack what they
-tokenised themselves, so no token is shuffled; each keeps a bounded buffer.
+best, found by a segment tree over remaining capacities. Only the lengths of the
+remainders are gathered, into tasks of bounded size, so the padding does not depend on
+how the documents are spread over partitions.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kioskpulse.llm.tables import written
 from kioskpulse.llm.tokenizing import text_encoder
 
-PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+PIECE = "piece long, doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids array<int>"
 
 
 class OpenWindows:
@@ -69,46 +74,66 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[tuple[int, in
     return places
 
 
+def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+    """The documents' ids in pieces of at most ``capacity``, each numbered and with its checksum."""
+    end = np.array([end_id], dtype="<u4").tobytes()
+    names = [column.split()[0] for column in PIECE.split(", ")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = text_encoder(tokenizer_file).encode
+        number = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            rows: list[tuple] = []
+            parts: list[bytes] = []
+
+            def finished() -> pa.RecordBatch:
+                bounds = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
+                tokens = pa.array(np.frombuffer(b"".join(parts), dtype="<i4"))
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(bounds), tokens)], names)
+
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encode(text.as_py()) + end
+                for start in range(0, len(ids), 4 * capacity):
+                    parts.append(ids[start : start + 4 * capacity])
+                    rows.append((number, doc, start // 4, len(parts[-1]) // 4, len(ids) // 4, zlib.crc32(parts[-1])))
+                    number += 1
+                if len(parts) > 5_000:
+                    yield finished()
+                    rows, parts = [], []
+            if parts:
+                yield finished()
+
+    return docs.mapInArrow(cut, PIECE)
+
+
+def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pack all lengths of a task."""
+    held = list(batches)
+    if any(map(len, held)):
+        table = pa.Table.from_batches(held)
+        windows, offsets = zip(*best_fit_decreasing(table["length"].to_pylist(), capacity))
+        first = TaskContext.get().partitionId() << 33
+        # Even numbers; whole windows have the odd ones.
+        numbers = pa.array((np.array(windows, dtype=np.int64) + first) * 2)
+        yield pa.RecordBatch.from_arrays([table["piece"].combine_chunks(), numbers, pa.array(offsets, pa.int64())], ["placed", "sequence_id", "offset"])
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 1024,
-                   buffer_tokens: int = 4_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset, ids.
+                   together: int = 500_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset, ids_crc32, ids.
 
     Every whole text (null counts as empty) is followed by ``end_id``. Pieces of
     a sequence follow each other from offset 0; what is left up to ``capacity``
-    is padding. A task packs after each ``buffer_tokens`` tokens and at its end.
+    is padding. About ``together`` remainders are packed with each other. Rows that repeat
+    an id are packed each for itself, other columns are ignored, and an empty table gives none.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer_file, True).encode
-        sequence = TaskContext.get().partitionId() << 33
-        pieces: list[tuple] = []
-        held = 0
-
-        def packed() -> pa.RecordBatch:
-            nonlocal sequence
-            places = best_fit_decreasing([len(p[3]) for p in pieces], capacity)
-            rows = [(doc, start, len(ids), total, sequence + window, offset)
-                    for (doc, start, total, ids), (window, offset) in zip(pieces, places)]
-            sequence += 1 + max(window for window, _ in places)
-            bounds = np.cumsum([0, *(len(p[3]) for p in pieces)]).astype(np.int32)
-            tokens = np.concatenate([p[3] for p in pieces]).astype(np.int32)
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-            return pa.RecordBatch.from_arrays(
-                [*columns, pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens))],
-                [column.split()[0] for column in PIECE.split(", ")])
-
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.frombuffer(encode(text) + end, dtype="<u4")
-                # A full-length piece opens a window of its own and leaves no room in it.
-                for start in range(0, len(ids), capacity):
-                    pieces.append((doc, start, len(ids), ids[start : start + capacity]))
-                held += len(ids)
-                if held >= buffer_tokens:
-                    yield packed()
-                    pieces, held = [], 0
-        if pieces:
-            yield packed()
-
-    return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("body")).mapInArrow(pack, PIECE)
+    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("body"))
+    pieces = written(_pieces(texts, tokenizer_file, end_id, capacity), "pieces")
+    rest = pieces.filter(F.col("length") < capacity).select("piece", "length")
+    tasks = max(1, math.ceil(rest.count() / together))
+    placed = rest.repartition(tasks, "piece").mapInArrow(lambda b: _place(b, capacity), "placed long, sequence_id long, offset long")
+    joined = pieces.join(written(placed, "placed"), F.col("piece") == F.col("placed"), "left")
+    return joined.select(
+        "doc_id", "start", "length", "doc_tokens", F.coalesce("sequence_id", F.col("piece") * 2 + 1).alias("sequence_id"),
+        F.coalesce("offset", F.lit(0)).cast("long").alias("offset"), "ids_crc32", "ids")

@@ -80,8 +80,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in 1024-token sequences."""
     packed = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
-    return packed.select("doc_id", "start", "length", token_files.ids_crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

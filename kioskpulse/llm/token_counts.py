@@ -21,7 +21,7 @@ def token_counter(tokenizer_file: str):
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        encode = text_encoder(tokenizer_file, True).encode
+        encode = text_encoder(tokenizer_file).encode
         return pa.array([len(encode(t.as_py())) // 4 for t in texts], pa.int64())
 
     return count

@@ -75,18 +75,17 @@ class EliasFano:
         return (high << self.low_bits) | (bits.astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64)))
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, keeps_space: bool = False,
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                       block_ids: int = 1_000_000, shards: int | None = None) -> None:
     """Write the ids of every whole text, each followed by ``end_id``, in ascending doc_id order.
 
     Null texts count as empty; null ids come first; rows repeating an id follow
-    each other. ``keeps_space`` tells byte-level tokenizer files, whose tokens
-    carry their leading space. A block ends at ``block_ids`` ids.
+    each other. A block ends at ``block_ids`` ids.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file, keeps_space)
+        encoder = text_encoder(tokenizer_file)
         small = encoder.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 and end_id < 1 << 16
         shard, number, before = TaskContext.get().partitionId(), 0, 0
         doc_ids: list = []
@@ -123,6 +122,29 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered.mapInArrow(blocks, BLOCK).write.parquet(path)
 
 
+def _boundaries(block: dict) -> EliasFano:
+    """The ends of a block's documents within its ids."""
+    kinds = (("low", np.uint8), ("high", np.uint8), ("samples", "<u4"))
+    return EliasFano(len(block["doc_ids"]), block["low_bits"], *(np.frombuffer(block[c], dtype=t) for c, t in kinds))
+
+
+def read_documents(spark, path: str, doc_ids: list[int]) -> DataFrame:
+    """The ids of a few documents: doc_id, ids. Only their own ends are looked up in the blocks that hold them."""
+    wanted = F.array(*map(F.lit, doc_ids)).cast("array<bigint>")
+    blocks = spark.read.schema(BLOCK).parquet(path).filter(F.arrays_overlap("doc_ids", wanted))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends, ids = _boundaries(row), np.frombuffer(row["ids"], dtype=row["id_type"])
+                own = [i for i, doc in enumerate(row["doc_ids"]) if doc in doc_ids]
+                parts = [ids[ends.select(i - 1) if i else 0 : ends.select(i)].astype(np.int32) for i in own]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["doc_ids"][i] for i in own], pa.int64()), pa.array(parts, pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+    return blocks.mapInArrow(found, "doc_id long, ids array<int>")
+
+
 def read_token_files(spark, path: str) -> DataFrame:
     """One row per document from the files: doc_id, start (ids of all documents before it), ids."""
     blocks = spark.read.schema(BLOCK).parquet(path)
@@ -133,8 +155,7 @@ def read_token_files(spark, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ends = EliasFano(len(row["doc_ids"]), row["low_bits"], *(np.frombuffer(row[c], dtype=t) for c, t in (
-                    ("low", np.uint8), ("high", np.uint8), ("samples", "<u4")))).values()
+                ends = _boundaries(row).values()
                 bounds = np.concatenate(([0], ends))
                 ids = np.frombuffer(row["ids"], dtype=row["id_type"]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
