@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskpulse.llm.byte_bpe import LETTER, class_table
@@ -44,14 +44,22 @@ def ranked(keys: np.ndarray, counts: np.ndarray, size: int = PROFILE_SIZE) -> np
     return keys[np.lexsort((keys, -counts))[:size]]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Counts of each language's n-grams, added up for about ``most`` of them at a time."""
     for batch in batches:
-        languages, texts = batch.column("lang").to_pylist(), batch.column("body").to_pylist()
+        languages, texts = batch.column("lang").to_pylist(), batch.column("body")
         for language in sorted(set(languages)):
-            found = [ngrams(t) for t, own in zip(texts, languages) if own == language]
-            keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            counts = np.bincount(at, weights=np.concatenate([c for _, c in found]), minlength=len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(keys), pa.string()), "gram": keys, "n": counts})
+            held, size = [], 0
+            own = [i for i, other in enumerate(languages) if other == language]
+            for i in own:
+                held.append(ngrams(texts[i].as_py()))
+                size += len(held[-1][0])
+                if size < most and i != own[-1]:
+                    continue
+                keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+                counts = np.bincount(at, weights=np.concatenate([c for _, c in held]), minlength=len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(keys), pa.string()), "gram": keys, "n": counts})
+                held, size = [], 0
 
 
 def fit_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
@@ -62,11 +70,11 @@ def fit_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.
     rows = labelled.select("lang", "body").dropna()
     counts = written(
         rows.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
-    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
-    return {
-        language: np.array([r.gram for r in counts.filter(F.col("lang") == language).orderBy(F.desc("n"), "gram").limit(size).collect()])
-        for language in languages
-    }
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    profiles: dict[str, list[int]] = {}
+    for row in counts.withColumn("place", place).filter(F.col("place") <= size).orderBy("lang", "place").collect():
+        profiles.setdefault(row.lang, []).append(row.gram)
+    return {language: np.array(grams) for language, grams in profiles.items()}
 
 
 def classify(text: str | None, profiles: dict[str, tuple[np.ndarray, np.ndarray]], size: int) -> tuple[str, float]:
@@ -107,7 +115,10 @@ def profiles_of(docs: DataFrame) -> dict[str, np.ndarray]:
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
-    """One row per document row: doc_id, held_out, lang_pred, score (0 to 1)."""
+    """One row per document row: doc_id, held_out, lang_pred, score (0 to 1).
+
+    Null texts and texts without a letter get ``und`` and 0; repeated rows get the same result.
+    """
     found = docs.select("doc_id", language_column(docs["text"], profiles_of(docs)).alias("found"))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.lang_pred", "found.score")
 

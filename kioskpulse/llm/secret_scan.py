@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskpulse.llm.tables import written
+from kioskpulse.llm.spans import running_ends
+from kioskpulse.llm.tables import quoted, written
 
 # A query is a list of clauses that must all hold; a clause is a set of
 # alternatives; an alternative holds if a text has all its trigrams.
@@ -133,16 +134,15 @@ def _steps(body: Column, rule: Rule) -> Column:
 
 def match_spans(body: Column, rule: Rule) -> Column:
     """Spans (start, end) of the rule's leftmost non-overlapping matches, in code points, end exclusive."""
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
-    def add(acc: Column, step: Column) -> Column:
-        start = acc["at"] + F.char_length(step["gap"])
-        end = start + F.char_length(step["hit"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        long_enough = F.char_length(step["value"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
+    def placed(steps: Column) -> Column:
+        ends = running_ends(F.transform(steps, lambda s: F.char_length(s["gap"]) + F.char_length(s["hit"])))
+        spans = F.zip_with(steps, ends, lambda s, end: F.struct(
+            (end - F.char_length(s["hit"])).alias("start"), end.alias("end"), F.char_length(s["value"]).alias("size")))
+        return F.filter(spans, lambda s: s["size"] >= rule.least)
 
-    return F.aggregate(_steps(body, rule), empty, add, lambda acc: acc["spans"])
+    # Named once, so the expressions are not run again for every use.
+    return F.transform(F.array(_steps(body, rule)), placed)[0]
 
 
 def _long_runs(rule: Rule) -> Rule:
@@ -188,23 +188,26 @@ def span_text(found: Column) -> Column:
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", mark: str = "[REDACTED]") -> DataFrame:
     """The documents with every found secret replaced by ``mark``; other texts and columns stay as they are.
 
-    A column ``n_chars`` is brought in line with the new text.
+    A column ``n_chars`` is brought in line with the new text. Null texts stay null, and
+    rows that repeat an id are redacted each for itself.
     """
-    columns = docs.columns
-    marked = written(candidates(docs.select("doc_id", F.coalesce(docs[text_col], F.lit("")).alias("body")), rules), "candidates")
-    marked = marked.withColumnRenamed("doc_id", "_candidate_id").withColumnRenamed("kinds", "_kinds")
-    out = docs.join(marked, docs["doc_id"].eqNullSafe(marked["_candidate_id"]), "left")
-    body = F.col(text_col)
+    texts = docs.select("doc_id", F.coalesce(docs[text_col], F.lit("")).alias("body"))
+    marked = written(candidates(texts, rules), "candidates").withColumnRenamed("doc_id", "candidate_id")
+    # The row travels as one struct, so its columns may have any name.
+    rows = docs.select(docs["doc_id"].alias("own_id"), docs[text_col].alias("body"), F.struct(*map(quoted, docs.columns)).alias("row"))
+    out = rows.join(marked, F.col("own_id").eqNullSafe(F.col("candidate_id")), "left")
+    body = F.col("body")
 
     def redacted(rule: Rule) -> Column:
         fast = _long_runs(rule)
         kept = F.transform(_steps(body, fast), lambda s: F.concat(
             s["gap"], F.when(F.char_length(s["value"]) >= rule.least, F.lit(mark)).otherwise(s["hit"])))
         tail = F.element_at(F.split(body, fast.pattern, -1), -1)
-        return F.when(_needs_scan(rule, body, F.col("_kinds")), F.concat(F.array_join(kept, ""), tail)).otherwise(body)
+        return F.when(_needs_scan(rule, body, F.col("kinds")), F.concat(F.array_join(kept, ""), tail)).otherwise(body)
 
     for rule in rules:
-        out = out.withColumn(text_col, redacted(rule))
-    if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.when(F.col(text_col).contains(mark), F.char_length(text_col).cast("long")).otherwise(F.col("n_chars")))
-    return out.select(columns)
+        out = out.withColumn("body", redacted(rule))
+    new = {text_col: body}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(body.contains(mark), F.char_length(body).cast("long")).otherwise(F.col("row.n_chars"))
+    return out.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -10,6 +10,11 @@ from kioskpulse.context import work_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever signs it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write a table as Parquet to a new folder under the shared working folder and read it back.
 
@@ -37,19 +42,16 @@ def keep_marked(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_
     text) and kept. Only the rows to drop are joined back. When a kept row is
     repeated (same id, same text), one of the repeats stays.
     """
-    columns = docs.columns
-    dropped = (
+    dropped = written(
         marks.groupBy("doc_id", "text_sha256")
-        .agg(F.bool_or("kept").alias("_repeat"), F.bool_and("kept").alias("_all"), F.count("*").alias("_rows"))
-        .filter(~F.col("_all") | (F.col("_rows") > 1))
-        .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), "_repeat")
-    )
-    dropped = written(dropped, "dropped")
-    tagged = docs.withColumns({"_doc_sha": text_digest(docs[text_col])})
+        .agg(F.bool_or("kept").alias("repeat"), F.bool_and("kept").alias("all"), F.count("*").alias("rows"))
+        .filter(~F.col("all") | (F.col("rows") > 1))
+        .select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha"), "repeat"), "dropped")
+    # The row travels as one struct, so its columns may have any name.
+    tagged = docs.select(docs[id_col].alias("own_id"), text_digest(docs[text_col]).alias("own_sha"), F.struct(*map(quoted, docs.columns)).alias("row"))
     matched = tagged.join(
-        dropped, tagged[id_col].eqNullSafe(dropped["_id"]) & (tagged["_doc_sha"] == dropped["_sha"]), "left")
-    kept = matched.filter(F.col("_repeat").isNull()).select(columns)
-    if dropped.filter("_repeat").isEmpty():
+        dropped, F.col("own_id").eqNullSafe(F.col("dropped_id")) & (F.col("own_sha") == F.col("dropped_sha")), "left")
+    kept = matched.filter(F.col("repeat").isNull()).select("row.*")
+    if dropped.filter("repeat").isEmpty():
         return kept
-    repeats = matched.filter("_repeat").dropDuplicates([id_col, "_doc_sha"]).select(columns)
-    return kept.unionByName(repeats)
+    return kept.unionByName(matched.filter("repeat").dropDuplicates(["own_id", "own_sha"]).select("row.*"))

@@ -9,7 +9,7 @@ import corpus_pipeline
 from kioskpulse.llm.near_dedup import shingle_items
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, "
-          "row string, label string, kept string, body string, node string, bag string")
+          "row string, label string, kept string, body string, _id string, _kinds string")
 
 
 def prose(seed: int, words: int = 60) -> str:
