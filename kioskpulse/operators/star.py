@@ -105,15 +105,6 @@ def operations_summary(nested: DataFrame) -> DataFrame:
     )
 
 
-def combined_summary(sales: DataFrame, behavior: DataFrame, operations: DataFrame) -> DataFrame:
-    """The three summaries joined on date, keeping dates present in any of them."""
-    return (
-        sales.join(behavior, "date", "full")
-        .join(operations, "date", "full")
-        .select(*schemas.DAILY_SUMMARY.fieldNames())
-    )
-
-
-def combined_summary_single_pass(nested: DataFrame) -> DataFrame:
-    """The same result as :func:`combined_summary` from one group-by instead of three plus two joins."""
+def combined_summary(nested: DataFrame) -> DataFrame:
+    """The sales, behaviour and operations summaries as one table: all three group the same rows by the same day."""
     return daily_summary(nested)

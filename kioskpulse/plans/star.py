@@ -96,13 +96,8 @@ def operations_summary(spark: SparkSession, root: str, d1: DateLike = None, d2:
 
 
 def combined_summary(spark: SparkSession, root: str, d1: DateLike = None, d2: DateLike = None) -> DataFrame:
-    """Sales, behaviour and operations summaries merged by date.
-
-    All three group the same rows by the same key, so one group-by computes
-    them together; the full outer joins of :func:`star.combined_summary`
-    would add two shuffles for the same result.
-    """
-    return star.combined_summary_single_pass(_nested_for_summaries(spark, root, d1, d2))
+    """Sales, behaviour and operations summaries merged by date, from one group-by."""
+    return star.combined_summary(_nested_for_summaries(spark, root, d1, d2))
 
 
 def history_days(as_of: DateLike, days: int = 14) -> tuple[_dt.date, _dt.date]:
@@ -134,7 +129,7 @@ def star_schema_refresh(
     nested = spark.read.parquet(f"{out}/nested_sessions")
     star.fact_sessions(nested).write.mode("overwrite").parquet(f"{out}/fact_sessions")
     star.dim_sessions(nested).write.mode("overwrite").parquet(f"{out}/dim_sessions")
-    return star.combined_summary(star.sales_summary(nested), star.behavior_summary(nested), star.operations_summary(nested))
+    return star.combined_summary(nested)
 
 
 # -- reference SQL (DuckDB) stating what each job returns ---------------------------
