@@ -91,9 +91,8 @@ def test_combined_summary_equals_three_way_join(spark, landed):
     nested = star.build_nested(sessions.Landed(spark, landed))
     from kioskpulse.operators import star as star_ops
 
-    three = star_ops.combined_summary(
-        star_ops.sales_summary(nested), star_ops.behavior_summary(nested), star_ops.operations_summary(nested)
-    )
+    parts = [star_ops.sales_summary(nested), star_ops.behavior_summary(nested), star_ops.operations_summary(nested)]
+    three = parts[0].join(parts[1], "date", "full").join(parts[2], "date", "full")
     assert one == summaries_rows(three)
 
 
