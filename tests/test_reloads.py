@@ -109,3 +109,12 @@ def test_strict_read_of_good_pages(spark):
     folder = land(spark, [], [page(1, [record("AAAAAA_01_x")]), page(2, None, run_id=9, status=500, error="made-up failure")],
                   [run(1, DAY), run(9, DAY, "2024-06-12T00:30:00")])
     assert [r.public_id for r in Landed(spark, folder).assets(DAY, DAY, strict=True).select(F.col("public_id")).collect()] == ["AAAAAA_01_x"]
+
+
+def test_stored_sessions_count_later_images(spark):
+    """A document that a later load no longer brings still gets the images uploaded since."""
+    out = tempfile.mkdtemp(prefix="measures-")
+    first = land(spark, [session("a", "AAAAAA")], [page(1, [record("AAAAAA_1")])], [run(1, DAY)])
+    later = land(spark, [session("b", "BBBBBB")], [page(1, [record("AAAAAA_1"), record("AAAAAA_2"), record("AAAAAA_3")])], [run(1, DAY)])
+    images = [{r.id: r.total_images for r in daily.session_table_upsert(spark, folder, out).collect()} for folder in (first, later)]
+    assert images == [{"a": 1.0}, {"a": 3.0, "b": 0.0}]
