@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kioskpulse.context import cut_lineage
+from kioskpulse.context import work_dir
 from kioskpulse.functions import parse_timestamp
 from kioskpulse.sources.landed import good_page
 
@@ -126,95 +126,94 @@ def profile_nulls(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def sorted_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The non-null values of ``columns`` as (c, v) rows, globally sorted and materialised.
+def values_at_ranks(
+    df: DataFrame, ranks: dict[str, set[int]], sizes: dict[str, int], few: int = 10_000, accuracy: int = 10_000
+) -> dict[tuple[str, int], float]:
+    """The exact values at 0-based ranks among the non-null values of each column, without sorting the column.
 
-    Columns are numbered ``c`` in the given order. The sort key (column,
-    value, row tag) is unique, so even a single value held by most rows is
-    spread over many tasks. Each row also carries its sort partition
-    ``part`` and a ``row`` number that grows along the order inside it.
+    ``sizes`` holds the number of those values. A wanted rank is known to lie in a gap
+    between two values. A sketch of the gap proposes values close to either side of the
+    rank, and counting the rows below them shows which smaller gap holds it. Only a gap of
+    at most ``few`` rows is sorted. Each step leaves about 4 / ``accuracy`` of a gap; rows
+    that share one value never count as a gap, however many they are.
     """
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])
-    )
-    values = df.select(cells.alias("x")).select("x.c", "x.v").where(F.col("v").isNotNull())
-    tagged = values.withColumn("tag", F.monotonically_increasing_id())
-    ordered = tagged.orderBy("c", "v", "tag").select(
-        "c", "v", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
-    )
-    return cut_lineage(ordered)
-
-
-def quantiles_of_sorted(ordered: DataFrame, n_columns: int, probabilities: list[float]) -> list[list[float | None]]:
-    """Exact quantiles (linear interpolation at p * (n - 1)) from :func:`sorted_values`.
-
-    Rows are counted per sort partition and column to locate each wanted
-    rank; only the values at those ranks (two per quantile and column) are
-    fetched.
-    """
-    counts = ordered.groupBy("part", "c").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).collect()
-    segments: dict[int, list[tuple[int, int]]] = {}
-    for r in sorted(counts, key=lambda r: r["part"]):
-        segments.setdefault(r["c"], []).append((r["n"], r["first"]))
-
-    def row_at(c: int, rank: int) -> int:
-        before = 0
-        for n, first in segments[c]:
-            if rank < before + n:
-                return first + (rank - before)
-            before += n
-        raise IndexError(rank)
-
-    def positions(c: int):
-        total = sum(n for n, _ in segments[c])
-        for p in probabilities:
-            pos = p * (total - 1)
-            yield pos, math.floor(pos), math.ceil(pos)
-
-    wanted = {(c, rank): row_at(c, rank) for c in segments for _, lo, hi in positions(c) for rank in (lo, hi)}
-    picks = ordered.sparkSession.createDataFrame([(c, row) for (c, _), row in wanted.items()], "c int, row bigint")
-    found = {(r["c"], r["row"]): r["v"] for r in ordered.join(F.broadcast(picks), ["c", "row"], "left_semi").collect()}
-    out = []
-    for c in range(n_columns):
-        if c not in segments:
-            out.append([None] * len(probabilities))
+    found: dict[tuple[str, int], float] = {}
+    # Per wanted rank: the gap's two values (None: no bound), rows up to the lower and rows below the upper one.
+    gaps = {(c, r): (None, None, 0, sizes[c]) for c, wanted in ranks.items() for r in wanted}
+    while gaps:
+        shared: dict[tuple, list[int]] = {}
+        for (c, r), gap in gaps.items():
+            shared.setdefault((c, *gap), []).append(r)
+        looks = []
+        for (c, low, high, before, upto), wanted in shared.items():
+            inside = F.col(c)
+            if low is not None:
+                inside = F.when(F.col(c) > low, inside)
+            if high is not None:
+                inside = F.when(F.col(c) < high, inside)
+            rows = upto - before
+            if rows <= few:
+                looks.append(F.sort_array(F.collect_list(inside)))
+            else:
+                shares = [(r - before + 0.5) / rows + side * 2 / accuracy for r in wanted for side in (-1, 1)]
+                looks.append(F.percentile_approx(inside, [min(max(s, 0.0), 1.0) for s in shares], accuracy))
+        seen = df.agg(*[look.alias(f"g{i}") for i, look in enumerate(looks)]).first()
+        points: set[tuple[str, float]] = set()
+        for ((c, _, _, before, upto), wanted), values in zip(shared.items(), seen):
+            if upto - before <= few:
+                for r in wanted:
+                    found[c, r] = values[r - before]
+                    del gaps[c, r]
+            else:
+                points |= {(c, v) for v in values}
+        if not points:
             continue
-        qs = []
-        for pos, lo, hi in positions(c):
-            v_lo, v_hi = found[(c, wanted[(c, lo)])], found[(c, wanted[(c, hi)])]
-            qs.append(v_lo + (pos - lo) * (v_hi - v_lo))
-        out.append(qs)
-    return out
-
-
-def profile_describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+        listed = sorted(points)
+        below = df.agg(*[
+            F.count_if(test).alias(f"{side}{i}") for i, (c, v) in enumerate(listed)
+            for side, test in (("below", F.col(c) < v), ("upto", F.col(c) <= v))]).first()
+        for i, (c, v) in enumerate(listed):
+            less, most = below[f"below{i}"], below[f"upto{i}"]
+            for (column, r), (low, high, before, upto) in list(gaps.items()):
+                if column != c:
+                    continue
+                if less <= r < most:
+                    found[c, r] = v
+                    del gaps[c, r]
+                elif most <= r and most > before:
+                    gaps[c, r] = (v, high, most, upto)
+                elif r < less < upto:
+                    gaps[c, r] = (low, v, before, less)
+    return found
+
+
+def profile_describe(df: DataFrame, columns: list[str] | None = None, **selection: int) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles per column.
 
-    The values are sorted and materialised once; the statistics are one
-    aggregate over them and the quartiles a lookup of a few ranks.
+    The columns are written once; the statistics are one aggregate over them. The
+    quartiles (linear between ranks, at p * (n - 1)) come from :func:`values_at_ranks`,
+    which ``selection`` sets.
     """
     cols = columns or NUMERIC_PROFILE_COLUMNS
-    ordered = sorted_values(df, cols)
-    stats = {
-        r["c"]: r
-        for r in ordered.groupBy("c")
-        .agg(
-            F.count("v").alias("count"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("std"),
-            F.min("v").alias("min"),
-            F.max("v").alias("max"),
-        )
-        .collect()
+    path = f"{work_dir(df.sparkSession, 'profile')}/values"
+    df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)]).write.parquet(path)
+    values = df.sparkSession.read.parquet(path)
+    measures = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    stats = values.agg(*[f(v).alias(f"{name}_{v}") for v in values.columns for name, f in measures.items()]).first()
+    places = {
+        v: [p * (stats[f"count_{v}"] - 1) for p in (0.25, 0.5, 0.75)] for v in values.columns if stats[f"count_{v}"]
     }
-    quartiles = quantiles_of_sorted(ordered, len(cols), [0.25, 0.5, 0.75])
+    at = values_at_ranks(
+        values, {v: {f(p) for p in where for f in (math.floor, math.ceil)} for v, where in places.items()},
+        {v: stats[f"count_{v}"] for v in places}, **selection)
     rows = []
-    for i, c in enumerate(cols):
-        st = stats.get(i)
-        if st is None:
-            rows.append((c, 0, None, None, None, None, None, None, None))
-        else:
-            rows.append((c, st["count"], st["mean"], st["std"], st["min"], *quartiles[i], st["max"]))
+    for c, v in zip(cols, values.columns):
+        quartiles = [None] * 3
+        if v in places:
+            quartiles = [
+                at[v, math.floor(p)] + (p - math.floor(p)) * (at[v, math.ceil(p)] - at[v, math.floor(p)]) for p in places[v]]
+        count, mean, std, least, most = (stats[f"{name}_{v}"] for name in measures)
+        rows.append((c, count, mean, std, least, *quartiles, most))
     schema = (
         "column string, count bigint, mean double, std double, min double, q25 double, q50 double, "
         "q75 double, max double"

@@ -90,6 +90,19 @@ def test_column_profiles(spark):
     assert tuple(sketch) == ("v", 100, 5.0, 5.0, 5.0)
 
 
+def test_quartiles_by_narrowing_gaps(spark):
+    # 0, 3, 6, ... 29,997 in mixed order beside a column in which 7 fills all ranks from 1,000 to 8,999.
+    rows = spark.range(10_000, numPartitions=7).selectExpr(
+        "double(id * 7919 % 10000 * 3) as a", "if(id < 8000, 7D, if(id < 9000, -double(id), double(id))) as b", "double(null) as c")
+    found = [tuple(r) for r in quality.profile_describe(rows, ["a", "b", "c"], few=20, accuracy=50).collect()]
+    assert found[0][4:] == (0.0, 7499.25, 14998.5, 22497.75, 29997.0)
+    assert found[1][4:] == (-8999.0, 7.0, 7.0, 7.0, 9999.0)
+    assert found[2] == ("c", 0) + (None,) * 7
+    ranks = {0, 999, 1000, 8999, 9000, 9999}
+    assert quality.values_at_ranks(rows, {"b": ranks}, {"b": 10_000}, few=5, accuracy=20) == {
+        ("b", 0): -8999.0, ("b", 999): -8000.0, ("b", 1000): 7.0, ("b", 8999): 7.0, ("b", 9000): 9000.0, ("b", 9999): 9999.0}
+
+
 def test_calendar_and_dates(spark):
     days = spark.createDataFrame([(dt.date(2024, 6, 16),), (dt.date(2024, 7, 1),)], "date date")
     assert [tuple(r) for r in metrics.calendar_features(days).orderBy("date").collect()] == [(dt.date(2024, 6, 16), 6, 6, 16, 1), (dt.date(2024, 7, 1), 0, 7, 1, 0)]
