@@ -127,7 +127,7 @@ def profile_nulls(df: DataFrame) -> DataFrame:
 
 
 def values_at_ranks(
-    df: DataFrame, ranks: dict[str, set[int]], sizes: dict[str, int], few: int = 10_000, accuracy: int = 10_000
+    df: DataFrame, ranks: dict[str, set[int]], sizes: dict[str, int], few: int = 50_000, accuracy: int = 10_000
 ) -> dict[tuple[str, int], float]:
     """The exact values at 0-based ranks among the non-null values of each column, without sorting the column.
 
@@ -153,7 +153,8 @@ def values_at_ranks(
                 inside = F.when(F.col(c) < high, inside)
             rows = upto - before
             if rows <= few:
-                looks.append(F.sort_array(F.collect_list(inside)))
+                ordered = F.sort_array(F.collect_list(inside))
+                looks.append(F.array(*[F.get(ordered, F.lit(r - before)) for r in wanted]))
             else:
                 shares = [(r - before + 0.5) / rows + side * 2 / accuracy for r in wanted for side in (-1, 1)]
                 looks.append(F.percentile_approx(inside, [min(max(s, 0.0), 1.0) for s in shares], accuracy))
@@ -161,8 +162,8 @@ def values_at_ranks(
         points: set[tuple[str, float]] = set()
         for ((c, _, _, before, upto), wanted), values in zip(shared.items(), seen):
             if upto - before <= few:
-                for r in wanted:
-                    found[c, r] = values[r - before]
+                for r, value in zip(wanted, values):
+                    found[c, r] = value
                     del gaps[c, r]
             else:
                 points |= {(c, v) for v in values}

@@ -22,13 +22,14 @@ from pyspark.sql import types as T
 
 from kioskpulse import schemas
 from kioskpulse.context import cut_lineage, work_dir
+from kioskpulse.functions import parse_timestamp, utc_date
 from kioskpulse.operators import forecast as fc
 from kioskpulse.operators import metrics, reports
 from kioskpulse.operators import sessions as ops
 from kioskpulse.plans import sql_parts as sql
 from kioskpulse.plans.star import as_of_date, history_days
 from kioskpulse.sources import snapshots
-from kioskpulse.sources.landed import DateLike, Landed
+from kioskpulse.sources.landed import DateLike, Landed, day_range
 
 HISTORY_DAYS = 14
 HORIZON_DAYS = 7
@@ -379,6 +380,16 @@ def forecast_errors(forecasts: DataFrame, actual: DataFrame, targets: list[str]
     )
 
 
+def metrics_of_days(landed: Landed, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Daily metrics of the sessions that started from ``first`` to ``last``, whenever they landed.
+
+    Other sessions are dropped before assets are joined and days are summed.
+    """
+    started = utc_date(parse_timestamp(F.col("progress")["startTime"]))
+    paid = ops.filter_paid_results(landed.sessions()).where(day_range(started, first, last))
+    return metrics.daily_metrics(ops.session_table(paid, landed.assets(fields=ops.ROLLUP_FIELDS), "zero"))
+
+
 def forecast_accuracy(
     spark: SparkSession, root: str, first: DateLike = "2024-05-20", last: DateLike = "2024-07-01",
     out: str | None = None,
@@ -387,13 +398,9 @@ def forecast_accuracy(
 
     Every Monday from ``first`` to ``last`` is forecast from its own 14-day
     history only; the forecast days are then scored against the actual daily
-    metrics of those dates, computed from every landed day. Nothing from the
-    scored week is used in training.
+    metrics of those dates. Nothing from the scored week is used in training.
     """
     forecasts = weekly_forecast_backfill(spark, root, first, last, out)
-    actual = metrics.daily_metrics(ops.session_table(
-        ops.filter_paid_results(Landed(spark, root).sessions()),
-        Landed(spark, root).assets(fields=ops.ROLLUP_FIELDS),
-        "zero",
-    ))
+    weeks = mondays(first, last)
+    actual = metrics_of_days(Landed(spark, root), weeks[0], weeks[-1] + _dt.timedelta(days=HORIZON_DAYS - 1))
     return forecast_errors(forecasts, actual).orderBy("as_of", "target")

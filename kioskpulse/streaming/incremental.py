@@ -13,8 +13,8 @@ each micro-batch (``foreachBatch``):
 2. finds the affected landing days: days with new rows, and days whose
    current run changed since the previous batch;
 3. recomputes per-(landing day, key) partial rollups of those days' current
-   assets (stored by landing day, sorted by hash bucket of the key) and
-   rewrites only the buckets of the rollup whose keys changed;
+   assets, stored by landing day and sorted by hash bucket of the key. The
+   rollup of a key is the sum of its partials, so no other day is rewritten;
 4. recomputes the session rows of the affected days, plus the days holding
    sessions whose key gained or lost assets, and rewrites just those
    ``dt`` partitions of the session table;
@@ -59,19 +59,6 @@ ROLLUP_PARTIAL = T.StructType(
     ]
 )
 
-ROLLUP = T.StructType(
-    [
-        T.StructField("session_id", T.StringType()),
-        T.StructField("total_images", T.LongType()),
-        T.StructField("total_bytes", T.LongType()),
-        T.StructField("avg_bytes", T.DoubleType()),
-        T.StructField("total_pixels", T.LongType()),
-        T.StructField("avg_pixels", T.DoubleType()),
-        T.StructField("live", T.BooleanType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
 SILVER = T.StructType([*schemas.SESSION_TABLE.fields, T.StructField("live", T.BooleanType()),
                        T.StructField("bucket", T.IntegerType()), T.StructField("dt", T.DateType())])
 
@@ -216,7 +203,7 @@ class IncrementalJob:
     # -- rollup -----------------------------------------------------------------------
 
     def update_rollup(self, landed: Landed, days: set[_dt.date], refresh: int) -> DataFrame:
-        """Rewrite the partial rollups of ``days`` and the rollup buckets they touch.
+        """Rewrite the partial rollups of ``days``, and of no other day.
 
         Returns the keys whose statistics may have changed.
         """
@@ -244,32 +231,26 @@ class IncrementalJob:
         touched_path = self.layout.table(f"state/touched_keys/refresh={refresh}")
         touched.write.mode("append").parquet(touched_path)
         touched = spark.read.schema("session_id string, bucket int").parquet(touched_path).distinct()
-        buckets = sorted(r[0] for r in touched.select("bucket").distinct().collect())
         tombstones = spark.createDataFrame([(None, 0, 0, 0, 0, 0, False, 0, d) for d in sorted(days)], ROLLUP_PARTIAL)
         # One folder per landing day, a large day split over several tasks; sorted so a bucket filter skips row groups.
         rows = fresh.unionByName(tombstones).hint("rebalance", "dt").sortWithinPartitions("bucket", "session_id")
         _overwrite(rows, partial_path, "dt")
-        if buckets:
-            self.rewrite_rollup_buckets(buckets)
         return touched
 
-    def rewrite_rollup_buckets(self, buckets: list[int]) -> None:
-        spark = self.spark
-        parts = read_or_empty(spark, self.layout.table("rollup_partials"), ROLLUP_PARTIAL)
-        parts = parts.where(F.col("bucket").isin(buckets) & F.col("live"))
-        rolled = parts.groupBy("bucket", "session_id").agg(
+    def rollup(self, codes: DataFrame | None = None) -> DataFrame:
+        """The rollup of every key, or of the keys in ``codes`` (session_id, bucket): its partials added up."""
+        parts = read_or_empty(self.spark, self.layout.table("rollup_partials"), ROLLUP_PARTIAL).where(F.col("live"))
+        if codes is not None:
+            # At most BUCKETS values: the partials are sorted by bucket, so the filter skips row groups.
+            buckets = sorted(r[0] for r in codes.select("bucket").distinct().collect())
+            parts = parts.where(F.col("bucket").isin(buckets)).join(codes, ["bucket", "session_id"], "left_semi")
+        return parts.groupBy("session_id").agg(
             F.sum("n").alias("total_images"),
             F.sum("bytes_sum").alias("total_bytes"),
             F.try_divide(F.sum("bytes_sum").cast("double"), F.sum("bytes_n")).alias("avg_bytes"),
             F.sum("pixels_sum").alias("total_pixels"),
             F.try_divide(F.sum("pixels_sum").cast("double"), F.sum("pixels_n")).alias("avg_pixels"),
-        ).select(*[c for c in ROLLUP.fieldNames() if c not in ("live", "bucket")], F.lit(True).alias("live"), "bucket")
-        tombstones = spark.createDataFrame([(None, 0, 0, None, 0, None, False, b) for b in buckets], ROLLUP)
-        _overwrite(rolled.unionByName(tombstones), self.layout.table("asset_rollup"), "bucket")
-
-    def rollup(self) -> DataFrame:
-        r = read_or_empty(self.spark, self.layout.table("asset_rollup"), ROLLUP).where(F.col("live"))
-        return r.select(*[c for c in ROLLUP.fieldNames() if c not in ("live", "bucket")])
+        )
 
     # -- sessions ---------------------------------------------------------------------
 
@@ -287,11 +268,7 @@ class IncrementalJob:
         first, last = min(days), max(days)
         paid = ops.filter_paid_results(landed.sessions(first, last)).where(F.col("dt").isin(sorted(days)))
         codes = paid.select(bucket_of(F.col("id")).alias("bucket"), F.col("id").alias("session_id")).distinct()
-        # At most BUCKETS values: listing them lets the rollup read skip the other bucket folders.
-        buckets = sorted(r[0] for r in codes.select("bucket").distinct().collect())
-        rollup = read_or_empty(spark, self.layout.table("asset_rollup"), ROLLUP).where(F.col("live") & F.col("bucket").isin(buckets))
-        needed = rollup.join(codes, ["bucket", "session_id"], "left_semi").drop("live", "bucket")
-        rows = ops.shape_sessions(paid, needed, carry=["dt"])
+        rows = ops.shape_sessions(paid, self.rollup(codes), carry=["dt"])
         tombstones = spark.createDataFrame(
             [tuple([None] * len(schemas.SESSION_COLUMNS)) + (False, 0, d) for d in sorted(days)], SILVER
         )

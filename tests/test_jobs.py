@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from builders import land, page, record, run, session
 from compare import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
@@ -156,6 +157,17 @@ def test_forecast_errors_match_a_direct_computation(spark):
     assert got[(d[2], "b")]["days"] == 1
 
 
+def test_scored_days_hold_all_their_sessions(spark):
+    """A session counts on the day it started, also when it lands later; sessions of other days do not count."""
+    docs = [session("a", "AAAAAA", amount=10), session("b", "BBBBBB", amount=5, day="2024-06-20", run_id=2),
+            session("c", "CCCCCC", amount=7, start="2024-06-13T00:00:00Z"), session("d", "DDDDDD", amount=9, start=None)]
+    pages = [page(1, [record("AAAAAA_1", 100)]), page(2, [record("BBBBBB_1", 30)], day="2024-06-20", run_id=2)]
+    folder = land(spark, docs, pages, [run(1, "2024-06-12"), run(2, "2024-06-20")])
+    day = dt.date(2024, 6, 12)
+    [row] = weekly.metrics_of_days(Landed(spark, folder), day, day).collect()
+    assert (row.date, row.daily_revenue, row.total_transactions) == (day, 15, 2)
+
+
 def test_forecast_accuracy_scores_every_week(spark, small_dir):
     acc = weekly.forecast_accuracy(spark, small_dir, "2024-06-24", "2024-07-01", fresh())
     rows = acc.collect()

@@ -84,7 +84,7 @@ def test_run_that_finishes_after_its_files_were_read(spark):
     assert landing.results() == ({"AAAAAA": 2}, {"a": 2}, {dt.date(2024, 6, 12): 1})
 
 
-@pytest.mark.parametrize("step", ["rewrite_rollup_buckets", "update_sessions", "update_summary"])
+@pytest.mark.parametrize("step", ["days_with_keys", "update_sessions", "update_summary"])
 def test_stop_in_the_middle_of_a_batch(spark, monkeypatch, step):
     """A later run no longer lists BBBBBB's image; the batch that brings it stops before one of its writes."""
     landing = Landing(spark)
@@ -103,6 +103,21 @@ def test_stop_in_the_middle_of_a_batch(spark, monkeypatch, step):
     assert summary == {dt.date(2024, 6, 12): 2}
 
 
+def test_later_images_leave_the_stored_rollup_of_other_days_alone(spark):
+    landing = Landing(spark)
+    landing.add([session("a", "AAAAAA"), session("b", "BBBBBB")], [page(1, [record("AAAAAA_01_x", 100), record("BBBBBB_01_x", 50)])])
+    landing.runs(run(1, DAY))
+    assert landing.results()[0] == {"AAAAAA": 1, "BBBBBB": 1}
+    stored = os.path.join(landing.layout.table("rollup_partials"), f"dt={DAY}")
+    files = sorted(os.listdir(stored))
+    landing.add([], [page(2, [record("AAAAAA_02_x", 300)], day="2024-06-13", run_id=2)])
+    landing.runs(run(1, DAY), run(2, "2024-06-13", "2024-06-14T00:30:00"))
+    assert landing.results()[:2] == ({"AAAAAA": 2, "BBBBBB": 1}, {"a": 2, "b": 1})
+    assert sorted(os.listdir(stored)) == files
+    sizes = {r.session_id: (r.total_bytes, r.avg_bytes) for r in IncrementalJob(spark, landing.layout).rollup().collect()}
+    assert sizes == {"AAAAAA": (400, 200.0), "BBBBBB": (50, 50.0)}
+
+
 def test_strict_read_of_good_pages(spark):
     from kioskpulse.sources.landed import Landed
 
