@@ -31,11 +31,14 @@ BACKOFF = 1.0
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratio (toxic over ordinary) of each word, and the mapping to a probability."""
+    """Log-likelihood ratio (toxic over ordinary) of each word, and the mapping to a probability.
+
+    Until it is calibrated, a text without evidence counts as ordinary.
+    """
 
     index: dict[str, int]
     ratios: np.ndarray  # by word; the last entry stands for all others
-    bias: float = 0.0
+    bias: float = -1.0
     slope: float = 1.0
 
     def evidence(self, text: str | None) -> float:
@@ -163,7 +166,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **settings: int) -> DataF
     """One row per document row: doc_id, held_out, score (0 to 1), predicted (1 from 0.5 on).
 
     Null and empty texts get the score of no evidence either way. Without any
-    usable label the score is 0.5 throughout.
+    usable label every score is the same and below 0.5.
     """
     model = fit_toxicity(docs, labels, **settings)
 

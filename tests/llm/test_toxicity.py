@@ -37,3 +37,11 @@ def test_every_labelled_text_is_counted(spark):
     counted = {name("word", i // 20) for i in range(12_000) if zlib.crc32(str(i).encode()) % 5 > 1 and
                any(zlib.crc32(str(j).encode()) % 5 > 1 for j in range(i // 20 * 20, i // 20 * 20 + 20) if j != i)}
     assert counted <= set(fit_toxicity(*tables(spark, texts)).index)
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    docs, labels = tables(spark, [("some words", 1), ("", 0), (None, 0)] * 4)
+    for known in (labels.limit(0), labels.selectExpr("doc_id", "int(null) as toxic")):
+        found = score_toxicity(docs, known).collect()
+        assert len(found) == 12 and len({r.score for r in found}) == 1
+        assert all(r.score < 0.5 and r.predicted == 0 for r in found)
