@@ -9,7 +9,6 @@ the models have not counted.
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -18,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,20 @@ DISCOUNT = 0.1
 BACKOFF = 1.0
 
 
+def word_keys(words: list[str]) -> np.ndarray:
+    """64-bit digests that stand for the words, so that a vocabulary is one array of numbers."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64)
+
+
+def places(words: list[str], keys: np.ndarray) -> np.ndarray:
+    """The place of each word in the sorted ``keys``; ``len(keys)`` for all others."""
+    if not len(keys):
+        return np.zeros(len(words), dtype=np.int64)
+    wanted = word_keys(words)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, len(keys))
+
+
 @dataclass
 class ToxicityModel:
     """Log-likelihood ratio (toxic over ordinary) of each word, and the mapping to a probability.
@@ -36,7 +50,7 @@ class ToxicityModel:
     Until it is calibrated, a text without evidence counts as ordinary.
     """
 
-    index: dict[str, int]
+    keys: np.ndarray  # of the words, sorted
     ratios: np.ndarray  # by word; the last entry stands for all others
     bias: float = -1.0
     slope: float = 1.0
@@ -46,8 +60,7 @@ class ToxicityModel:
         words = WORD.findall((text or "").lower())
         if not words:
             return 0.0
-        places = map(self.index.get, words, itertools.repeat(len(self.index)))
-        return float(self.ratios[np.fromiter(places, dtype=np.int64, count=len(words))].mean())
+        return float(self.ratios[places(words, self.keys)].mean())
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.bias + self.slope * evidence, -30, 30)))
@@ -61,11 +74,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts[toxic].update(set(WORD.findall(text.lower())))
         words = list(texts[0] | texts[1])
         yield pa.RecordBatch.from_pydict({
-            "word": pa.array(words, pa.string()), "ordinary": pa.array([texts[0][w] for w in words], pa.int64()),
+            "word": word_keys(words), "ordinary": pa.array([texts[0][w] for w in words], pa.int64()),
             "toxic": pa.array([texts[1][w] for w in words], pa.int64())})
 
 
-def _contexts(index: dict[str, int]):
+def _contexts(keys: np.ndarray):
     """The distinct pairs of a word of the vocabulary and the word before it, batch by batch.
 
     A pair packs the places of both in the vocabulary; all words outside it count as one.
@@ -75,9 +88,8 @@ def _contexts(index: dict[str, int]):
         for batch in batches:
             found = [np.zeros(0, dtype=np.int64)]
             for text in batch.column("body").to_pylist():
-                words = WORD.findall(text.lower())
-                places = np.fromiter(map(index.get, words, itertools.repeat(len(index))), dtype=np.int64, count=len(words))
-                found.append(np.unique((places[1:] << 32 | places[:-1])[places[1:] < len(index)]))
+                at = places(WORD.findall(text.lower()), keys)
+                found.append(np.unique((at[1:] << 32 | at[:-1])[at[1:] < len(keys)]))
             yield pa.RecordBatch.from_pydict({"pair": np.unique(np.concatenate(found))})
 
     return pairs
@@ -86,7 +98,7 @@ def _contexts(index: dict[str, int]):
 def build_model(words: pd.DataFrame) -> ToxicityModel:
     """Two interpolated Kneser-Ney models over one vocabulary.
 
-    words: word, ordinary, toxic (texts of either class that hold it) and contexts
+    words: word (its key, ascending), ordinary, toxic (texts of either class that hold it) and contexts
     (different words before it in both). The discounts' mass of either class goes
     to the words in proportion to their contexts. The fewer texts of a class can be
     expected to hold a word, the more its estimate leans on this shared backoff:
@@ -101,7 +113,7 @@ def build_model(words: pd.DataFrame) -> ToxicityModel:
         trust = total * shared / (total * shared + BACKOFF)
         estimate = trust * own + (1 - trust) * shared
         logs.append(np.log(estimate / estimate.sum()))
-    return ToxicityModel({w: i for i, w in enumerate(words["word"])}, np.append(logs[0] - logs[1], 0.0))
+    return ToxicityModel(words["word"].to_numpy(np.int64), np.append(logs[0] - logs[1], 0.0))
 
 
 def calibrate(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> None:
@@ -139,12 +151,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, calibrating: int = 5_000, l
     texts = written(bodies.join(known, "doc_id"), "labelled_texts")
     counted = texts.filter("not calibrates").select("body", "toxic")
     words = (
-        counted.mapInArrow(_count, "word string, ordinary long, toxic long").groupBy("word")
+        counted.mapInArrow(_count, "word long, ordinary long, toxic long").groupBy("word")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
         .filter(F.col("ordinary") + F.col("toxic") >= least_texts).toPandas().sort_values("word", ignore_index=True)
     )
     contexts = (
-        counted.mapInArrow(_contexts({w: i for i, w in enumerate(words["word"])}), "pair long").distinct()
+        counted.mapInArrow(_contexts(words["word"].to_numpy(np.int64)), "pair long").distinct()
         .groupBy(F.shiftright("pair", 32).alias("place")).count().toPandas().set_index("place")["count"]
     )
     words["contexts"] = contexts.reindex(words.index, fill_value=0)

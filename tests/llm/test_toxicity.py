@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 
-from kioskpulse.llm.toxicity import fit_toxicity, score_toxicity
+from kioskpulse.llm.toxicity import fit_toxicity, score_toxicity, word_keys
 
 
 def name(kind: str, n: int) -> str:
@@ -36,7 +36,7 @@ def test_every_labelled_text_is_counted(spark):
     texts = [(f"{name('word', i // 20)} {name('other', i % 7)}", 1) for i in range(12_000)]
     counted = {name("word", i // 20) for i in range(12_000) if zlib.crc32(str(i).encode()) % 5 > 1 and
                any(zlib.crc32(str(j).encode()) % 5 > 1 for j in range(i // 20 * 20, i // 20 * 20 + 20) if j != i)}
-    assert counted <= set(fit_toxicity(*tables(spark, texts)).index)
+    assert set(word_keys(sorted(counted)).tolist()) <= set(fit_toxicity(*tables(spark, texts)).keys.tolist())
 
 
 def test_nothing_is_toxic_without_labels(spark):
