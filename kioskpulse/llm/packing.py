@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kioskpulse.llm.tables import written
+from kioskpulse.llm.tables import broadcast_up_to, written
 from kioskpulse.llm.tokenizing import text_encoder
 
 PIECE = "piece long, doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids array<int>"
@@ -133,7 +133,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capaci
     rest = pieces.filter(F.col("length") < capacity).select("piece", "length")
     tasks = max(1, math.ceil(rest.count() / together))
     placed = rest.repartition(tasks, "piece").mapInArrow(lambda b: _place(b, capacity), "placed long, sequence_id long, offset long")
-    joined = pieces.join(written(placed, "placed"), F.col("piece") == F.col("placed"), "left")
+    # Places take about 50 bytes each in memory.
+    joined = pieces.join(broadcast_up_to(written(placed, "placed"), together), F.col("piece") == F.col("placed"), "left")
     return joined.select(
         "doc_id", "start", "length", "doc_tokens", F.coalesce("sequence_id", F.col("piece") * 2 + 1).alias("sequence_id"),
         F.coalesce("offset", F.lit(0)).cast("long").alias("offset"), "ids_crc32", "ids")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kioskpulse.context import work_dir
 
+# Ids with digests take about 130 bytes each in memory.
+MOST_BROADCAST = 200_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -26,6 +28,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_up_to(table: DataFrame, rows: int) -> DataFrame:
+    """A written table of short rows, marked for broadcasting if it has at most ``rows``; a larger one is joined by shuffling.
+
+    Spares moving whole texts to join a few decisions to them.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def normalised(text: Column) -> Column:
     """The text with A-Z lower-cased and null as empty: the form in which copies are compared."""
     return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
@@ -50,7 +60,8 @@ def keep_marked(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_
     # The row travels as one struct, so its columns may have any name.
     tagged = docs.select(docs[id_col].alias("own_id"), text_digest(docs[text_col]).alias("own_sha"), F.struct(*map(quoted, docs.columns)).alias("row"))
     matched = tagged.join(
-        dropped, F.col("own_id").eqNullSafe(F.col("dropped_id")) & (F.col("own_sha") == F.col("dropped_sha")), "left")
+        broadcast_up_to(dropped, MOST_BROADCAST),
+        F.col("own_id").eqNullSafe(F.col("dropped_id")) & (F.col("own_sha") == F.col("dropped_sha")), "left")
     kept = matched.filter(F.col("repeat").isNull()).select("row.*")
     if dropped.filter("repeat").isEmpty():
         return kept
