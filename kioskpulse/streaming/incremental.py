@@ -4,21 +4,25 @@ as extract runs land.
 Session documents and asset-listing pages arrive as Parquet files in two
 landing folders; extract_runs is a table re-read at every micro-batch, since
 a run's rows count only once it has finished and then replace those of the
-day's earlier runs. One Structured Streaming query reads both folders, and
-each micro-batch (``foreachBatch``):
-
-1. lands its rows in a bronze store laid out by landing day and batch id
-   (``dt=.../batch=...``), so a batch replayed after a failure overwrites
-   itself instead of doubling, and day filters prune folders;
-2. finds the affected landing days: days with new rows, and days whose
-   current run changed since the previous batch;
-3. recomputes per-(landing day, key) partial rollups of those days' current
+day's earlier runs. One Structured Streaming query reads both folders. Each
+micro-batch (``foreachBatch``) lands its rows in a bronze store laid out by
+landing day and batch id (``dt=.../batch=...``), so a batch replayed after a
+failure overwrites itself instead of doubling, and day filters prune folders.
+
+The outputs are refreshed when all landed files are read, and on the way
+there each time the number of batches has doubled. A day whose files come in
+many batches is so recomputed a few times, not once a batch, and the work
+grows with the rows, however many files hold them. A refresh:
+
+1. finds the affected landing days: days with rows landed since the previous
+   refresh, and days whose current run changed since;
+2. recomputes per-(landing day, key) partial rollups of those days' current
    assets, stored by landing day and sorted by hash bucket of the key. The
    rollup of a key is the sum of its partials, so no other day is rewritten;
-4. recomputes the session rows of the affected days, plus the days holding
+3. recomputes the session rows of the affected days, plus the days holding
    sessions whose key gained or lost assets, and rewrites just those
    ``dt`` partitions of the session table;
-5. recomputes per-(landing day, start date) partial sums of those days and
+4. recomputes per-(landing day, start date) partial sums of those days and
    re-adds the (small) partial table into the daily summary.
 
 Every rewrite is a dynamic partition overwrite; a partition that becomes
@@ -45,6 +49,9 @@ from kioskpulse.sources.warehouse import read_or_empty
 
 BUCKETS = 64
 
+# One row a day with a current run, and one without a day, so that the numbers are kept when no run has finished.
+STATE = "dt date, run_id bigint, refresh bigint, batch bigint"
+
 ROLLUP_PARTIAL = T.StructType(
     [
         T.StructField("session_id", T.StringType()),
@@ -114,12 +121,21 @@ class Layout:
         return f"{self.out}/{name}"
 
 
+@dataclass
+class State:
+    """The current run of each day, the number of refreshes and the last batch they cover."""
+
+    runs: dict[_dt.date, int]
+    refresh: int
+    batch: int
+
+
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
 
 def _days(df: DataFrame) -> set[_dt.date]:
-    """Distinct landing days of a DataFrame (a handful of values per batch)."""
+    """Distinct landing days of a DataFrame (one small value a day)."""
     return {r[0] for r in df.select("dt").distinct().collect() if r[0] is not None}
 
 
@@ -154,7 +170,7 @@ class IncrementalJob:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-        self.refresh(set())  # a run may have finished since its files were read
+        self.refresh()
 
     # -- one micro-batch ----------------------------------------------------------------
 
@@ -173,32 +189,46 @@ class IncrementalJob:
         pages = batch.where(F.col("kind") == "page").select("page.*")
         for rows, path in [(docs, self.layout.bronze_sessions), (pages, self.layout.bronze_pages)]:
             _overwrite(rows.withColumn("batch", F.lit(batch_id)), path, "dt", "batch")
-        new_days = _days(docs) | _days(pages)
         batch.unpersist()
-
-        self.refresh(new_days)
-
-    def refresh(self, new_days: set[_dt.date]) -> None:
-        """Bring all outputs in line with the bronze rows of ``new_days`` and with changed current runs.
+        if batch_id + 1 >= 2 * (self.state().batch + 1):
+            self.refresh()
+
+    def state(self) -> State:
+        """What the last complete refresh left: before the first one, no runs and no batch."""
+        rows = read_or_empty(self.spark, self.layout.table("state/current_runs"), STATE).collect()
+        batches = [r["batch"] for r in rows if r["batch"] is not None]
+        return State({r["dt"]: r["run_id"] for r in rows if r["dt"] is not None},
+                     max((r["refresh"] for r in rows), default=0), max(batches, default=-1))
+
+    def landed_since(self, batch: int) -> dict[_dt.date, int]:
+        """Landing days with bronze rows of later batches than ``batch``, each with its last batch (read from folder names)."""
+        found: dict[_dt.date, int] = {}
+        for path in (self.layout.bronze_sessions, self.layout.bronze_pages):
+            later = read_or_empty(self.spark, path, "dt date, batch bigint").where((F.col("batch") > batch) & F.col("dt").isNotNull())
+            for r in later.groupBy("dt").agg(F.max("batch").alias("batch")).collect():
+                found[r["dt"]] = max(r["batch"], found.get(r["dt"], -1))
+        return found
+
+    def refresh(self) -> None:
+        """Bring all outputs in line with the bronze rows landed since the last refresh and with changed current runs.
 
         The state table is written last and counts the refreshes that ended. An
         interrupted refresh leaves its touched keys under the same number, where
         the next one finds them.
         """
-        spark, landed = self.spark, self.landed()
+        spark, landed, state = self.spark, self.landed(), self.state()
         current = {r["dt"]: r["run_id"] for r in landed.current_runs().collect()}
-        state = self.layout.table("state/current_runs")
-        stored = read_or_empty(spark, state, "dt date, run_id bigint, refresh bigint").collect()
-        previous, number = {r["dt"]: r["run_id"] for r in stored}, max((r["refresh"] for r in stored), default=0)
-        days = new_days | {d for d in set(current) | set(previous) if current.get(d) != previous.get(d)}
+        previous, number, new = state.runs, state.refresh, self.landed_since(state.batch)
+        days = set(new) | {d for d in set(current) | set(previous) if current.get(d) != previous.get(d)}
         if not days:
             return
         touched_keys = self.update_rollup(landed, days, number)
         session_days = days | self.days_with_keys(touched_keys)
         self.update_sessions(landed, session_days)
         self.update_summary(session_days)
-        rows = [(d, r, number + 1) for d, r in sorted(current.items())]
-        spark.createDataFrame(rows, "dt date, run_id bigint, refresh bigint").coalesce(1).write.mode("overwrite").parquet(state)
+        batch = max(new.values(), default=state.batch)
+        rows = [(None, None, number + 1, batch), *((d, r, number + 1, batch) for d, r in sorted(current.items()))]
+        spark.createDataFrame(rows, STATE).coalesce(1).write.mode("overwrite").parquet(self.layout.table("state/current_runs"))
 
     # -- rollup -----------------------------------------------------------------------
 

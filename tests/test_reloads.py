@@ -118,6 +118,20 @@ def test_later_images_leave_the_stored_rollup_of_other_days_alone(spark):
     assert sizes == {"AAAAAA": (400, 200.0), "BBBBBB": (50, 50.0)}
 
 
+def test_a_day_in_many_files_is_recomputed_a_few_times(spark, monkeypatch):
+    landing = Landing(spark)
+    landing.runs(run(1, DAY))
+    for i in range(9):
+        landing.add([session(f"s{i}", "AAAAAA")], [page(i, [record(f"AAAAAA_0{i}_x")])])
+    refreshed = []
+    update = IncrementalJob.update_rollup
+    monkeypatch.setattr(IncrementalJob, "update_rollup", lambda job, *args: refreshed.append(1) or update(job, *args))
+    IncrementalJob(spark, landing.layout, max_files_per_trigger=1).run()
+    assert len(refreshed) == 5  # after 1, 2, 4 and 8 batches and at the end
+    assert landing.results() == ({"AAAAAA": 9}, {f"s{i}": 9 for i in range(9)}, {dt.date(2024, 6, 12): 9})
+    assert len(refreshed) == 5
+
+
 def test_strict_read_of_good_pages(spark):
     from kioskpulse.sources.landed import Landed
 
