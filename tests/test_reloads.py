@@ -132,6 +132,21 @@ def test_a_day_in_many_files_is_recomputed_a_few_times(spark, monkeypatch):
     assert len(refreshed) == 5
 
 
+def test_rows_landed_before_a_stop_are_counted_once(spark, monkeypatch):
+    """The job stops when its third batch is landed and not yet in the outputs."""
+    landing = Landing(spark)
+    landing.runs(run(1, DAY))
+    for i in range(4):
+        landing.add([session(f"s{i}", "AAAAAA")], [page(i, [record(f"AAAAAA_0{i}_x")])])
+    land_batch = IncrementalJob.process_batch
+    with monkeypatch.context() as patched:
+        patched.setattr(IncrementalJob, "process_batch", lambda job, rows, n: land_batch(job, rows, n) or (n == 2 and 1 / 0))
+        with pytest.raises(Exception, match="division by zero"):
+            IncrementalJob(spark, landing.layout, max_files_per_trigger=1).run()
+    assert {r.total_images for r in IncrementalJob(spark, landing.layout).rollup().collect()} == {2}
+    assert landing.results()[:2] == ({"AAAAAA": 4}, {f"s{i}": 4 for i in range(4)})
+
+
 def test_strict_read_of_good_pages(spark):
     from kioskpulse.sources.landed import Landed
 
