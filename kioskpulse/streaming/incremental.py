@@ -255,7 +255,10 @@ class IncrementalJob:
             "session_id", "n", "bytes_sum", "bytes_n", "pixels_sum", "pixels_n",
             F.lit(True).alias("live"), bucket_of(F.col("session_id")).alias("bucket"), "dt",
         )
-        touched = old.select("session_id", "bucket").unionByName(fresh.select("session_id", "bucket")).distinct()
+        # A partial that is the same as before comes twice; its key needs no new session rows.
+        partial = [c for c in ROLLUP_PARTIAL.fieldNames() if c != "live"]
+        both = old.select(*partial).unionByName(fresh.select(*partial)).groupBy(*partial).count()
+        touched = both.where("count = 1").select("session_id", "bucket").distinct()
         # The touched keys come partly from partials about to be overwritten: write them down first,
         # beside those of an interrupted attempt.
         touched_path = self.layout.table(f"state/touched_keys/refresh={refresh}")

@@ -147,6 +147,19 @@ def test_rows_landed_before_a_stop_are_counted_once(spark, monkeypatch):
     assert landing.results()[:2] == ({"AAAAAA": 4}, {f"s{i}": 4 for i in range(4)})
 
 
+def test_an_unchanged_listing_leaves_the_sessions_of_other_days_alone(spark):
+    landing, later = Landing(spark), "2024-06-13"
+    landing.add([session("a", "AAAAAA"), session("b", "AAAAAA", later, 2)], [page(1, [record("AAAAAA_01_x")])])
+    landing.runs(run(1, DAY), run(2, later))
+    assert landing.results()[1] == {"a": 1, "b": 1}
+    stored = os.path.join(landing.layout.table("session_table"), f"dt={later}")
+    files = sorted(os.listdir(stored))
+    landing.add([session("a", "AAAAAA", run_id=3)], [page(2, [record("AAAAAA_01_x")], run_id=3)])
+    landing.runs(run(1, DAY), run(2, later), run(3, DAY, "2024-06-14T00:30:00", trigger="manual"))
+    assert landing.results()[1] == {"a": 1, "b": 1}
+    assert sorted(os.listdir(stored)) == files
+
+
 def test_strict_read_of_good_pages(spark):
     from kioskpulse.sources.landed import Landed
 
