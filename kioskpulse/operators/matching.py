@@ -12,33 +12,49 @@ attached to every session row carrying that code.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskpulse import schemas
 
 
-def code_lengths(sessions: DataFrame) -> list[int]:
-    """The distinct lengths of the session codes (a handful of small integers)."""
-    rows = sessions.where(F.col("id").isNotNull()).select(F.length("id").alias("n")).distinct().collect()
-    return sorted(r["n"] for r in rows if r["n"] and r["n"] > 0)
+@dataclass(frozen=True)
+class CodeForm:
+    """The lengths that session codes have, and every character that occurs in one."""
+
+    lengths: tuple[int, ...]
+    characters: str
+
+
+def code_form(sessions: DataFrame) -> CodeForm:
+    """The form of the session codes: no more values than lengths times characters."""
+    codes = sessions.where(F.length("id") > 0).select("id", F.length("id").alias("n"))
+    places = codes.select("id", "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("at"))
+    rows = places.select("n", F.substring(F.col("id"), F.col("at"), F.lit(1)).alias("character")).distinct().collect()
+    return CodeForm(tuple(sorted({r["n"] for r in rows})), "".join(sorted({r["character"] for r in rows})))
+
 
+def asset_candidates(assets: DataFrame, form: CodeForm) -> DataFrame:
+    """One row per asset record and candidate code: each substring of its public id that has the form of a code.
 
-def asset_candidates(assets: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row per asset record and candidate code: each substring of its public id of a code length.
+    A substring with a character that no code has, such as a separator, equals no
+    code; it is left out here, before the join moves the candidates.
 
     One pass serves all lengths. Start positions are generated with
     ``explode(sequence(...))`` and cut with ``substring``, all plain
     (code-generated) expressions. Only the first occurrence of a substring is
     kept, so each (record, code) pair appears once without a de-duplicating shuffle.
     """
-    if not lengths:
+    if not form.lengths:
         return assets.withColumn("code", F.lit(None).cast("string")).where(F.lit(False))
     pid, n, start = F.col("public_id"), F.col("_length"), F.col("_start")
-    sized = assets.select("*", F.explode(F.array(*map(F.lit, lengths))).alias("_length")).where(F.length(pid) >= n)
+    sized = assets.select("*", F.explode(F.array(*map(F.lit, form.lengths))).alias("_length")).where(F.length(pid) >= n)
     rows = sized.select("*", F.explode(F.sequence(F.lit(1), F.length(pid) - n + 1)).alias("_start"))
     cut = rows.withColumn("code", F.substring(pid, start, n))
-    return cut.where(F.position(F.col("code"), pid) == start).drop("_start", "_length")
+    possible = F.translate("code", form.characters, "") == ""
+    return cut.where(possible & (F.position(F.col("code"), pid) == start)).drop("_start", "_length")
 
 
 def session_codes(sessions: DataFrame) -> DataFrame:
@@ -55,7 +71,7 @@ def matched_records(sessions: DataFrame, assets: DataFrame) -> DataFrame:
     joined back to their records on the unique (page id, position) of each
     record.
     """
-    refs = asset_candidates(assets.select("page_id", "position", "public_id"), code_lengths(sessions))
+    refs = asset_candidates(assets.select("page_id", "position", "public_id"), code_form(sessions))
     hits = refs.select("code", "page_id", "position").join(session_codes(sessions), "code", "left_semi")
     return hits.join(assets, ["page_id", "position"], "inner")
 
@@ -97,7 +113,7 @@ def code_matches(sessions: DataFrame, assets: DataFrame, with_list: bool = True)
         matched = matched_records(sessions, assets)
         aggs.append(F.sort_array(F.collect_list(_asset_struct())).alias("uploaded_images"))
     else:
-        measured = asset_candidates(assets.select("public_id", "bytes", "pixels"), code_lengths(sessions))
+        measured = asset_candidates(assets.select("public_id", "bytes", "pixels"), code_form(sessions))
         matched = measured.select("code", "bytes", "pixels").join(session_codes(sessions), "code", "left_semi")
     return matched.groupBy(F.col("code").alias("id")).agg(*aggs)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskpulse.functions import duration_seconds, parse_timestamp
-from kioskpulse.operators.matching import asset_candidates, code_lengths
+from kioskpulse.operators.matching import asset_candidates, code_form
 
 SLOT_MICROS = 600_000_000  # ten minutes
 
@@ -51,7 +51,7 @@ def attribute_assets(sessions: DataFrame, assets: DataFrame) -> DataFrame:
     starts = started.where(F.col("code").isNotNull() & F.col("at").isNotNull()).groupBy("code", "at").agg(F.min("_id").alias("value"))
     records = assets.select("page_id", "position", "asset_id", "public_id", parse_timestamp("created_at").alias("created"))
     made = records.where(F.col("created").isNotNull()).select("page_id", "position", "public_id", F.col("created").alias("at"))
-    named = asset_candidates(made, code_lengths(sessions)).select("page_id", "position", "code", "at")
+    named = asset_candidates(made, code_form(sessions)).select("page_id", "position", "code", "at")
     named = named.join(starts.select("code").distinct(), "code", "left_semi")
     owners = latest_before(starts, named.select("code", "at").distinct())
     # The latest start is the least number of microseconds counted backwards.
@@ -74,7 +74,7 @@ def file_owners(files: DataFrame, sessions: DataFrame) -> DataFrame:
     """Files with ``owner``: ``paid`` if a paid session's code occurs in the public id, ``unpaid`` if only others do, else ``none``."""
     paid = F.coalesce(F.col("payment.paid"), F.lit(False))
     codes = sessions.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("code")).agg(F.bool_or(paid).alias("paid"))
-    named = asset_candidates(files.select("asset_id", "public_id"), code_lengths(sessions))
+    named = asset_candidates(files.select("asset_id", "public_id"), code_form(sessions))
     owned = named.select("asset_id", "code").join(codes, "code").groupBy("asset_id").agg(F.bool_or("paid").alias("paid"))
     owner = F.when(F.col("paid"), "paid").when(~F.col("paid"), "unpaid").otherwise("none")
     return files.join(owned, "asset_id", "left").withColumn("owner", owner).drop("paid")

@@ -10,7 +10,7 @@ from builders import land, page, record, run, session, ts
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from kioskpulse.operators import ownership, usage
+from kioskpulse.operators import matching, ownership, usage
 from kioskpulse.plans import history, media, payments, summaries
 from kioskpulse.plans import usage as usage_jobs
 from kioskpulse.streaming.sales import SalesMonitor
@@ -62,6 +62,14 @@ def test_storage_counts_a_file_once_under_its_first_listing(spark):
         (second, "none", 0, 0, 1, 0), (second, "paid", 0, 0, 1, 10), (second, "unpaid", 1, 5, 1, 5)]
 
 
+def test_only_texts_that_could_be_codes_are_matched(spark):
+    codes = spark.createDataFrame([("AB12",), ("ABC",), ("é1A",), ("",), (None,)], "id string")
+    form = matching.code_form(codes)
+    assert form == matching.CodeForm((3, 4), "12ABCé")
+    files = spark.createDataFrame([("x/AB12_ABC-é1A",), ("AB",), (None,)], "public_id string")
+    assert rows(matching.asset_candidates(files, form), "code") == [("AB1",), ("AB12",), ("ABC",), ("B12",), ("é1A",)]
+
+
 def test_reported_revenue_against_payments(spark):
     folder = land(
         spark,
