@@ -55,11 +55,15 @@ def run_daily(
     out: str | None = None,
     mode: str = "append",
     fmt: str = "parquet",
+    landed: Landed | None = None,
 ) -> DailyOutputs:
-    """Run the daily job for ``day`` (passed in, never read from the clock)."""
+    """Run the daily job for ``day`` (passed in, never read from the clock).
+
+    ``landed`` stands in for the tables under ``root``, such as a copy divided by day.
+    """
     d = _required(day, "day")
     out = out or work_dir(spark, "daily")
-    landed = Landed(spark, root)
+    landed = landed or Landed(spark, root)
     bad_pages = quality.asset_page_quarantine(landed.current_pages(d, d))
     warehouse.replace_day(bad_pages, f"{out}/asset_page_quarantine", d)
     # The day's rows feed three outputs; materialise them once in the shared checkpoint folder.
@@ -177,7 +181,8 @@ def run_backfill(
     as soon as all its outputs are written. When a day fails, the others that
     were running end and are recorded first. A restart skips recorded days and
     replaces whatever an interrupted day had written; ``again`` runs and
-    replaces recorded days, too.
+    replaces recorded days, too. The landed rows of the days to run are first
+    divided by day, so that no day's job reads those of the others.
     """
     first, last = as_date(d1), as_date(d2)
     if first is None or last is None:
@@ -186,9 +191,10 @@ def run_backfill(
     progress = f"{out}/_progress"
     done = set() if again else completed_days(spark, progress)
     todo = [d for i in range((last - first).days + 1) if (d := first + _dt.timedelta(days=i)) not in done]
+    one_day = Landed(spark, root).split_by_day(todo, work_dir(spark, "landed_days")) if len(todo) > 1 else lambda d: None
     with ThreadPoolExecutor(days_at_once) as pool:
         for start in range(0, len(todo), days_at_once):
-            running = {pool.submit(run_daily, spark, root, d, out, "replace", fmt): d for d in todo[start : start + days_at_once]}
+            running = {pool.submit(run_daily, spark, root, d, out, "replace", fmt, one_day(d)): d for d in todo[start : start + days_at_once]}
             failed = None
             for ended in as_completed(running):
                 if ended.exception() is not None:

@@ -10,12 +10,14 @@ day's *current* run: the latest-started run of that day that finished.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kioskpulse import schemas
+from kioskpulse.sources.warehouse import read_or_empty
 
 DateLike = _dt.date | str | None
 
@@ -59,12 +61,14 @@ class Landed:
     spark: SparkSession
     root: str
     paths: dict[str, str] | None = None
+    may_lack: tuple[str, ...] = ()  # tables that are empty where their folder is missing
 
     def _read(self, name: str, schema) -> DataFrame:
         """Read one table; ``paths`` may point a table at any folder of Parquet files."""
         path = (self.paths or {}).get(name) or f"{self.root.rstrip('/')}/{name}.parquet"
         # Folder layouts may add partition columns of their own; keep the declared ones.
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        rows = read_or_empty(self.spark, path, schema) if name in self.may_lack else self.spark.read.schema(schema).parquet(path)
+        return rows.select(*schema.fieldNames())
 
     def session_docs(self) -> DataFrame:
         return self._read("session_docs", schemas.SESSION_DOCS)
@@ -75,6 +79,21 @@ class Landed:
     def extract_runs(self) -> DataFrame:
         return self._read("extract_runs", schemas.EXTRACT_RUNS)
 
+    def split_by_day(self, days: list[_dt.date], folder: str) -> Callable[[_dt.date], Landed]:
+        """Copy the documents and pages of ``days`` into one folder a day, and return how to read a single day.
+
+        Jobs that take many days one by one then read every row twice, not once a day.
+        """
+        for name, rows in (("session_docs", self.session_docs()), ("asset_pages", self.asset_pages())):
+            wanted = rows.where(day_range("dt", min(days), max(days)) & F.col("dt").isin(days))
+            wanted.withColumn("day", F.col("dt")).write.partitionBy("day").parquet(f"{folder}/{name}")
+
+        def one_day(d: _dt.date) -> Landed:
+            paths = {name: f"{folder}/{name}/day={d.isoformat()}" for name in ("session_docs", "asset_pages")}
+            return Landed(self.spark, self.root, {**(self.paths or {}), **paths}, may_lack=tuple(paths))
+
+        return one_day
+
     # -- runs ---------------------------------------------------------------
 
     def current_runs(self, d1: DateLike = None, d2: DateLike = None) -> DataFrame:

@@ -39,6 +39,23 @@ def test_an_emptied_day_replaces_its_rows(spark):
     assert [r.dt for r in spark.read.parquet(f"{out}/session_table").select("dt").collect()] == [dt.date(2024, 6, 13)]
 
 
+def test_a_backfill_hands_each_day_its_own_rows(spark, monkeypatch):
+    days = [DAY, "2024-06-13", "2024-06-14"]
+    folder = land(spark, [session("a", "AAAAAA", amount=1), session("b", "BBBBBB", days[1], 2, amount=2)],
+                  [page(1, [record("AAAAAA_1")]), page(2, [record("AAAAAA_2")], days[2], 3)],
+                  [run(i + 1, d) for i, d in enumerate(days)])
+    read, build = {}, daily.build_session_table
+
+    def noting(landed, d, *args):
+        read[d.isoformat()] = [sorted(r.dt.isoformat() for r in t.select("dt").collect()) for t in (landed.session_docs(), landed.asset_pages())]
+        return build(landed, d, *args)
+
+    monkeypatch.setattr(daily, "build_session_table", noting)
+    found = daily.daily_summary_backfill(spark, folder).collect()
+    assert sorted((r.dt.isoformat(), r.transaction_amount) for r in found) == [(DAY, 1), (days[1], 2)]
+    assert read == {DAY: [[DAY], [DAY]], days[1]: [[days[1]], []], days[2]: [[], [days[2]]]}
+
+
 def test_merge_keeps_updates_and_ignores(spark):
     out = tempfile.mkdtemp(prefix="merge-")
 
