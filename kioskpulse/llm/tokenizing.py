@@ -28,6 +28,26 @@ SETTLED = re.compile(
 LONG_GAP = re.compile(r"\s{1000}")
 
 
+CLASSES = re.compile(r"\[(\^?)((?:\\p\{[LN]\}|\\s)+)\]")
+
+
+def _ascii_pattern(pattern: str) -> re.Pattern | regex.Pattern:
+    """A pattern for ASCII texts only, its classes of letters, numbers and spaces written out as ranges.
+
+    The standard library then matches it about twice as fast as the regex module,
+    which is kept for patterns with anything else to translate.
+    """
+    if "\\" in CLASSES.sub("", pattern):
+        return regex.compile(pattern)
+    signs = "".join(map(chr, range(128)))
+
+    def ranges(found: re.Match) -> str:
+        runs = regex.finditer(f"[{found[2]}]+", signs)
+        return f"[{found[1]}" + "".join(rf"\x{r.start():02x}-\x{r.end() - 1:02x}" for r in runs) + "]"
+
+    return re.compile(CLASSES.sub(ranges, pattern))
+
+
 def _byte_signs() -> dict[str, int]:
     """The characters that stand for single bytes in byte-level files: printable ones for themselves, others from U+0100 on."""
     own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -73,11 +93,12 @@ def _fast_encoder(spec: dict) -> Callable[[str], np.ndarray] | None:
     parts = steps.get("pretokenizers", [])
     normal = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
     if model.get("end_of_word_suffix") == WORD_END and normal == ["NFC", "Replace", "Lowercase"] and [p["type"] for p in parts] == ["Split", "ByteLevel"]:
-        words = regex.compile(parts[0]["pattern"]["Regex"])
+        pattern = parts[0]["pattern"]["Regex"]
+        words, ascii_words = regex.compile(pattern), _ascii_pattern(pattern)
         merges, ids = _merging(model, r"[^\x00]+\x00")
 
         def encode(text: str) -> np.ndarray:
-            found = words.findall(unicodedata.normalize("NFC", text).lower())
+            found = ascii_words.findall(text.lower()) if text.isascii() else words.findall(unicodedata.normalize("NFC", text).lower())
             return ids[merges.encode_to_numpy("\0".join([*found, ""]), disallowed_special=())]
 
         return encode

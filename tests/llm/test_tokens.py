@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
+from kioskpulse.llm import tokenizing
 from kioskpulse.llm.byte_bpe import encode_round_trip
 from kioskpulse.llm.packing import pack_documents
 from kioskpulse.llm.token_files import read_documents, read_token_files, write_token_files
@@ -34,6 +37,14 @@ def test_fast_encoding_equals_the_library(name):
         assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == ids, text[:20]
 
 
+def test_ascii_words_are_those_of_the_whole_pattern():
+    pattern = r"'s|'t|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    text = " a".join(chr(a) + chr(b) for a in range(128) for b in range(128))
+    fast = tokenizing._ascii_pattern(pattern)
+    assert isinstance(fast, re.Pattern) and fast.findall(text) == regex.findall(pattern, text)
+    assert tokenizing._ascii_pattern(r"\d+|[\p{L}]+").findall("a1") == ["a", "1"]
+
+
 def test_round_trip_of_letters_from_new_unicode_versions(spark):
     path = tokenizer("byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:
