@@ -192,9 +192,10 @@ def shape_documents(paid: DataFrame, carry: list[str] | None = None) -> DataFram
     return paid.select(*_document_columns(), *(carry or []))
 
 
-def attach_measures(rows: DataFrame, rollup: DataFrame) -> DataFrame:
+def attach_measures(rows: DataFrame, rollup: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Complete rows of :func:`shape_documents` with the image measures of their session code."""
-    return rows.join(rollup, "session_id", "left").withColumns(dict(zip(MEASURES, _filled_measures()))).select(*schemas.SESSION_COLUMNS)
+    measured = rows.join(rollup, "session_id", "left").withColumns(dict(zip(MEASURES, _filled_measures())))
+    return measured.select(*schemas.SESSION_COLUMNS, *(carry or []))
 
 
 def session_table(

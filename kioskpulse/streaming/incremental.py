@@ -5,7 +5,8 @@ Session documents and asset-listing pages arrive as Parquet files in two
 landing folders; extract_runs is a table re-read at every micro-batch, since
 a run's rows count only once it has finished and then replace those of the
 day's earlier runs. One Structured Streaming query reads both folders. Each
-micro-batch (``foreachBatch``) lands its rows in a bronze store laid out by
+micro-batch (``foreachBatch``) puts what the outputs take from its rows (paid
+results, and the image measures of good pages) in a bronze store laid out by
 landing day and batch id (``dt=.../batch=...``), so a batch replayed after a
 failure overwrites itself instead of doubling, and day filters prune folders.
 
@@ -19,11 +20,13 @@ grows with the rows, however many files hold them. A refresh:
 2. recomputes per-(landing day, key) partial rollups of those days' current
    assets, stored by landing day and sorted by hash bucket of the key. The
    rollup of a key is the sum of its partials, so no other day is rewritten;
-3. recomputes the session rows of the affected days, plus the days holding
-   sessions whose key gained or lost assets, and rewrites just those
-   ``dt`` partitions of the session table;
-4. recomputes per-(landing day, start date) partial sums of those days and
-   re-adds the (small) partial table into the daily summary.
+3. rewrites the session rows of the affected days, without image measures.
+   Codes repeat by chance, and in a large table nearly every day shares one
+   with the new images; so measures are attached when the table is read, and
+   no session row is written again because of another day's images;
+4. recomputes per-(landing day, start date) partial sums of the affected days,
+   plus the days holding sessions whose key gained or lost assets, and re-adds
+   the (small) partial table into the daily summary.
 
 Every rewrite is a dynamic partition overwrite; a partition that becomes
 empty keeps one tombstone row, so an overwrite always replaces its old rows.
@@ -44,7 +47,7 @@ from kioskpulse import schemas
 from kioskpulse.functions import session_key, utc_date
 from kioskpulse.operators import sessions as ops
 from kioskpulse.operators.metrics import DURATION_DECIMAL
-from kioskpulse.sources.landed import Landed
+from kioskpulse.sources.landed import Landed, good_page
 from kioskpulse.sources.warehouse import read_or_empty
 
 BUCKETS = 64
@@ -66,7 +69,9 @@ ROLLUP_PARTIAL = T.StructType(
     ]
 )
 
-SILVER = T.StructType([*schemas.SESSION_TABLE.fields, T.StructField("live", T.BooleanType()),
+# Session rows as stored: without the measures of their images.
+DOCUMENT_FIELDS = [f for f in schemas.SESSION_TABLE.fields if f.name not in schemas.MEASURES]
+SILVER = T.StructType([*DOCUMENT_FIELDS, T.StructField("live", T.BooleanType()),
                        T.StructField("bucket", T.IntegerType()), T.StructField("dt", T.DateType())])
 
 SUMMARY_PARTIAL = T.StructType(
@@ -131,7 +136,9 @@ class State:
 
 
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+    # Link signatures are random hex digits, which zstd halves and the default codec leaves as they are.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+    writer.partitionBy(*partitions).parquet(path)
 
 
 def _days(df: DataFrame) -> set[_dt.date]:
@@ -183,13 +190,13 @@ class IncrementalJob:
         return Landed(self.spark, self.layout.out, paths=paths)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch = batch.persist()
-        docs = batch.where(F.col("kind") == "doc").select("doc.*")
-        pages = batch.where(F.col("kind") == "page").select("page.*")
+        docs = ops.filter_paid_results(batch.where(F.col("kind") == "doc").select("doc.*"))
+        pages = batch.where(F.col("kind") == "page").select("page.*").where(good_page())
+        # Of an image, the rollup needs the session key (which is its own key) and the sizes.
+        image = F.transform("resources", lambda r: F.struct(session_key(r["public_id"]).alias("public_id"), r["bytes"].alias("bytes"), r["pixels"].alias("pixels")))
+        pages = pages.select("page_id", "run_id", "dt", "status", image.alias("resources"))
         for rows, path in [(docs, self.layout.bronze_sessions), (pages, self.layout.bronze_pages)]:
             _overwrite(rows.withColumn("batch", F.lit(batch_id)), path, "dt", "batch")
-        batch.unpersist()
         if batch_id + 1 >= 2 * (self.state().batch + 1):
             self.refresh()
 
@@ -223,9 +230,8 @@ class IncrementalJob:
         if not days:
             return
         touched_keys = self.update_rollup(landed, days, number)
-        session_days = days | self.days_with_keys(touched_keys)
-        self.update_sessions(landed, session_days)
-        self.update_summary(session_days)
+        self.update_sessions(landed, days)
+        self.update_summary(days | self.days_with_keys(touched_keys))
         batch = max(new.values(), default=state.batch)
         rows = [(None, None, number + 1, batch), *((d, r, number + 1, batch) for d, r in sorted(current.items()))]
         spark.createDataFrame(rows, STATE).coalesce(1).write.mode("overwrite").parquet(self.layout.table("state/current_runs"))
@@ -255,28 +261,24 @@ class IncrementalJob:
             "session_id", "n", "bytes_sum", "bytes_n", "pixels_sum", "pixels_n",
             F.lit(True).alias("live"), bucket_of(F.col("session_id")).alias("bucket"), "dt",
         )
-        # A partial that is the same as before comes twice; its key needs no new session rows.
+        # A partial that is the same as before comes twice; its key leaves the summary of other days as it is.
         partial = [c for c in ROLLUP_PARTIAL.fieldNames() if c != "live"]
         both = old.select(*partial).unionByName(fresh.select(*partial)).groupBy(*partial).count()
-        touched = both.where("count = 1").select("session_id", "bucket").distinct()
+        touched = both.where("count = 1").select("session_id", "bucket")
         # The touched keys come partly from partials about to be overwritten: write them down first,
         # beside those of an interrupted attempt.
         touched_path = self.layout.table(f"state/touched_keys/refresh={refresh}")
         touched.write.mode("append").parquet(touched_path)
-        touched = spark.read.schema("session_id string, bucket int").parquet(touched_path).distinct()
+        touched = spark.read.schema("session_id string, bucket int").parquet(touched_path)
         tombstones = spark.createDataFrame([(None, 0, 0, 0, 0, 0, False, 0, d) for d in sorted(days)], ROLLUP_PARTIAL)
         # One folder per landing day, a large day split over several tasks; sorted so a bucket filter skips row groups.
-        rows = fresh.unionByName(tombstones).hint("rebalance", "dt").sortWithinPartitions("bucket", "session_id")
+        rows = fresh.unionByName(tombstones).hint("rebalance", "dt").sortWithinPartitions("dt", "bucket", "session_id")
         _overwrite(rows, partial_path, "dt")
         return touched
 
-    def rollup(self, codes: DataFrame | None = None) -> DataFrame:
-        """The rollup of every key, or of the keys in ``codes`` (session_id, bucket): its partials added up."""
+    def rollup(self) -> DataFrame:
+        """The rollup of every key: its partials added up."""
         parts = read_or_empty(self.spark, self.layout.table("rollup_partials"), ROLLUP_PARTIAL).where(F.col("live"))
-        if codes is not None:
-            # At most BUCKETS values: the partials are sorted by bucket, so the filter skips row groups.
-            buckets = sorted(r[0] for r in codes.select("bucket").distinct().collect())
-            parts = parts.where(F.col("bucket").isin(buckets)).join(codes, ["bucket", "session_id"], "left_semi")
         return parts.groupBy("session_id").agg(
             F.sum("n").alias("total_images"),
             F.sum("bytes_sum").alias("total_bytes"),
@@ -296,24 +298,21 @@ class IncrementalJob:
         return _days(candidates.join(keys.select("session_id"), "session_id", "left_semi"))
 
     def update_sessions(self, landed: Landed, days: set[_dt.date]) -> None:
-        """Recompute and rewrite the session rows of ``days``."""
-        spark = self.spark
+        """Rewrite the session rows of ``days``, without the measures of their images."""
         first, last = min(days), max(days)
         paid = ops.filter_paid_results(landed.sessions(first, last)).where(F.col("dt").isin(sorted(days)))
-        codes = paid.select(bucket_of(F.col("id")).alias("bucket"), F.col("id").alias("session_id")).distinct()
-        rows = ops.shape_sessions(paid, self.rollup(codes), carry=["dt"])
-        tombstones = spark.createDataFrame(
-            [tuple([None] * len(schemas.SESSION_COLUMNS)) + (False, 0, d) for d in sorted(days)], SILVER
-        )
-        live = rows.select(
-            *schemas.SESSION_COLUMNS, F.lit(True).alias("live"), bucket_of(F.col("session_id")).alias("bucket"), "dt"
+        live = ops.shape_documents(paid, carry=["dt"]).select(
+            *(f.name for f in DOCUMENT_FIELDS), F.lit(True).alias("live"), bucket_of(F.col("session_id")).alias("bucket"), "dt"
         )
-        out = live.unionByName(tombstones).hint("rebalance", "dt").sortWithinPartitions("bucket")
+        tombstones = self.spark.createDataFrame([(None,) * len(DOCUMENT_FIELDS) + (False, 0, d) for d in sorted(days)], SILVER)
+        # Each bronze file holds one day, so the rows are written where they are read.
+        out = live.unionByName(tombstones).sortWithinPartitions("dt", "bucket")
         _overwrite(out, self.layout.table("session_table"), "dt")
 
     def session_table(self) -> DataFrame:
+        """The stored session rows with the measures of their images."""
         silver = read_or_empty(self.spark, self.layout.table("session_table"), SILVER).where(F.col("live"))
-        return silver.select(*schemas.SESSION_COLUMNS)
+        return ops.attach_measures(silver, self.rollup())
 
     # -- summary ----------------------------------------------------------------------
 
@@ -322,7 +321,8 @@ class IncrementalJob:
         spark = self.spark
         silver = read_or_empty(spark, self.layout.table("session_table"), SILVER)
         rows = silver.where(F.col("dt").isin(sorted(days)) & F.col("live") & F.col("start_time").isNotNull())
-        partial = rows.groupBy("dt", utc_date("start_time").alias("date")).agg(
+        measured = ops.attach_measures(rows, self.rollup(), carry=["dt"])
+        partial = measured.groupBy("dt", utc_date("start_time").alias("date")).agg(
             F.coalesce(F.sum("transaction_amount"), F.lit(0).cast("bigint")).alias("amount_sum"),
             F.count("transaction_amount").alias("amount_n"),
             F.coalesce(F.sum("discount"), F.lit(0).cast("bigint")).alias("discount_sum"),

@@ -177,6 +177,21 @@ def test_an_unchanged_listing_leaves_the_sessions_of_other_days_alone(spark):
     assert sorted(os.listdir(stored)) == files
 
 
+def test_images_of_a_shared_code_leave_the_stored_sessions_of_other_days_alone(spark):
+    landing, later = Landing(spark), "2024-06-13"
+    landing.add([session("a", "AAAAAA")], [page(1, [record("AAAAAA_01_x", 100)])])
+    landing.runs(run(1, DAY))
+    assert landing.results()[1] == {"a": 1}
+    stored = os.path.join(landing.layout.table("session_table"), f"dt={DAY}")
+    files = sorted(os.listdir(stored))
+    landing.add([session("b", "AAAAAA", later, 2)], [page(2, [record("AAAAAA_02_x", 300)], day=later, run_id=2)])
+    landing.runs(run(1, DAY), run(2, later, "2024-06-14T00:30:00"))
+    assert landing.results()[1] == {"a": 2, "b": 2}
+    assert sorted(os.listdir(stored)) == files
+    summary = {r.date: r.total_bytes for r in IncrementalJob(spark, landing.layout).daily_summary().collect()}
+    assert summary == {dt.date(2024, 6, 12): 800}  # both sessions started on that day
+
+
 def test_strict_read_of_good_pages(spark):
     from kioskpulse.sources.landed import Landed
 
